@@ -72,39 +72,40 @@ def _clip(v: Column) -> Column:
     return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), v))
 
 
-def hit_values(tokens: Column, lexicon: Lexicon) -> Column:
-    """``array<double>`` of hit values of a token array (non-hits removed)."""
+def polarity_of_tokens(tokens: Column, lexicon: Lexicon) -> Column:
+    """Mean hit value of a token array, in one left fold that carries the two previous tokens."""
     pol, inten, neg, known = lexicon.maps()
-    keys = F.transform(tokens, lambda t: F.when(F.coalesce(F.try_element_at(known, t), F.lit(False)), t)
-                       .otherwise(strip_trailing_marks(t)))
 
-    def value(k: Column, i: Column) -> Column:
+    def key_of(t: Column) -> Column:
+        return F.when(F.coalesce(F.try_element_at(known, t), F.lit(False)), t).otherwise(strip_trailing_marks(t))
+
+    def step(acc: Column, t: Column) -> Column:
+        k = key_of(t)
         p = F.try_element_at(pol, k)
-        prev = F.get(keys, i - 1)
-        prev2 = F.get(keys, i - 2)
-        m = F.try_element_at(inten, prev)
-        prev_neg = F.coalesce(F.try_element_at(neg, prev), F.lit(False))
-        prev2_neg = F.coalesce(F.try_element_at(neg, prev2), F.lit(False))
+        m = F.try_element_at(inten, acc["p1"])
+        prev_neg = F.coalesce(F.try_element_at(neg, acc["p1"]), F.lit(False))
+        prev2_neg = F.coalesce(F.try_element_at(neg, acc["p2"]), F.lit(False))
         v = (F.when(m.isNotNull() & prev2_neg, p * NEGATION_FACTOR / m)
              .when(m.isNotNull(), p * m)
              .when(prev_neg, p * NEGATION_FACTOR)
              .otherwise(p))
-        raw = F.get(tokens, i)
-        v = F.when(raw.endswith("!"), v * EXCLAMATION_FACTOR).otherwise(v)
-        return F.when(p.isNotNull(), _clip(v))
-
-    return F.filter(F.transform(keys, value), lambda x: x.isNotNull())
-
+        v = _clip(F.when(t.endswith("!"), v * EXCLAMATION_FACTOR).otherwise(v))
+        hit = p.isNotNull()
+        return F.struct(
+            (acc["total"] + F.when(hit, v).otherwise(F.lit(0.0))).alias("total"),
+            (acc["hits"] + F.when(hit, F.lit(1)).otherwise(F.lit(0))).alias("hits"),
+            k.alias("p1"), acc["p1"].alias("p2"))
 
-def mean_or_zero(values: Column) -> Column:
-    total = F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x)
-    return F.when(F.size(values) > 0, total / F.size(values)).otherwise(F.lit(0.0))
+    init = F.struct(F.lit(0.0).alias("total"), F.lit(0).alias("hits"),
+                    F.lit(None).cast("string").alias("p1"), F.lit(None).cast("string").alias("p2"))
+    return F.aggregate(tokens, init, step,
+                       lambda acc: F.when(acc["hits"] > 0, acc["total"] / acc["hits"]).otherwise(F.lit(0.0)))
 
 
 def polarity(text: Column | str, lexicon: Lexicon) -> Column:
     """Sentiment polarity of a text column in [-1, 1]."""
     text = F.col(text) if isinstance(text, str) else text
-    return mean_or_zero(hit_values(tokenize(text), lexicon))
+    return polarity_of_tokens(tokenize(text), lexicon)
 
 
 def polarity_by_join(df: DataFrame, id_cols: list[str], text_col: str, lexicon: DataFrame,

@@ -54,3 +54,8 @@ def date_start_epoch(d: Column | str) -> Column:
 def parse_post_date(c: Column | str) -> Column:
     """ISO date text (possibly unpadded) to a date; null when invalid."""
     return F.try_to_date(_c(c), "yyyy-M-d")
+
+
+def seconds_to_timestamp(c: Column | str) -> Column:
+    """Epoch seconds (possibly fractional) to a timestamp, keeping microseconds."""
+    return F.timestamp_micros(F.round(_c(c).cast("double") * 1_000_000).cast("long"))
