@@ -5,8 +5,8 @@ taking the longest common block (leftmost in ``a``, then in ``b``) and recursing
 sides. With ``autojunk`` on and ``len b >= 200``, characters occurring more than
 ``1 + len(b) // 100`` times in ``b`` cannot start a match. Two empty strings score 1.
 The measure is asymmetric. Python's standard ``difflib.SequenceMatcher`` implements
-exactly this, so the Arrow-batched UDFs below call it once per pair; Spark does the
-pairing, grouping and shuffling around them.
+exactly this, so the Arrow-batched UDFs below call it once per distinct pair in a batch
+(bots repeat texts); Spark does the pairing, grouping and shuffling around them.
 """
 
 from __future__ import annotations
@@ -25,21 +25,36 @@ def gestalt_ratio(a: str, b: str, autojunk: bool = True) -> float:
 def ratio_udf(autojunk: bool = True):
     """Arrow UDF ``(a string, b string) -> double``."""
     def ratios(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([difflib.SequenceMatcher(None, x or "", y or "", autojunk=autojunk).ratio()
-                          for x, y in zip(a, b)], dtype="float64")
+        seen: dict = {}
+        out = []
+        for x, y in zip(a, b):
+            key = (x or "", y or "")
+            r = seen.get(key)
+            if r is None:
+                r = seen[key] = difflib.SequenceMatcher(None, key[0], key[1], autojunk=autojunk).ratio()
+            out.append(r)
+        return pd.Series(out, dtype="float64")
     return F.pandas_udf(ratios, "double")
 
 
 def ratios_to_history_udf(autojunk: bool = True):
     """Arrow UDF ``(body string, history array<string>) -> array<double>``: one ratio per history body."""
     def ratios(body: pd.Series, history: pd.Series) -> pd.Series:
+        seen: dict = {}
         out = []
         for a, hist in zip(body, history):
             if hist is None:
                 out.append(None)
                 continue
             a = a or ""
-            out.append([difflib.SequenceMatcher(None, a, b or "", autojunk=autojunk).ratio() for b in hist])
+            row = []
+            for b in hist:
+                key = (a, b or "")
+                r = seen.get(key)
+                if r is None:
+                    r = seen[key] = difflib.SequenceMatcher(None, key[0], key[1], autojunk=autojunk).ratio()
+                row.append(r)
+            out.append(row)
         return pd.Series(out)
     return F.pandas_udf(ratios, "array<double>")
 

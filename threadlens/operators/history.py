@@ -58,9 +58,21 @@ def history_pairs(with_history: DataFrame) -> DataFrame:
                     "body")
 
 
+def spread_for_python(df: DataFrame, key: list[str]) -> DataFrame:
+    """Hash-spread rows over an explicit number of partitions before an Arrow UDF.
+
+    Python work is slow per row but the input is small in bytes, so AQE would otherwise
+    coalesce it into very few tasks. An explicit count keeps every core busy.
+    """
+    spark = df.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), spark.sparkContext.defaultParallelism)
+    return df.repartition(n, *[F.col(c) for c in key])
+
+
 def similarity_pairs(pairs: DataFrame, autojunk: bool = True) -> DataFrame:
     """Gestalt similarity of each comment body (a) to each earlier body (b)."""
-    return pairs.withColumn("ratio", pair_ratio(F.col("body"), F.col("prev_body"), autojunk))
+    spread = spread_for_python(pairs, ["author", "link_id", "created_utc", "prev_link_id", "prev_created_utc"])
+    return spread.withColumn("ratio", pair_ratio(F.col("body"), F.col("prev_body"), autojunk))
 
 
 def _zero_if_empty(n: Column, value: Column) -> Column:
@@ -92,6 +104,7 @@ def live_features(rows: DataFrame, lexicon: Lexicon, autojunk: bool = True) -> D
         F.avg("_pol").over(hc).alias("_avg_pol"),
         F.min("_pol").over(hc).alias("_min_pol"),
     )
+    df = spread_for_python(df, ["author", "link_id", "created_utc"])
     df = df.withColumn("_ratios", history_ratios(F.col("body"), F.col("_bodies"), autojunk))
     n = F.col("_n")
     recent30 = F.size(F.filter("_secs", lambda x: x > F.col("_sec") - F.lit(THIRTY_DAYS_SECONDS)))
