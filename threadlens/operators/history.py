@@ -140,19 +140,21 @@ def embedded_history(df: DataFrame, col: str = "recent_comments") -> DataFrame:
 
 def embedded_features(parsed: DataFrame, lexicon: Lexicon, autojunk: bool = True,
                       history_col: str = "_hist", body_col: str = "body",
-                      created_col: str = "created_utc") -> DataFrame:
+                      created_col: str = "created_utc", cut_body: bool = True) -> DataFrame:
     """History features from each row's own parsed history array (rows with a parsed array).
 
-    Similarity compares the row's body and each history body, both with backslashes
-    removed and cut to 200 code points; sentiment uses the uncut texts of history plus
-    the row itself. Adds the no-follow share and mean gilded of the history.
+    Similarity compares the row's body and each history body. History bodies always lose
+    backslashes and are cut to 200 code points; the row's own body is treated the same
+    way when ``cut_body`` is set (the labelled dump) and is used whole otherwise (scoring
+    requests). Sentiment uses the uncut texts of history plus the row itself. Adds the
+    no-follow share and mean gilded of the history.
     """
     arr = F.col(history_col)
     n = F.size(arr)
     cur = epoch_seconds(F.col(created_col))
+    own = typed_body(F.col(body_col)) if cut_body else F.coalesce(F.col(body_col), F.lit(""))
     df = parsed.withColumn(
-        "_ratios", history_ratios(typed_body(F.col(body_col)),
-                                  F.transform(arr, lambda r: typed_body(r["body"])), autojunk))
+        "_ratios", history_ratios(own, F.transform(arr, lambda r: typed_body(r["body"])), autojunk))
     own_pol = polarity(F.col(body_col), lexicon)
     pols = F.concat(F.transform(arr, lambda r: polarity(r["body"], lexicon)), F.array(own_pol))
     ratio_sum = F.aggregate("_ratios", F.lit(0.0), lambda a, x: a + x)

@@ -21,7 +21,12 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     false for empty or non-object payloads (all fields null); ``_hist`` is the parsed
     history array, null when ``recent_comments`` is missing or not a JSON array.
     """
-    r = requests.dropDuplicates(["request_id"]).withColumn("_req", parse_request(F.col("payload")))
+    return parse_requests_rows(requests.dropDuplicates(["request_id"]))
+
+
+def parse_requests_rows(requests: DataFrame) -> DataFrame:
+    """``parse_requests`` for rows that are already one per request (no dedup step)."""
+    r = requests.withColumn("_req", parse_request(F.col("payload")))
     r = r.withColumn("_hist", parse_history(F.col("_req.recent_comments"), REQUEST_HISTORY_FIELDS))
     return r.select(
         "request_id", "sent_utc", "received_utc", "payload",
