@@ -25,24 +25,19 @@ VERDICT_COLUMNS = ["request_id", "received_utc", "verdict"]
 QUARANTINE_COLUMNS = ["request_id", "received_utc", "payload"]
 
 
-def request_features(parsed: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Model inputs of parsed, scorable requests: both karma values and the twelve history features."""
-    feats = H.embedded_features(parsed, lexicon, history_col="_hist", body_col="body",
-                                created_col="created_utc", cut_body=False)
-    return feats.select("request_id", "received_utc", *ML.MODEL_INPUTS)
-
-
 def verdicts(requests: DataFrame, lexicon: Lexicon, model: PipelineModel) -> DataFrame:
-    """(request_id, received_utc, verdict, scorable, payload) for requests already one per id."""
+    """(request_id, received_utc, verdict, scorable, payload) for requests already one per id.
+
+    One pass over the rows, with no union or join, so it also runs on a stream: every row
+    goes through the model, and rows that are not scorable get the error verdict.
+    """
     parsed = R.scorable(R.parse_requests_rows(requests))
-    good = parsed.where(F.col("scorable"))
-    scored = ML.predict(model, request_features(good, lexicon), keep=["request_id", "received_utc", "status"])
-    scored = scored.select("request_id", "received_utc", ML.verdict(F.col("status")).alias("verdict"),
-                           F.lit(True).alias("scorable"), F.lit(None).cast("string").alias("payload"))
-    bad = parsed.where(~F.col("scorable")).select(
-        "request_id", "received_utc", F.lit(ML.VERDICT_ERROR).alias("verdict"), F.lit(False).alias("scorable"),
-        "payload")
-    return scored.unionByName(bad)
+    feats = H.embedded_features(parsed, lexicon, history_col="_hist", body_col="body",
+                                created_col="created_utc", cut_body=False)
+    scored = ML.predict(model, feats.select("request_id", "received_utc", "payload", "scorable", *ML.MODEL_INPUTS),
+                        keep=["request_id", "received_utc", "payload", "scorable", "status"])
+    text = F.when(F.col("scorable"), ML.verdict(F.col("status"))).otherwise(F.lit(ML.VERDICT_ERROR))
+    return scored.select("request_id", "received_utc", text.alias("verdict"), "scorable", "payload")
 
 
 def score_requests(spark: SparkSession, base_dir: str, model: PipelineModel, out_dir: str) -> dict[str, str]:

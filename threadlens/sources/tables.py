@@ -37,3 +37,25 @@ class Tables:
         if name not in TABLES:
             raise AttributeError(name)
         return read_table(self.spark, self.base_dir, name)
+
+
+def parquet_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the rows of Parquet files arriving in ``folder``.
+
+    ``file_glob`` keeps only matching file names (one table among several in a folder);
+    ``max_files_per_trigger`` bounds each micro-batch.
+    """
+    reader = spark.readStream.schema(schema)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return reader.parquet(folder)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or an object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
