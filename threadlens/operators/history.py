@@ -35,12 +35,12 @@ def history_order() -> list[Column]:
             F.col("created_utc").asc_nulls_last()]
 
 
-def _before(author: str = "author") -> Window:
-    return Window.partitionBy(author).orderBy(*history_order()).rowsBetween(Window.unboundedPreceding, -1)
+def _before(group=("author",)) -> Window:
+    return Window.partitionBy(*group).orderBy(*history_order()).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _upto(author: str = "author") -> Window:
-    return Window.partitionBy(author).orderBy(*history_order()).rowsBetween(Window.unboundedPreceding, 0)
+def _upto(group=("author",)) -> Window:
+    return Window.partitionBy(*group).orderBy(*history_order()).rowsBetween(Window.unboundedPreceding, 0)
 
 
 def attach_history(rows: DataFrame) -> DataFrame:
@@ -79,15 +79,17 @@ def _zero_if_empty(n: Column, value: Column) -> Column:
     return F.when(n > 0, F.coalesce(value, F.lit(0.0))).otherwise(F.lit(0.0))
 
 
-def live_features(rows: DataFrame, lexicon: Lexicon, autojunk: bool = True) -> DataFrame:
-    """The twelve history features of each row against the author's earlier rows.
+def live_features(rows: DataFrame, lexicon: Lexicon, autojunk: bool = True, group=("author",)) -> DataFrame:
+    """The twelve history features of each row against the earlier rows of its group.
 
     ``rows`` is one author-bounded set of comments (typed, deduplicated, latest 25), so
-    every window partition is small. Similarity runs once per row over the collected
-    earlier bodies in an Arrow UDF; sentiment is scored once per row and averaged with a
-    running frame that includes the row itself.
+    every window partition is small. ``group`` is the author column, optionally with a
+    source column so that several sources are featured in one pass without mixing their
+    histories. Similarity runs once per row over the collected earlier bodies in an
+    Arrow UDF; sentiment is scored once per row and averaged with a running frame that
+    includes the row itself.
     """
-    h, hc = _before(), _upto()
+    h, hc = _before(group), _upto(group)
     secs = F.unix_micros("created_utc") / 1_000_000
     df = rows.withColumn("_sec", secs).withColumn("_pol", polarity(F.col("body"), lexicon))
     df = df.select(
@@ -104,7 +106,7 @@ def live_features(rows: DataFrame, lexicon: Lexicon, autojunk: bool = True) -> D
         F.avg("_pol").over(hc).alias("_avg_pol"),
         F.min("_pol").over(hc).alias("_min_pol"),
     )
-    df = spread_for_python(df, ["author", "link_id", "created_utc"])
+    df = spread_for_python(df, [*group, "link_id", "created_utc"])
     df = df.withColumn("_ratios", history_ratios(F.col("body"), F.col("_bodies"), autojunk))
     n = F.col("_n")
     recent30 = F.size(F.filter("_secs", lambda x: x > F.col("_sec") - F.lit(THIRTY_DAYS_SECONDS)))

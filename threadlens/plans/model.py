@@ -52,29 +52,48 @@ def labelled_as_comments(labelled: DataFrame) -> DataFrame:
         F.col("ups").cast("double").alias("ups"), L.target_of(F.col("is_bot"), F.col("is_troll")).alias("target"))
 
 
-def labelled_feature_rows(spark: SparkSession, base_dir: str, lexicon: Lexicon) -> DataFrame:
-    """History features of the rebalanced labelled comments (targets bot and troll)."""
+def labelled_draw(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The labelled comments that get features: deduplicated, each author's newest 25, rebalanced."""
     rows = labelled_as_comments(Tables(spark, base_dir).labelled_comments)
     rows = A.latest_comments(A.dedup_comments(rows, first_by="target")).drop("ordinal")
-    drawn = LP.rebalance(rows)
-    return H.live_features(drawn, lexicon).withColumn("source", F.lit("labelled"))
+    return LP.rebalance(rows)
 
 
-def scraped_feature_rows(spark: SparkSession, base_dir: str, lexicon: Lexicon) -> DataFrame:
-    feats = H.live_features(AP.recent(spark, base_dir), lexicon)
-    return feats.withColumn("target", F.lit("normal")).withColumn("source", F.lit("scraped"))
+FEATURE_ROW_COLUMNS = ["source", "author", "link_id", "created_utc", "author_verified", "body", *ML.MODEL_INPUTS,
+                       "target"]
 
 
-def training_rows(spark: SparkSession, base_dir: str, overrides=LP.DEFAULT_OVERRIDES) -> DataFrame:
-    """Model-ready rows: both sources, one per comment key, relabelled, missing inputs as 0."""
+def feature_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """History features of the labelled draw and of the scraped comments, in one pass.
+
+    Both sources share the windows, the shuffle and the Arrow similarity step; the window
+    groups are (source, author), so an author's labelled and scraped comments never enter
+    each other's history. Scraped rows are exactly the live feature table, target normal.
+    """
     lex = Lexicon.from_table(Tables(spark, base_dir).sentiment_lexicon)
-    cols = TRAINING_COLUMNS
-    lab = labelled_feature_rows(spark, base_dir, lex).select(*cols).withColumn("_prio", F.lit(0))
-    scr = scraped_feature_rows(spark, base_dir, lex).select(*cols).withColumn("_prio", F.lit(1))
-    merged = A.dedup_comments(lab.unionByName(scr), first_by="_prio").drop("_prio")
+    cols = ["link_id", "author", "author_verified", "author_comment_karma", "author_link_karma", "num_comments",
+            "created_utc", "score", "body", "controversiality", "ups"]
+    lab = labelled_draw(spark, base_dir).select(*cols, "target").withColumn("source", F.lit("labelled"))
+    scr = AP.recent(spark, base_dir).select(*cols).withColumn("target", F.lit("normal")).withColumn(
+        "source", F.lit("scraped"))
+    feats = H.live_features(lab.unionByName(scr), lex, group=("source", "author"))
+    return feats.select(*FEATURE_ROW_COLUMNS)
+
+
+def training_rows_from(features: DataFrame, overrides=LP.DEFAULT_OVERRIDES) -> DataFrame:
+    """Model-ready rows from feature rows: one per comment key (labelled first), relabelled, missing as 0."""
+    spark = features.sparkSession
+    prio = F.when(F.col("source") == "labelled", F.lit(0)).otherwise(F.lit(1))
+    rows = features.select(*TRAINING_COLUMNS).withColumn("_prio", prio)
+    merged = A.dedup_comments(rows, first_by="_prio").drop("_prio")
     forced = L.override_labels(merged, LP.overrides_table(spark, overrides))
     relabelled = L.propagate_bot_labels(forced)
-    return relabelled.na.fill(0.0, ML.MODEL_INPUTS).select(*cols)
+    return relabelled.na.fill(0.0, ML.MODEL_INPUTS).select(*TRAINING_COLUMNS)
+
+
+def training_rows(spark: SparkSession, base_dir: str, overrides=LP.DEFAULT_OVERRIDES) -> DataFrame:
+    """Model-ready rows: both sources, one per comment key, relabelled, missing inputs as 0."""
+    return training_rows_from(feature_rows(spark, base_dir), overrides)
 
 
 def labelled_training_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -99,7 +118,8 @@ def train(spark: SparkSession, base_dir: str, out_dir: str, test_fraction: float
     Writes the training rows with their split, the saved pipeline model, hold-out and
     training metrics, both confusion matrices and the feature importances.
     """
-    rows = spark.read.parquet(write_table(training_rows(spark, base_dir), f"{out_dir}/training_rows"))
+    feats = spark.read.parquet(write_table(feature_rows(spark, base_dir), f"{out_dir}/feature_rows"))
+    rows = spark.read.parquet(write_table(training_rows_from(feats), f"{out_dir}/training_rows"))
     if by_author:
         split = S.split_by_author(rows, test_fraction, seed)
     else:
@@ -112,7 +132,7 @@ def train(spark: SparkSession, base_dir: str, out_dir: str, test_fraction: float
     scored = spark.read.parquet(write_table(scored, f"{out_dir}/scored_rows"))
     metrics = split_metrics(scored.where(F.col("split") == "test"), "test").unionByName(
         split_metrics(scored.where(F.col("split") == "train"), "train"))
-    paths = {"model": model_path,
+    paths = {"model": model_path, "feature_rows": f"{out_dir}/feature_rows",
              "training_rows": f"{out_dir}/training_rows", "split_rows": f"{out_dir}/split_rows",
              "metrics": write_table(metrics, f"{out_dir}/metrics"),
              "importances": write_table(ML.importances(spark, model), f"{out_dir}/importances")}
@@ -142,24 +162,34 @@ def leaf_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return ML.leaf_report(model, train_rows)
 
 
-def score_commenters(spark: SparkSession, base_dir: str, model: PipelineModel) -> DataFrame:
+def scraped_features(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """The live feature rows of scraped comments that a training run wrote beside its model."""
+    return spark.read.parquet(paths["feature_rows"]).where(F.col("source") == "scraped").drop("source")
+
+
+def score_commenters(model: PipelineModel, features: DataFrame) -> DataFrame:
     """Status of every recent scraped comment (one per row of the live feature table)."""
-    return ML.predict(model, AP.live_history_features(spark, base_dir), keep=STATUS_COLUMNS)
+    return ML.predict(model, features, keep=STATUS_COLUMNS)
 
 
 def commenter_status(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     """Statuses from the saved model, written as the prediction table and read back.
 
-    Without ``model_path`` the classifier is trained and saved first.
+    Without ``model_path`` the classifier is trained and saved first, and the live
+    features that training computed are scored rather than computed again.
     """
     if model_path is None:
-        model_path = train(spark, base_dir, work_path(spark, "classifier"))["model"]
-    scored = score_commenters(spark, base_dir, ML.load(model_path))
+        paths = train(spark, base_dir, work_path(spark, "classifier"))
+        model_path, features = paths["model"], scraped_features(spark, paths)
+    else:
+        features = AP.live_history_features(spark, base_dir)
+    scored = score_commenters(ML.load(model_path), features)
     return spark.read.parquet(write_table(scored, work_path(spark, "commenter_status")))
 
 
 def model_save_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Commenter statuses computed by a model saved to a folder and loaded back from it."""
-    model_path = train(spark, base_dir, work_path(spark, "classifier"))["model"]
-    reloaded = ML.load(model_path)
-    return score_commenters(spark, base_dir, reloaded).select("author", "link_id", "created_utc", "status")
+    paths = train(spark, base_dir, work_path(spark, "classifier"))
+    reloaded = ML.load(paths["model"])
+    return score_commenters(reloaded, scraped_features(spark, paths)).select(
+        "author", "link_id", "created_utc", "status")
