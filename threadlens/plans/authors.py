@@ -96,7 +96,9 @@ _DEDUP_SQL = """dedup AS (
                                  ORDER BY scraped_utc NULLS FIRST, source_file NULLS FIRST,
                                           author_verified NULLS FIRST, author_comment_karma NULLS FIRST,
                                           author_link_karma NULLS FIRST, num_comments NULLS FIRST,
-                                          score NULLS FIRST, body NULLS FIRST) AS rn
+                                          score NULLS FIRST, body NULLS FIRST, downs NULLS FIRST,
+                                          num_reports NULLS FIRST, controversiality NULLS FIRST,
+                                          ups NULLS FIRST) AS rn
     FROM typed) WHERE rn = 1)"""
 
 COMMENT_DEDUP_SQL = f"""
