@@ -13,7 +13,7 @@ from threadlens.operators import authors as A
 from threadlens.operators import history as H
 from threadlens.operators import sampling as S
 from threadlens.session import work_path
-from threadlens.sources.sinks import write_per_source, write_table
+from threadlens.sources.sinks import spread_by_folder, write_per_source, write_table
 from threadlens.sources.tables import Tables
 
 NTH_AUTHOR = "DailyDigestBot"
@@ -243,7 +243,7 @@ FROM typed t JOIN author_profiles p ON p.author = t.author
 def author_shard_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed comments with a shard number per author, written one folder per shard."""
     sharded = A.assign_shards(typed(spark, base_dir)).select("author", "link_id", "created_utc", "shard")
-    path = write_table(sharded.repartition("shard"), work_path(spark, "author_shards"), partition_by=["shard"])
+    path = write_table(spread_by_folder(sharded, "shard"), work_path(spark, "author_shards"), partition_by=["shard"])
     return spark.read.parquet(path).select("author", "link_id", "created_utc", F.col("shard").cast("int"))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None,
@@ -19,6 +19,21 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
     return path
 
 
+# Tasks that write each output folder; a folder's rows are spread over this many tasks.
+WRITERS_PER_FOLDER = 8
+
+
+def spread_by_folder(df: DataFrame, folder_col: str, writers: int = WRITERS_PER_FOLDER) -> DataFrame:
+    """Lay rows out so each output folder is written by at most ``writers`` tasks.
+
+    Partitioning by the folder column alone would send a hot folder (one shard holding
+    a prolific account) to a single task; a row hash spreads it, while files per folder
+    stay bounded by ``writers``.
+    """
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(writers))
+    return df.repartition(F.col(folder_col), salt)
+
+
 def write_per_source(df: DataFrame, path: str, source_col: str = "source_file", fmt: str = "parquet") -> str:
     """One output folder per input file: ``path/source_file=<name>/``."""
-    return write_table(df.repartition(source_col), path, fmt=fmt, partition_by=[source_col])
+    return write_table(spread_by_folder(df, source_col), path, fmt=fmt, partition_by=[source_col])
