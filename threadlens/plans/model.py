@@ -97,9 +97,14 @@ def training_rows(spark: SparkSession, base_dir: str, overrides=LP.DEFAULT_OVERR
 
 
 def labelled_training_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Model-ready feature rows with targets (written once, then read back)."""
-    path = write_table(training_rows(spark, base_dir), work_path(spark, "training_rows"))
-    return spark.read.parquet(path)
+    """Model-ready feature rows with targets.
+
+    The feature rows are written before relabelling, whose self-join would otherwise
+    compute them (similarity included) once per side.
+    """
+    run = work_path(spark, "training_rows")
+    feats = spark.read.parquet(write_table(feature_rows(spark, base_dir), f"{run}/feature_rows"))
+    return spark.read.parquet(write_table(training_rows_from(feats), f"{run}/training_rows"))
 
 
 def split_metrics(scored: DataFrame, split: str) -> DataFrame:
