@@ -100,3 +100,18 @@ def test_request_encoding_round_trips(spark, odd):
     assert len(got) == len(want)
     for g, w in zip(got, want):
         assert g[:3] == w[:3] and abs(g[3] - w[3]) < 1e-6 and g[4:] == w[4:]
+
+
+def test_sort_and_class_helpers(spark):
+    from threadlens.operators.authors import sort_comments
+    from threadlens.operators.labels import drop_incomplete, filter_class
+    from threadlens.operators.posts import sort_posts
+    posts = spark.createDataFrame([(1, 5, 2), (2, None, 9), (3, 5, 7)], "post_id long, score long, num_comments long")
+    assert [r.post_id for r in sort_posts(posts, ["score", "num_comments"]).collect()] == [3, 1, 2]
+    comments = spark.createDataFrame([("b", "x", "t1", 1), ("a", None, "t1", 2), ("a", "y", "t2", 3)],
+                                     "author string, body string, link_id string, created_utc long")
+    assert [r.created_utc for r in sort_comments(comments).collect()] == [3, 2, 1]
+    flags = spark.createDataFrame([(True, False, 1.0), (False, False, None), (False, True, 2.0), (True, True, 3.0)],
+                                  "is_bot boolean, is_troll boolean, m double")
+    assert filter_class(flags, "normal").count() == 1 and filter_class(flags, "bot").count() == 2
+    assert drop_incomplete(flags, ["m"]).count() == 3

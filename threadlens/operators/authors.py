@@ -123,3 +123,8 @@ def assign_shards(typed: DataFrame, authors_per_shard: int = 10000) -> DataFrame
     """Shard = hash of the author modulo ceil(authors / authors_per_shard): an author never spans shards."""
     n = shard_count(typed.select("author").distinct().count(), authors_per_shard)
     return typed.withColumn("shard", F.pmod(F.xxhash64("author"), F.lit(n)).cast("int"))
+
+
+def sort_comments(df: DataFrame, keys=("author", "body", "link_id", "created_utc")) -> DataFrame:
+    """Comments ordered by the keys ascending with nulls last (Spark's default puts nulls first)."""
+    return df.orderBy(*[F.col(k).asc_nulls_last() for k in keys])

@@ -108,3 +108,15 @@ def describe_by_class(df: DataFrame, features=SUMMARY_FEATURES, exact: bool = Tr
     return agg.select("target", "feature", "n", "mean", "stddev", "min",
                       F.col("_q")[0].cast("double").alias("p25"), F.col("_q")[1].cast("double").alias("p50"),
                       F.col("_q")[2].cast("double").alias("p75"), "max")
+
+
+def filter_class(df: DataFrame, cls: str, col: str = "target") -> DataFrame:
+    """Rows of one class. On raw flags, ``normal`` means neither flag is set."""
+    if col in df.columns:
+        return df.where(F.col(col) == F.lit(cls))
+    return df.where(target_of(F.col("is_bot"), F.col("is_troll")) == F.lit(cls))
+
+
+def drop_incomplete(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows with a value in every one of ``cols``."""
+    return df.na.drop(subset=list(cols))

@@ -116,3 +116,8 @@ def study_top_posts(archive: DataFrame, scores: DataFrame, pulls: DataFrame) ->
     return ranked.select("req_name", "post_id", "post_date", "stickied", "created_utc_time",
                          F.col("num_comments").alias("comment_count"), "score",
                          F.col("day_rank").cast("int"), "comment_levels")
+
+
+def sort_posts(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Posts ordered by every key descending, nulls last (a range-partitioned global sort)."""
+    return df.orderBy(*[F.col(k).desc_nulls_last() for k in keys])

@@ -35,8 +35,13 @@ def recent(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def typed_author_comments(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Scraped comments without header lines or nameless rows, with text fields typed."""
-    return typed(spark, base_dir).select(*A.TYPED_COLUMNS)
+    """Scraped comments without header lines or nameless rows, with text fields typed.
+
+    Writes the typed table and, beside it, the header lines removed per scrape file; the
+    typed table is read back.
+    """
+    paths = clean_author_comments(spark, base_dir, work_path(spark, "typed_comments"))
+    return spark.read.parquet(paths["comments"]).select(*A.TYPED_COLUMNS)
 
 
 def clean_author_comments(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
