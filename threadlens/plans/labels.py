@@ -79,7 +79,9 @@ def rebalance(df: DataFrame, ratio: int = REBALANCE_RATIO, seed: int = REBALANCE
     """Every troll row plus min(ratio * trolls, bots) bot rows drawn by the seed; normal rows dropped."""
     trolls = df.where(F.col("target") == "troll")
     bots = df.where(F.col("target") == "bot")
-    k = min(ratio * trolls.count(), bots.count())
+    sizes = df.agg(F.count_if(F.col("target") == "troll").alias("t"), F.count_if(F.col("target") == "bot").alias("b"))
+    t, b = sizes.first()
+    k = min(ratio * t, b)
     return trolls.unionByName(S.seeded_take(bots, k, seed, _content(bots)))
 
 
