@@ -126,3 +126,16 @@ def test_embedded_features_match_python(spark, odd):
         want = remaining[(g.author, g.link_id, g.created_utc)][0]
         for k, col in {**FEATURE_MAP, "no_follow": "recent_avg_no_follow", "gilded": "recent_avg_gilded"}.items():
             assert _close(g[col], want[k]), (col, g[col], want[k])
+
+
+def test_history_orders(spark):
+    import datetime as dt
+    from threadlens.operators.history import attach_history
+    t = [dt.datetime(2024, 1, d) for d in (1, 2, 3)]
+    # Made-up comments of one author whose body order differs from their time order.
+    rows = spark.createDataFrame([("a", "t3_1", t[0], "zz", 1.0), ("a", "t3_2", t[1], "aa", 2.0),
+                                  ("a", "t3_3", t[2], "mm", 3.0)],
+                                 "author string, link_id string, created_utc timestamp, body string, score double")
+    for order, first in (("body", "t3_2"), ("time", "t3_1"), ("newest_first", "t3_3")):
+        got = {r.link_id: r.history_size for r in attach_history(rows, order).collect()}
+        assert got[first] == 0 and sorted(got.values()) == [0, 1, 2]

@@ -29,24 +29,35 @@ EMBEDDED_EXTRA = ["recent_avg_no_follow", "recent_avg_gilded"]
 HISTORY_ENTRY = ["link_id", "created_utc", "body", "score"]
 
 
-def history_order() -> list[Column]:
-    """Order that defines "earlier" within an author: body text, then link, then time."""
-    return [F.col("body").asc_nulls_last(), F.col("link_id").asc_nulls_last(),
-            F.col("created_utc").asc_nulls_last()]
+def history_order(kind: str = "body") -> list[Column]:
+    """Order that defines "earlier" within an author.
+
+    ``body`` (the default): body text, then link, then time, all ascending with nulls
+    last. ``time``: oldest first. ``newest_first``: newest first, so history holds later
+    comments.
+    """
+    link = F.col("link_id").asc_nulls_last()
+    if kind == "body":
+        return [F.col("body").asc_nulls_last(), link, F.col("created_utc").asc_nulls_last()]
+    if kind == "time":
+        return [F.col("created_utc").asc_nulls_last(), link, F.col("body").asc_nulls_last()]
+    if kind == "newest_first":
+        return [F.col("created_utc").desc_nulls_last(), link, F.col("body").asc_nulls_last()]
+    raise ValueError(f"unknown history order {kind!r}")
 
 
-def _before(group=("author",)) -> Window:
-    return Window.partitionBy(*group).orderBy(*history_order()).rowsBetween(Window.unboundedPreceding, -1)
+def _before(group=("author",), order: str = "body") -> Window:
+    return Window.partitionBy(*group).orderBy(*history_order(order)).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _upto(group=("author",)) -> Window:
-    return Window.partitionBy(*group).orderBy(*history_order()).rowsBetween(Window.unboundedPreceding, 0)
+def _upto(group=("author",), order: str = "body") -> Window:
+    return Window.partitionBy(*group).orderBy(*history_order(order)).rowsBetween(Window.unboundedPreceding, 0)
 
 
-def attach_history(rows: DataFrame) -> DataFrame:
+def attach_history(rows: DataFrame, order: str = "body") -> DataFrame:
     """Add ``history`` (earlier rows' link, time, body, score, in order) and ``history_size``."""
     entry = F.struct(*[F.col(c) for c in HISTORY_ENTRY])
-    out = rows.withColumn("history", F.collect_list(entry).over(_before()))
+    out = rows.withColumn("history", F.collect_list(entry).over(_before(order=order)))
     return out.withColumn("history_size", F.size("history").cast("int"))
 
 
@@ -79,7 +90,8 @@ def _zero_if_empty(n: Column, value: Column) -> Column:
     return F.when(n > 0, F.coalesce(value, F.lit(0.0))).otherwise(F.lit(0.0))
 
 
-def live_features(rows: DataFrame, lexicon: Lexicon, autojunk: bool = True, group=("author",)) -> DataFrame:
+def live_features(rows: DataFrame, lexicon: Lexicon, autojunk: bool = True, group=("author",),
+                  order: str = "body") -> DataFrame:
     """The twelve history features of each row against the earlier rows of its group.
 
     ``rows`` is one author-bounded set of comments (typed, deduplicated, latest 25), so
@@ -87,9 +99,9 @@ def live_features(rows: DataFrame, lexicon: Lexicon, autojunk: bool = True, grou
     source column so that several sources are featured in one pass without mixing their
     histories. Similarity runs once per row over the collected earlier bodies in an
     Arrow UDF; sentiment is scored once per row and averaged with a running frame that
-    includes the row itself.
+    includes the row itself. ``order`` picks what "earlier" means (``history_order``).
     """
-    h, hc = _before(group), _upto(group)
+    h, hc = _before(group, order), _upto(group, order)
     secs = F.unix_micros("created_utc") / 1_000_000
     df = rows.withColumn("_sec", secs).withColumn("_pol", polarity(F.col("body"), lexicon))
     df = df.select(
