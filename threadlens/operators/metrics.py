@@ -18,7 +18,11 @@ def confusion_counts(df: DataFrame, truth: str = "target", pred: str = "status")
 
 def confusion_matrix(df: DataFrame, truth: str = "target", pred: str = "status", labels=LABELS) -> DataFrame:
     """True by predicted counts with All margins; every label appears as a row and column."""
-    counts = confusion_counts(df, truth, pred)
+    return confusion_matrix_from_counts(confusion_counts(df, truth, pred), labels)
+
+
+def confusion_matrix_from_counts(counts: DataFrame, labels=LABELS) -> DataFrame:
+    """``confusion_matrix`` from (target, status, n) counts."""
     cube = counts.cube("target", "status").agg(F.sum("n").alias("n"), F.grouping("target").alias("gt"),
                                                 F.grouping("status").alias("gs"))
     cube = cube.select(F.when(F.col("gt") == 1, F.lit("All")).otherwise(F.col("target")).alias("target"),
@@ -82,7 +86,11 @@ def mcc(df: DataFrame, truth: str = "target", pred: str = "status") -> DataFrame
 
 def class_metrics(df: DataFrame, truth: str = "target", pred: str = "status", labels=LABELS) -> DataFrame:
     """Precision, recall and F1 per class (0 where a denominator is 0), with support."""
-    counts = confusion_counts(df, truth, pred)
+    return class_metrics_from_counts(confusion_counts(df, truth, pred), labels)
+
+
+def class_metrics_from_counts(counts: DataFrame, labels=LABELS) -> DataFrame:
+    """``class_metrics`` from (target, status, n) counts."""
     rows = counts.sparkSession.createDataFrame([(k,) for k in labels], "class string")
     tp = counts.where(F.col("target") == F.col("status")).select(F.col("target").alias("class"), F.col("n").alias("tp"))
     t = counts.groupBy(F.col("target").alias("class")).agg(F.sum("n").alias("support"))

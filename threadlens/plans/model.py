@@ -109,8 +109,13 @@ def labelled_training_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def split_metrics(scored: DataFrame, split: str) -> DataFrame:
     """Per class: support, precision, recall, F1; plus class ``all`` with accuracy, MCC and macro F1."""
-    per = M.class_metrics(scored).select("class", "support", "precision", "recall", "f1")
-    overall = M.overall_from_counts(M.confusion_counts(scored)).select(
+    return metrics_from_counts(M.confusion_counts(scored), split)
+
+
+def metrics_from_counts(counts: DataFrame, split: str) -> DataFrame:
+    """``split_metrics`` from one split's (target, status, n) counts."""
+    per = M.class_metrics_from_counts(counts).select("class", "support", "precision", "recall", "f1")
+    overall = M.overall_from_counts(counts).select(
         F.lit("all").alias("class"), F.col("rows").alias("support"), F.col("accuracy").alias("precision"),
         F.col("mcc").alias("recall"), F.col("macro_f1").alias("f1"))
     return per.unionByName(overall).select(F.lit(split).alias("split"), *METRIC_COLUMNS[1:])
@@ -133,17 +138,20 @@ def train(spark: SparkSession, base_dir: str, out_dir: str, test_fraction: float
     train_rows = split.where(F.col("split") == "train")
     model = ML.fit(train_rows, **tree_params)
     model_path = ML.save(model, f"{out_dir}/model")
-    scored = ML.predict(model, split)
-    scored = spark.read.parquet(write_table(scored, f"{out_dir}/scored_rows"))
-    metrics = split_metrics(scored.where(F.col("split") == "test"), "test").unionByName(
-        split_metrics(scored.where(F.col("split") == "train"), "train"))
+    scored = spark.read.parquet(write_table(ML.predict(model, split), f"{out_dir}/scored_rows"))
+    # One pass over the scored rows; every figure below comes from these few counts.
+    counts = scored.groupBy("split", "target", "status").agg(F.count(F.lit(1)).alias("n"))
+    counts = spark.read.parquet(write_table(counts, f"{out_dir}/confusion_counts"))
+    per_split = {part: counts.where(F.col("split") == part).drop("split") for part in ("test", "train")}
+    metrics = metrics_from_counts(per_split["test"], "test").unionByName(
+        metrics_from_counts(per_split["train"], "train"))
     paths = {"model": model_path, "feature_rows": f"{out_dir}/feature_rows",
              "training_rows": f"{out_dir}/training_rows", "split_rows": f"{out_dir}/split_rows",
              "metrics": write_table(metrics, f"{out_dir}/metrics"),
              "importances": write_table(ML.importances(spark, model), f"{out_dir}/importances")}
-    for part in ("test", "train"):
-        cm = M.confusion_matrix(scored.where(F.col("split") == part))
-        paths[f"confusion_{part}"] = write_table(cm, f"{out_dir}/confusion_{part}")
+    for part, part_counts in per_split.items():
+        paths[f"confusion_{part}"] = write_table(M.confusion_matrix_from_counts(part_counts),
+                                                 f"{out_dir}/confusion_{part}")
     return paths
 
 
