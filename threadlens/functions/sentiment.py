@@ -53,19 +53,20 @@ class Lexicon:
                 negations.add(row.w)
         return cls(polarity, intensity, negations)
 
-    @staticmethod
-    def _map(d: dict, value_type: str) -> Column:
-        if not d:
-            return F.create_map().cast(f"map<string,{value_type}>")
-        keys = sorted(d)
-        return F.map_from_arrays(F.array(*[F.lit(k) for k in keys]),
-                                 F.array(*[F.lit(d[k]) for k in keys]).cast(f"array<{value_type}>"))
-
-    def maps(self):
-        neg = {w: True for w in self.negations}
-        known = {**{w: True for w in self.polarity}, **{w: True for w in self.intensity}, **neg}
-        return (self._map(self.polarity, "double"), self._map(self.intensity, "double"),
-                self._map(neg, "boolean"), self._map(known, "boolean"))
+    def entries(self) -> Column:
+        """One map literal: lower-cased word -> (polarity, intensity, negation).
+
+        Spark looks a key up in a literal map by scanning it, so one map of all fields
+        costs one scan per lookup instead of one per kind.
+        """
+        words = sorted(set(self.polarity) | set(self.intensity) | self.negations)
+        entry_type = "struct<pol:double,inten:double,neg:boolean>"
+        if not words:
+            return F.create_map().cast(f"map<string,{entry_type}>")
+        values = [F.struct(F.lit(self.polarity.get(w)).cast("double").alias("pol"),
+                           F.lit(self.intensity.get(w)).cast("double").alias("inten"),
+                           F.lit(w in self.negations).alias("neg")) for w in words]
+        return F.map_from_arrays(F.array(*[F.lit(w) for w in words]), F.array(*values))
 
 
 def _clip(v: Column) -> Column:
@@ -73,18 +74,20 @@ def _clip(v: Column) -> Column:
 
 
 def polarity_of_tokens(tokens: Column, lexicon: Lexicon) -> Column:
-    """Mean hit value of a token array, in one left fold that carries the two previous tokens."""
-    pol, inten, neg, known = lexicon.maps()
+    """Mean hit value of a token array, in one left fold that carries the two previous entries.
 
-    def key_of(t: Column) -> Column:
-        return F.when(F.coalesce(F.try_element_at(known, t), F.lit(False)), t).otherwise(strip_trailing_marks(t))
+    Each token costs one lookup, or two when it matches only after trailing marks are
+    removed; the previous tokens' entries ride along in the fold's state.
+    """
+    lex = lexicon.entries()
 
     def step(acc: Column, t: Column) -> Column:
-        k = key_of(t)
-        p = F.try_element_at(pol, k)
-        m = F.try_element_at(inten, acc["p1"])
-        prev_neg = F.coalesce(F.try_element_at(neg, acc["p1"]), F.lit(False))
-        prev2_neg = F.coalesce(F.try_element_at(neg, acc["p2"]), F.lit(False))
+        exact = F.try_element_at(lex, t)
+        e = F.when(exact.isNotNull(), exact).otherwise(F.try_element_at(lex, strip_trailing_marks(t)))
+        p = e["pol"]
+        m = acc["e1"]["inten"]
+        prev_neg = F.coalesce(acc["e1"]["neg"], F.lit(False))
+        prev2_neg = F.coalesce(acc["e2"]["neg"], F.lit(False))
         v = (F.when(m.isNotNull() & prev2_neg, p * NEGATION_FACTOR / m)
              .when(m.isNotNull(), p * m)
              .when(prev_neg, p * NEGATION_FACTOR)
@@ -94,10 +97,10 @@ def polarity_of_tokens(tokens: Column, lexicon: Lexicon) -> Column:
         return F.struct(
             (acc["total"] + F.when(hit, v).otherwise(F.lit(0.0))).alias("total"),
             (acc["hits"] + F.when(hit, F.lit(1)).otherwise(F.lit(0))).alias("hits"),
-            k.alias("p1"), acc["p1"].alias("p2"))
+            e.alias("e1"), acc["e1"].alias("e2"))
 
-    init = F.struct(F.lit(0.0).alias("total"), F.lit(0).alias("hits"),
-                    F.lit(None).cast("string").alias("p1"), F.lit(None).cast("string").alias("p2"))
+    none = F.lit(None).cast("struct<pol:double,inten:double,neg:boolean>")
+    init = F.struct(F.lit(0.0).alias("total"), F.lit(0).alias("hits"), none.alias("e1"), none.alias("e2"))
     return F.aggregate(tokens, init, step,
                        lambda acc: F.when(acc["hits"] > 0, acc["total"] / acc["hits"]).otherwise(F.lit(0.0)))
 
