@@ -18,9 +18,9 @@ a join when a lexicon is too large for a literal.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-from threadlens.functions.text import TRAILING_MARKS, strip_trailing_marks, tokenize
+from threadlens.functions.text import strip_trailing_marks, tokenize
 
 NEGATION_FACTOR = -0.5
 EXCLAMATION_FACTOR = 1.25
@@ -111,33 +111,50 @@ def polarity(text: Column | str, lexicon: Lexicon) -> Column:
     return polarity_of_tokens(tokenize(text), lexicon)
 
 
+def _entry_table(lexicon: DataFrame) -> DataFrame:
+    """(key, pol, inten, neg): one row per lower-cased lexicon word."""
+    lower = lexicon.select(F.lower("word").alias("key"), "polarity", "intensity", "kind").where(
+        F.col("key").isNotNull())
+    return lower.groupBy("key").agg(
+        F.first(F.when(F.col("kind") == "plain", F.col("polarity")), True).alias("pol"),
+        F.first(F.when(F.col("kind") == "intensifier", F.col("intensity")), True).alias("inten"),
+        F.max(F.col("kind") == "negation").alias("neg"))
+
+
 def polarity_by_join(df: DataFrame, id_cols: list[str], text_col: str, lexicon: DataFrame,
                      out_col: str = "sentiment_polarity") -> DataFrame:
-    """Same values as ``polarity`` for a lexicon of any size: tokens are exploded and
-    joined to the lexicon, then the hit values are averaged back per row."""
-    lex = (lexicon.select(F.lower("word").alias("key"), "polarity", "intensity", "kind")
-           .where(F.col("key").isNotNull())
-           .groupBy("key").agg(F.first("polarity", True).alias("polarity"),
-                               F.first("intensity", True).alias("intensity"),
-                               F.first("kind", True).alias("kind")))
-    base = df.select(*id_cols, text_col)
-    tok = base.select(*id_cols, F.posexplode(tokenize(F.col(text_col))).alias("pos", "raw"))
-    tok = tok.withColumn("stripped", F.regexp_replace("raw", TRAILING_MARKS, ""))
-    exact = lex.select(F.col("key").alias("raw"), F.lit(True).alias("_exact"))
-    tok = (tok.join(exact, "raw", "left")
-              .withColumn("key", F.when(F.col("_exact"), F.col("raw")).otherwise(F.col("stripped")))
-              .drop("_exact", "stripped")
-              .join(lex, "key", "left"))
-    w = Window.partitionBy(*id_cols).orderBy("pos")
-    tok = (tok.withColumn("prev_kind", F.lag("kind").over(w)).withColumn("prev_int", F.lag("intensity").over(w))
-              .withColumn("prev2_kind", F.lag("kind", 2).over(w)))
-    m = F.when(F.col("prev_kind") == "intensifier", F.col("prev_int"))
-    v = (F.when(m.isNotNull() & (F.col("prev2_kind") == "negation"), F.col("polarity") * NEGATION_FACTOR / m)
-         .when(m.isNotNull(), F.col("polarity") * m)
-         .when(F.col("prev_kind") == "negation", F.col("polarity") * NEGATION_FACTOR)
-         .otherwise(F.col("polarity")))
-    v = F.when(F.col("raw").endswith("!"), v * EXCLAMATION_FACTOR).otherwise(v)
-    hits = (tok.where((F.col("kind") == "plain") & F.col("polarity").isNotNull())
-               .groupBy(*id_cols).agg(F.avg(_clip(v)).alias(out_col)))
+    """Same values as ``polarity``, with the lexicon as a broadcast join instead of map literals.
+
+    Each token row carries its two previous tokens (shifted copies of the token array, so
+    no window and no shuffle of tokens). The lexicon entry of each of the three is found
+    by broadcast hash joins on the token and on the token without trailing marks. Hit
+    values are averaged per row with a map-side partial aggregate, so only one row per
+    text crosses the network before joining back.
+    """
+    entries = F.broadcast(_entry_table(lexicon))
+    toks = tokenize(F.col(text_col))
+    n = F.size(toks)
+    none = F.array(F.lit(None).cast("string"))
+    prev1 = F.concat(none, F.slice(toks, 1, F.greatest(n - 1, F.lit(0))))
+    prev2 = F.concat(none, none, F.slice(toks, 1, F.greatest(n - 2, F.lit(0))))
+    tok = df.select(*id_cols, F.explode(F.arrays_zip(toks.alias("t"), prev1.alias("p1"), prev2.alias("p2"))).alias("z"))
+    tok = tok.select(*id_cols, F.col("z.t").alias("t"), F.col("z.p1").alias("p1"), F.col("z.p2").alias("p2"))
+    for c in ("t", "p1", "p2"):
+        exact = entries.select(F.col("key").alias(f"{c}_x"), F.struct("pol", "inten", "neg").alias(f"{c}_ex"))
+        stripped = entries.select(F.col("key").alias(f"{c}_s"), F.struct("pol", "inten", "neg").alias(f"{c}_es"))
+        tok = (tok.withColumn(f"{c}_k", strip_trailing_marks(F.col(c)))
+                  .join(exact, F.col(c) == F.col(f"{c}_x"), "left")
+                  .join(stripped, F.col(f"{c}_k") == F.col(f"{c}_s"), "left"))
+        tok = tok.withColumn(f"{c}_e", F.when(F.col(f"{c}_x").isNotNull(), F.col(f"{c}_ex")).otherwise(F.col(f"{c}_es")))
+    p = F.col("t_e.pol")
+    m = F.col("p1_e.inten")
+    prev_neg = F.coalesce(F.col("p1_e.neg"), F.lit(False))
+    prev2_neg = F.coalesce(F.col("p2_e.neg"), F.lit(False))
+    v = (F.when(m.isNotNull() & prev2_neg, p * NEGATION_FACTOR / m)
+         .when(m.isNotNull(), p * m)
+         .when(prev_neg, p * NEGATION_FACTOR)
+         .otherwise(p))
+    v = _clip(F.when(F.col("t").endswith("!"), v * EXCLAMATION_FACTOR).otherwise(v))
+    hits = tok.where(p.isNotNull()).groupBy(*id_cols).agg(F.avg(v).alias(out_col))
     return (df.join(hits, id_cols, "left")
               .withColumn(out_col, F.coalesce(F.col(out_col), F.lit(0.0))))

@@ -35,5 +35,11 @@ def tokenize(c: Column | str) -> Column:
     return F.coalesce(F.filter(parts, lambda t: t != F.lit("")), F.array().cast("array<string>"))
 
 
+# Last characters after which a trailing mark can be present; other tokens skip the regex.
+MARK_ENDINGS = (".", ",", "!", "?", ")", "s")
+
+
 def strip_trailing_marks(c: Column | str) -> Column:
-    return F.regexp_replace(_c(c), TRAILING_MARKS, "")
+    """Remove trailing ``. , ! ? )`` and ``'s``; tokens ending otherwise are returned as they are."""
+    c = _c(c)
+    return F.when(F.substring(c, -1, 1).isin(*MARK_ENDINGS), F.regexp_replace(c, TRAILING_MARKS, "")).otherwise(c)
