@@ -86,3 +86,14 @@ def test_thread_sentiment_keeps_depth(spark):
     assert out.columns == ["req_name", "post_date", "post_id", "comment_id", "depth", "depth_rank", "comment",
                            "sentiment_polarity"]
     assert out.count() == text.study_comments(spark, base).count()
+
+
+def test_large_lexicon_uses_join_form(spark):
+    from threadlens.operators.text import LITERAL_LEXICON_MAX, score_sentiment
+    # A made-up lexicon just over the literal limit: the made-up words plus filler entries.
+    filler = [(f"w{i}", 0.1, None, "plain") for i in range(LITERAL_LEXICON_MAX)]
+    lex = made_up_lexicon(spark).unionByName(
+        spark.createDataFrame(filler, "word string, polarity double, intensity double, kind string"))
+    df = spark.createDataFrame([(1, "not good"), (2, "very bad! w3"), (3, None)], "id long, body string")
+    got = {r.id: r.sentiment_polarity for r in score_sentiment(df, lex, ["id"], "body").collect()}
+    assert abs(got[1] + 0.25) < 1e-12 and abs(got[2] - (-0.9375 + 0.1) / 2) < 1e-12 and got[3] == 0.0

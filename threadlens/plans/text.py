@@ -12,10 +12,6 @@ from threadlens.sources.sinks import write_table
 from threadlens.sources.tables import Tables
 
 
-def _lexicon(spark: SparkSession, base_dir: str) -> Lexicon:
-    return Lexicon.from_table(Tables(spark, base_dir).sentiment_lexicon)
-
-
 def study_comments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows of the study thread comment table (depth-limited), one per (pull, comment)."""
     rows = study._thread_rows(spark, base_dir)
@@ -25,13 +21,15 @@ def study_comments(spark: SparkSession, base_dir: str) -> DataFrame:
 def comment_sentiment_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lexicon polarity in [-1, 1] of every thread comment."""
     c = Tables(spark, base_dir).thread_comments.select("comment_id", "post_id", "body")
-    return X.with_sentiment(c, _lexicon(spark, base_dir), "body").select("comment_id", "post_id",
+    lexicon = Tables(spark, base_dir).sentiment_lexicon
+    return X.score_sentiment(c, lexicon, ["comment_id"], "body").select("comment_id", "post_id",
                                                                           "sentiment_polarity")
 
 
 def thread_comment_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Study thread comments with their polarity, depth and depth rank kept (written, then read)."""
-    scored = X.with_sentiment(study_comments(spark, base_dir), _lexicon(spark, base_dir), "comment")
+    scored = X.score_sentiment(study_comments(spark, base_dir), Tables(spark, base_dir).sentiment_lexicon,
+                               ["req_name", "comment_id"], "comment")
     path = write_table(scored, work_path(spark, "thread_sentiment"))
     return spark.read.parquet(path)
 
