@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from threadlens.functions.sentiment import Lexicon
 from threadlens.operators import text as X
 from threadlens.plans import study
 from threadlens.session import work_path
