@@ -8,6 +8,7 @@ from threadlens.functions.sentiment import Lexicon, polarity, polarity_by_join
 from threadlens.functions.text import tokenize
 from threadlens.operators.common import broadcast_if_small
 from threadlens.operators.ranking import top_per_group
+from threadlens.session import checkpoint_dir
 
 PERIOD_KEY = ["req_name", "start_date", "end_date"]
 TOP_TERMS = 10
@@ -103,15 +104,24 @@ def cloud_weights(in_periods: DataFrame, stop_terms: DataFrame, text_col: str =
     largest counts per period are kept; weight is count over the period's largest.
     """
     stop = broadcast_if_small(stop_words(stop_terms).withColumnRenamed("term", "w"))
-    words = in_periods.where(F.col(text_col).isNotNull()).select(
-        *PERIOD_KEY, F.monotonically_increasing_id().alias("_doc"),
-        F.regexp_extract_all(F.lower(F.col(text_col)), F.lit(CLOUD_WORD), 0).alias("ws"))
-    words = words.select(*PERIOD_KEY, "_doc", F.posexplode("ws").alias("pos", "w"))
-    words = words.withColumn("w", F.regexp_replace("w", "'s$", "")).where(~F.col("w").rlike(r"^\d+$") & (F.col("w") != ""))
-    flagged = words.join(stop.withColumn("_stop", F.lit(True)), "w", "left").withColumn(
-        "_stop", F.coalesce(F.col("_stop"), F.lit(False)))
-    nxt = Window.partitionBy(*PERIOD_KEY, "_doc").orderBy("pos")
-    flagged = flagged.withColumn("w2", F.lead("w").over(nxt)).withColumn("stop2", F.lead("_stop").over(nxt))
+    text = F.lower(F.col(text_col))
+    words = F.filter(F.transform(F.regexp_extract_all(text, F.lit(CLOUD_WORD), 0),
+                                 lambda w: F.regexp_replace(w, "'s$", "")),
+                     lambda w: ~w.rlike(r"^\d+$") & (w != ""))
+    docs = in_periods.where(F.col(text_col).isNotNull()).select(*PERIOD_KEY, words.alias("ws"))
+    # Each word with the next kept word of the same comment: a shifted copy of the array, so
+    # words are never shuffled to find their neighbours.
+    following = F.concat(F.slice("ws", 2, F.greatest(F.size("ws") - 1, F.lit(0))),
+                         F.array(F.lit(None).cast("string")))
+    pairs = docs.select(*PERIOD_KEY, F.explode(F.arrays_zip(F.col("ws").alias("w"), following.alias("w2")))
+                        .alias("z")).select(*PERIOD_KEY, F.col("z.w").alias("w"), F.col("z.w2").alias("w2"))
+    # A comment without words zips to one padded (null, null) pair; it holds no word.
+    pairs = pairs.where(F.col("w").isNotNull())
+    flagged = (pairs.join(stop.withColumn("_stop", F.lit(True)), "w", "left")
+                    .join(stop.select(F.col("w").alias("w2"), F.lit(True).alias("stop2")), "w2", "left")
+                    .withColumn("_stop", F.coalesce(F.col("_stop"), F.lit(False)))
+                    .withColumn("stop2", F.coalesce(F.col("stop2"), F.lit(False))))
+    checkpoint_dir(in_periods.sparkSession)
     flagged = flagged.checkpoint(eager=True)
     uni = flagged.where(~F.col("_stop")).groupBy(*PERIOD_KEY, "w").agg(F.count(F.lit(1)).alias("c"))
     total = uni.groupBy(*PERIOD_KEY).agg(F.sum("c").alias("total"))
