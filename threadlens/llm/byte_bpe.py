@@ -149,6 +149,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN)
                 data = ids.astype("<u4").tobytes()
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(
                     [data[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())], pa.binary())], names=["doc_id", "ids"])
+        pieces.forget()
 
     return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
         run, "doc_id bigint, ids binary")

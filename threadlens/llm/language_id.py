@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from threadlens.llm.slices import text_slices
+from threadlens.llm.slices import free_name, text_slices
 
 LONGEST_GRAM = 4
 DIMENSIONS = 1 << 14
@@ -60,7 +60,7 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGU
     Fits on at most ``texts_per_language`` texts of each language, drawn by a hash of their id; rows with a
     null text or language are left out. Only the drawn texts' n-gram sets reach the driver.
     """
-    usable = labelled.where("text is not null and lang is not null and length(text) > 0")
+    usable = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null and length(text) > 0")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
     drawn = usable.select("doc_id", "lang").withColumn("_rank", rank).where(F.col("_rank") <= texts_per_language)
     drawn = F.broadcast(drawn.select(F.col("doc_id").alias("_id"), F.col("lang").alias("_lang"), "_rank"))  # bounded draw
@@ -104,10 +104,11 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     docs = docs.drop("lang_pred", "score")
     schema = docs.schema.add("lang_pred", "string").add("score", "double")
-    return docs.withColumn("_letter", has_letter(F.col("text"))).mapInArrow(_predictor(model), schema)
+    letter = free_name(docs.columns, "_letter")
+    return docs.withColumn(letter, has_letter(F.col("text"))).mapInArrow(_predictor(model, letter), schema)
 
 
-def _predictor(model: LanguageModel):
+def _predictor(model: LanguageModel, letter_name: str):
     names = np.array([*model.languages, UNDETERMINED], dtype=object)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,10 +118,10 @@ def _predictor(model: LanguageModel):
                 if model.languages:
                     grams = presence(part.column("text"))
                     margins = grams @ model.weights / np.sqrt(np.maximum(grams.sum(axis=1, keepdims=True), 1))
-                    letter = part.column("_letter").to_numpy(zero_copy_only=False)
+                    letter = part.column(letter_name).to_numpy(zero_copy_only=False)
                     best = np.where(letter, margins.argmax(axis=1), best)
                     score = np.where(letter, np.clip((margins.max(axis=1) + 1) / 2, 0, 1), 0.0).astype(np.float64)
-                columns = [(c, n) for c, n in zip(part.columns, part.schema.names) if n != "_letter"]
+                columns = [(c, n) for c, n in zip(part.columns, part.schema.names) if n != letter_name]
                 yield pa.RecordBatch.from_arrays([*[c for c, _ in columns], pa.array(names[best], pa.string()), pa.array(score)],
                                                  names=[*[n for _, n in columns], "lang_pred", "score"])
     return run

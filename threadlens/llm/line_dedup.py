@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from threadlens.llm.slices import free_name
 from threadlens.session import checkpoint_dir
 
 MEAN_CHUNK_LINES = 3
@@ -58,16 +59,18 @@ def remove_repeated_chunks(docs: DataFrame, mean_lines: int = MEAN_CHUNK_LINES)
     later = held.join(first.select("bytes", "keep"), "bytes").where(place != F.col("keep"))
     cuts = later.groupBy("_id", "_version").agg(F.collect_set("span").alias("_cuts"))
 
-    joined = docs.join(cuts, (F.col("doc_id") == F.col("_id")) & (version == F.col("_version")), "left")
+    cut_id, cut_version, cut = (free_name(docs.columns, c) for c in ("_cut_id", "_cut_version", "_cuts"))
+    cuts = cuts.toDF(cut_id, cut_version, cut)
+    joined = docs.join(cuts, (F.col("doc_id") == F.col(cut_id)) & (version == F.col(cut_version)), "left")
+    kept = F.when(F.col(cut).isNotNull(), _without(F.col("text"), cut)).otherwise(F.col("text"))
+    n_removed = F.coalesce(F.aggregate(cut, F.lit(0), lambda n, c: n + c["n"]), F.lit(0))
     return joined.select(
-        *[F.when(F.col("_cuts").isNotNull(), _without(F.col("text"))).otherwise(F.col("text")).alias("text")
-          if c == "text" else F.col(c) for c in docs.columns],
+        *[kept.alias("text") if c == "text" else F.col(c) for c in docs.columns],
         (F.length("text") - F.length(F.translate("text", "\n", "")) + 1).alias("n_lines"),
-        F.when(F.col("text").isNotNull(), F.coalesce(F.aggregate("_cuts", F.lit(0), lambda n, c: n + c["n"]), F.lit(0)))
-        .alias("n_removed_lines"))
+        F.when(F.col("text").isNotNull(), n_removed).alias("n_removed_lines"))
 
 
-def _without(text: Column) -> Column:
+def _without(text: Column, cuts: str) -> Column:
     """The lines of ``text`` outside every cut."""
     return F.array_join(F.filter(F.split(text, "\n", -1), lambda _, i: ~F.exists(
-        "_cuts", lambda c: (i >= c["first"]) & (i < c["first"] + c["n"]))), "\n")
+        cuts, lambda c: (i >= c["first"]) & (i < c["first"] + c["n"]))), "\n")

@@ -108,5 +108,6 @@ def _packer(tokenizer_path: str, window: int, end_id: int):
                     yield placed()
         if held:
             yield placed()
+        pieces.forget()
 
     return pack

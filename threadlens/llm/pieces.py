@@ -17,8 +17,8 @@ from itertools import chain, count, islice
 
 import numpy as np
 
-MAX_PIECES = 1_000_000
-MAX_PIECE_IDS = 16_000_000
+MAX_PIECES = 400_000
+MAX_PIECE_IDS = 8_000_000
 _BLANK_THEN_SPACE = re.compile(r"\s ")
 _SPACE_AFTER_VISIBLE = re.compile(r"(?<=\S) ")
 
@@ -45,9 +45,10 @@ class PieceEncoder:
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
         self._encode = encode
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Empty the dictionary; a task does so at its end, as its worker may then wait for long."""
         self._number: dict[str, int] = defaultdict(count().__next__)
         self._ids = np.zeros(0, np.uint32)
         self._lengths = np.zeros(0, np.int64)
@@ -55,7 +56,7 @@ class PieceEncoder:
     def encode_texts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in order (uint32), and how many each text has."""
         if len(self._number) > MAX_PIECES or len(self._ids) > MAX_PIECE_IDS:
-            self._forget()
+            self.forget()
         parts = [split_pieces(t) for t in texts]
         sizes = np.fromiter(map(len, parts), np.int64, len(parts))
         # A text's first piece has no space before it; a leading newline tells it from the others.

@@ -20,6 +20,21 @@ def bucket_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def together(parts: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]],
+             entries: int = 1_000_000) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Join neighbouring (document ids, index of each entry's document, hashes) up to about ``entries``."""
+    held: list[tuple] = []
+    documents = size = 0
+    for doc_ids, text, hashes in parts:
+        held.append((doc_ids, text + documents, hashes))
+        documents, size = documents + len(doc_ids), size + len(hashes)
+        if size >= entries:
+            yield tuple(np.concatenate(x) for x in zip(*held))
+            held, documents, size = [], 0, 0
+    if held:
+        yield tuple(np.concatenate(x) for x in zip(*held))
+
+
 def deal(doc_ids: np.ndarray, text: np.ndarray, hashes: np.ndarray, buckets: int) -> pa.RecordBatch:
     """Rows for the entries ``hashes``, each belonging to the document at ``doc_ids[text]``."""
     bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.uint32)

@@ -1,4 +1,4 @@
-"""Cut Arrow batches into slices of bounded text size, so a task's memory does not follow its batch."""
+"""Small helpers of the operators: slices of Arrow batches, and column names that do not clash."""
 
 from __future__ import annotations
 
@@ -11,6 +11,14 @@ import pyarrow.compute as pc
 SLICE_BYTES = 4_000_000
 
 
+def free_name(columns: list[str], name: str) -> str:
+    """``name``, with underscores in front until no column has it."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Consecutive rows of ``batch`` holding about ``max_bytes`` of ``column``; one longer text stands alone."""
     if batch.num_rows == 0:

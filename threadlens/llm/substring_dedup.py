@@ -18,8 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from threadlens.llm import postings
-from threadlens.llm.slices import text_slices
-from threadlens.llm.words import hash_windows, hash_words
+from threadlens.llm.slices import free_name, text_slices
+from threadlens.llm.words import WORD_SLICE, hash_windows, hash_words
 
 MIN_WORDS = 50
 _FOUND = pa.schema([("doc_id", pa.int64()), ("windows", pa.binary())])
@@ -38,10 +38,11 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
     suffixes = texts.mapInArrow(_suffixes(min_words, buckets), postings.ENTRIES)
     repeats = postings.by_bucket(suffixes, buckets).mapInArrow(_repeats, "doc_id bigint, windows binary")
-    found = repeats.groupBy(F.col("doc_id").alias("_found_id")).agg(F.collect_list("windows").alias("_found"))
-    joined = docs.join(found, F.col("doc_id").cast("long") == F.col("_found_id"), "left").drop("_found_id")
+    found_id, found = free_name(docs.columns, "_found_id"), free_name(docs.columns, "_found")
+    windows = repeats.groupBy(F.col("doc_id").alias(found_id)).agg(F.collect_list("windows").alias(found))
+    joined = docs.join(windows, F.col("doc_id").cast("long") == F.col(found_id), "left").drop(found_id)
     schema = docs.schema.add("kept_text", "string").add("n_words", "long").add("n_removed", "long")
-    return joined.mapInArrow(_remover(min_words), schema)
+    return joined.mapInArrow(_remover(min_words, found), schema)
 
 
 def _settled(doc_ids: np.ndarray, hashes: np.ndarray) -> Iterator[tuple[int, bytes]]:
@@ -55,27 +56,29 @@ def _settled(doc_ids: np.ndarray, hashes: np.ndarray) -> Iterator[tuple[int, byt
 def _suffixes(min_words: int, buckets: int):
     """Entries of a slice's suffixes. Of suffixes that agree inside the slice only the smallest document's
     goes to its group; the others are repeats already and travel as finished rows, dealt by document."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         for batch in batches:
-            for part in text_slices(batch, "text"):
-                doc_ids = part.column("doc_id").to_numpy()
+            for part in text_slices(batch, "text", WORD_SLICE):
                 hashes, _, text = hash_windows(hash_words(part.column("text")), min_words)
-                if not len(hashes):
-                    continue
-                order = np.argsort(hashes)
-                hashes, text = hashes[order], text[order]
-                smallest = _smallest(hashes, doc_ids[text])
-                settled = doc_ids[text] > smallest
-                keep = ~settled
-                keep_order = np.argsort(text[keep], kind="stable")
-                yield postings.deal(doc_ids, text[keep][keep_order], hashes[keep][keep_order], buckets)
-                done = [*_settled(doc_ids[text[settled]], hashes[settled])]
-                if done:
-                    ids = np.array([d for d, _ in done], np.int64)
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array((ids % buckets).astype(np.int32)), pa.array([d.tobytes() for d in ids], pa.binary()),
-                        pa.array([None] * len(done), pa.binary()), pa.array([h for _, h in done], pa.binary())],
-                        names=["bucket", "docs", "counts", "hashes"])
+                yield part.column("doc_id").to_numpy(), text, hashes
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc_ids, text, hashes in postings.together(hashed(batches)):
+            if not len(hashes):
+                continue
+            order = np.argsort(hashes)
+            hashes, text = hashes[order], text[order]
+            settled = doc_ids[text] > _smallest(hashes, doc_ids[text])
+            keep = np.flatnonzero(~settled)
+            keep = keep[np.argsort(text[keep], kind="stable")]
+            yield postings.deal(doc_ids, text[keep], hashes[keep], buckets)
+            done = [*_settled(doc_ids[text[settled]], hashes[settled])]
+            if done:
+                ids = np.array([d for d, _ in done], np.int64)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array((ids % buckets).astype(np.int32)), pa.array([d.tobytes() for d in ids], pa.binary()),
+                    pa.array([None] * len(done), pa.binary()), pa.array([h for _, h in done], pa.binary())],
+                    names=["bucket", "docs", "counts", "hashes"])
     return run
 
 
@@ -103,11 +106,11 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array([h for _, h in done[i:i + 10_000]], pa.binary())], schema=_FOUND)
 
 
-def _remover(min_words: int):
+def _remover(min_words: int, found_name: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text"):
-                found = part.column("_found").to_pylist()
+            for part in text_slices(batch, "text", WORD_SLICE):
+                found = part.column(found_name).to_pylist()
                 words = hash_words(part.column("text"))
                 hashes, at, _ = hash_windows(words, min_words)
                 edge = np.zeros(len(words.hashes) + 1, np.int64)
@@ -124,8 +127,8 @@ def _remover(min_words: int):
                 for i, (text, n) in enumerate(zip(part.column("text").to_pylist(), removed.tolist())):
                     own = (text or "").encode().split()
                     out.append(b" ".join(compress(own, kept[words.first[i]:words.first[i + 1]].tolist()) if n else own))
-                columns = [c for c, name in zip(part.columns, part.schema.names) if name != "_found"]
-                names = [name for name in part.schema.names if name != "_found"]
+                columns = [c for c, name in zip(part.columns, part.schema.names) if name != found_name]
+                names = [name for name in part.schema.names if name != found_name]
                 yield pa.RecordBatch.from_arrays(
                     [*columns, pa.array(out, pa.binary()).cast(pa.string()), pa.array(np.diff(words.first)),
                      pa.array(removed.astype(np.int64))], names=[*names, "kept_text", "n_words", "n_removed"])

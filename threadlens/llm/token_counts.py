@@ -31,6 +31,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, tokenizer: str) -> DataFr
                 _, lengths = pieces.encode_texts(part.column("text").to_pylist())
                 yield pa.RecordBatch.from_arrays([*part.select(["doc_id", "source", "lang"]).columns, pa.array(lengths, pa.int64())],
                                                  names=["doc_id", "source", "lang", "n_tokens"])
+        pieces.forget()
 
     texts = docs.select(F.col("doc_id").cast("long"), "source", "lang", F.coalesce("text", F.lit("")).alias("text"))
     counted = texts.mapInArrow(run, "doc_id bigint, source string, lang string, n_tokens bigint")

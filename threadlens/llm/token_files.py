@@ -75,6 +75,7 @@ def _encoder(tokenizer_path: str, end_id: int):
                     yield coded()
         if held[0]:
             rows.append((held[0], held[1], np.concatenate(held[2]).astype(np.uint16)))
+        pieces.forget()
         if rows:
             yield coded()
 

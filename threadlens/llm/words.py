@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+WORD_SLICE = 1_000_000  # bytes of text to hash at once; the arrays take about forty times as much
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _powers = {k: np.ones(1, np.uint64) for k in (_BASE, _INVERSE)}
