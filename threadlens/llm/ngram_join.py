@@ -4,7 +4,7 @@
    inverted lists. Only n-grams that occur in two documents go on, with the length of their list.
 2. A document with too few shared n-grams for any partner drops out. Equal sets are represented by one.
 3. Two similar documents share one of their rarest n-grams (all but the required overlap, plus one). Each
-   such short list yields candidates: first its smallest document with the others, then, between documents
+   such short list yields candidates: first its most central document with the others, then, between documents
    that are not connected yet, the remaining pairs.
 4. Each query document is searched against the inverted lists of its candidates with DivideSkip: short
    lists are merged with a heap, long ones probed by binary search, until the overlap is proved or refuted.
@@ -15,23 +15,25 @@ from __future__ import annotations
 import hashlib
 import heapq
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from threadlens.llm import postings
 from threadlens.llm.components import components
 from threadlens.llm.slices import text_slices
-from threadlens.llm.words import hash_windows, hash_words, scramble
+from threadlens.llm.words import WORD_SLICE, hash_windows, hash_words, scramble
 from threadlens.session import work_path
 
 NGRAM = 5
 SIMILARITY_PERCENT = 80
 CANDIDATES_PER_SEARCH = 1_000
-_SETS = "doc_id bigint, n_shingles bigint, digest binary, shared binary, n_shared int"
+_SETS = "doc_id bigint, n_shingles bigint, digest binary, shared binary, n_shared bigint"
 _LIST_ENTRY = np.dtype([("docs", "<u4"), ("hash", "<u8")])
 
 
@@ -49,39 +51,40 @@ def join_similar(docs: DataFrame, ngram: int = NGRAM, percent: int = SIMILARITY_
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     path = work_path(spark, "ngram-sets")
     entries = texts.mapInArrow(_entries(ngram, buckets), postings.ENTRIES)
-    postings.by_bucket(entries, buckets).mapInArrow(_lists, _SETS).write.parquet(path)
-    found = spark.read.parquet(path)
-    per_doc = found.groupBy("doc_id").agg(
-        F.sum("n_shingles").alias("n_shingles"), F.max("digest").alias("digest"), F.sum("n_shared").alias("n_shared"))
-    per_doc = per_doc.withColumn("digest", F.when(F.col("n_shingles") > 0, F.col("digest")))
-
-    able = per_doc.where(F.col("n_shared") * 100 >= F.col("n_shingles") * percent).where("n_shingles > 0")
+    lists = postings.by_bucket(entries, buckets).mapInArrow(_lists(buckets), postings.ENTRIES)
+    postings.by_bucket(lists, buckets).mapInArrow(_sets(percent), _SETS).write.parquet(path)
+    per_doc = spark.read.parquet(path)
+    able = per_doc.where("shared is not null")
     equal = able.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
     copies = able.join(equal.withColumnRenamed("doc_id", "first_id"), ["digest", "n_shingles"]).select(
         F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
     sets_path = work_path(spark, "ngram-candidates")
-    shared = found.where("shared is not null").groupBy("doc_id").agg(F.collect_list("shared").alias("shared"))
-    equal.select("doc_id", "n_shingles").join(shared, "doc_id").write.parquet(sets_path)
+    equal.select("doc_id").join(able, "doc_id").select("doc_id", "n_shingles", "n_shared", "shared").write.parquet(sets_path)
     sets = spark.read.parquet(sets_path)
 
     rare_path = work_path(spark, "ngram-short-lists")
-    sets.mapInArrow(_rarest(percent), "doc_id bigint, n bigint, n_shared bigint, gram bigint").write.parquet(rare_path)
+    sets.mapInArrow(_rarest(percent), "doc_id bigint, n bigint, n_shared bigint, room bigint, gram bigint").write.parquet(rare_path)
     rare = spark.read.parquet(rare_path)
-    heads = rare.groupBy("gram").agg(F.min("doc_id").alias("head"), F.count("*").alias("size")).where("size > 1")
-    listed = rare.join(heads.select("gram", "head"), "gram")
-    near = listed.where("doc_id <> head").select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct()
+    # The member with the fewest n-grams of its own is the likeliest to be similar to all others.
+    central = F.min(F.struct((1 - F.col("n_shared") / F.col("n")).alias("own_share"), "doc_id", "n", "room"))
+    heads = rare.groupBy("gram").agg(central.alias("c"), F.count("*").alias("size")).where("size > 1").select(
+        "gram", F.col("c.doc_id").alias("head"), F.col("c.n").alias("x_n"), F.col("c.room").alias("x_room"))
+    # At the first n-gram that two documents share, the n-grams from there on must make up the overlap.
+    enough = (100 + percent) * F.least("room", "x_room") >= percent * (F.col("n") + F.col("x_n"))
+    listed = rare.join(heads, "gram")
+    near = listed.where("doc_id <> head").where(enough).select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = _checkpoint(_search(near, sets, percent))
 
     joined = components(links)
     at = listed.join(joined.withColumnRenamed("id", "doc_id"), "doc_id", "left").join(
         joined.select(F.col("id").alias("head"), F.col("component_id").alias("head_component")), "head", "left").select(
-        "gram", "doc_id", "n", "n_shared", F.coalesce("component_id", "doc_id").alias("own"),
+        "gram", "doc_id", "n", "room", F.coalesce("component_id", "doc_id").alias("own"),
         F.coalesce("head_component", "head").alias("main"), "head")
     at = _checkpoint(at)
-    apart = at.where("own <> main").select("gram", *[F.col(c).alias(f"x_{c}") for c in ("doc_id", "n", "n_shared", "own")])
+    apart = at.where("own <> main").select("gram", *[F.col(c).alias(f"x_{c}") for c in ("doc_id", "n", "room", "own")])
     rest = (apart.join(at.where("doc_id <> head"), "gram").where("x_own <> own")
             .where("own = main or x_doc_id < doc_id")
-            .where((100 + percent) * F.least("n_shared", "x_n_shared") >= percent * (F.col("n") + F.col("x_n")))
+            .where(enough)
             .select(F.least("x_doc_id", "doc_id").alias("a"), F.greatest("x_doc_id", "doc_id").alias("b")).distinct())
     more = _search(rest, sets, percent)
     whole = components(links.union(more).union(copies))
@@ -95,9 +98,9 @@ def _checkpoint(df: DataFrame) -> DataFrame:
 
 def _entries(ngram: int, buckets: int):
     """The n-gram entries of every document, and a row per document with its set's size and digest."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hashed(batches: Iterator[pa.RecordBatch], about: list[pa.RecordBatch]):
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", WORD_SLICE):
                 doc_ids = part.column("doc_id").to_numpy()
                 words = hash_words(part.column("text"), lower=True)
                 hashes, _, text = hash_windows(words, ngram)
@@ -110,64 +113,119 @@ def _entries(ngram: int, buckets: int):
                     else:
                         sets.append(np.unique(hashes[first[i]:first[i + 1]]))
                 sizes = np.array([len(s) for s in sets])
-                yield postings.deal(doc_ids, np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets), buckets)
-                digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([int(doc_ids[0]) % buckets], pa.int32()), pa.array([doc_ids.tobytes()], pa.binary()),
-                    pa.array([None], pa.binary()), pa.array([sizes.astype(np.int64).tobytes() + b"".join(digests)], pa.binary())],
-                    names=["bucket", "docs", "counts", "hashes"])
+                digests = b"".join(hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets)
+                about.append(_about(doc_ids, sizes, np.frombuffer(digests, "V16"), int(doc_ids[0]) % buckets))
+                yield doc_ids, np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        about: list[pa.RecordBatch] = []
+        for doc_ids, text, hashes in postings.together(hashed(batches, about)):
+            yield postings.deal(doc_ids, text, hashes, buckets)
+            yield from about
+            about.clear()
     return run
 
 
-def _lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A bucket's inverted lists, returned by document: its n-grams with a list of two or more."""
-    about: list[pa.RecordBatch] = []
+def _about(docs: np.ndarray, sizes: np.ndarray, digests: np.ndarray, bucket: int) -> pa.RecordBatch:
+    """A row that tells the number of n-grams and the set digest of documents."""
+    return pa.RecordBatch.from_arrays([
+        pa.array([bucket], pa.int32()), pa.array([docs.astype(np.int64).tobytes()], pa.binary()), pa.array([None], pa.binary()),
+        pa.array([sizes.astype(np.int64).tobytes() + digests.tobytes()], pa.binary())], names=["bucket", "docs", "counts", "hashes"])
+
+
+def _read_about(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    docs = np.frombuffer(row["docs"], np.int64)
+    return docs, np.frombuffer(row["hashes"][:8 * len(docs)], np.int64), np.frombuffer(row["hashes"][8 * len(docs):], "V16")
+
+
+def _lists(buckets: int):
+    """A bucket's inverted lists, dealt back by document: every n-gram with a list of two or more."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        about = []
 
-    def entry_rows() -> Iterator[pa.RecordBatch]:
+        def entry_rows() -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                about.extend(_read_about(r) for r in batch.filter(pc.is_null(batch.column("counts"))).to_pylist())
+                yield batch.filter(pc.is_valid(batch.column("counts")))
+
+        hashes, docs = postings.gather(entry_rows())
+        _, lengths = postings.runs_of(hashes)
+        shared = np.repeat(lengths, lengths) > 1
+        hashes, docs = hashes[shared], docs[shared]
+        order = np.lexsort((docs, hashes))
+        hashes, docs = hashes[order], docs[order]
+        again = np.append(False, (hashes[1:] == hashes[:-1]) & (docs[1:] == docs[:-1])) if len(docs) else np.zeros(0, bool)
+        if again.any():  # rows that repeat an id: their common n-grams count once
+            repeated, times = np.unique(docs[again], return_counts=True)
+            about.append((repeated, -times, np.zeros(len(repeated), "V16")))
+            hashes, docs = hashes[~again], docs[~again]
+        _, lengths = postings.runs_of(hashes)
+        length = np.repeat(lengths, lengths)
+        entries = np.empty(len(docs), _LIST_ENTRY)
+        entries["docs"], entries["hash"] = np.minimum(length, 2**32 - 1), hashes
+        entries, docs = entries[length > 1], docs[length > 1]
+        order = np.lexsort((docs, docs % buckets))
+        entries, docs = entries[order], docs[order]
+        starts, lengths = postings.runs_of(docs % buckets)
+        for a, n in zip(starts.tolist(), lengths.tolist()):
+            first, counts = postings.runs_of(docs[a:a + n])
+            yield pa.RecordBatch.from_arrays([
+                pa.array([int(docs[a] % buckets)], pa.int32()), pa.array([docs[a:a + n][first].tobytes()], pa.binary()),
+                pa.array([counts.astype(np.uint32).tobytes()], pa.binary()), pa.array([entries[a:a + n].tobytes()], pa.binary())],
+                names=["bucket", "docs", "counts", "hashes"])
+        if about:
+            docs, sizes, digests = (np.concatenate(x) for x in zip(*about))
+            for bucket in np.unique(docs % buckets).tolist():
+                own = docs % buckets == bucket
+                yield _about(docs[own], sizes[own], digests[own], bucket)
+    return run
+
+
+def _sets(percent: int):
+    """One row per document; only those that share enough for a partner bring their shared n-grams."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sizes, digests, shared = defaultdict(int), defaultdict(set), defaultdict(list)
         for batch in batches:
-            rows = [r for r in batch.to_pylist() if r["counts"] is None]
-            for r in rows:
-                docs = np.frombuffer(r["docs"], np.int64)
-                sizes = np.frombuffer(r["hashes"][:8 * len(docs)], np.int64)
-                digests = r["hashes"][8 * len(docs):]
-                about.append(_set_rows(docs, sizes, [digests[i:i + 16] for i in range(0, len(digests), 16)],
-                                       [None] * len(docs), np.zeros(len(docs), np.int32)))
-            yield batch.filter(pa.compute.is_valid(batch.column("counts")))
-
-    hashes, docs = postings.gather(entry_rows())
-    yield from about
-    starts, lengths = postings.runs_of(hashes)
-    length = np.repeat(lengths, lengths)
-    shared = length > 1
-    entries = np.empty(int(shared.sum()), _LIST_ENTRY)
-    entries["docs"], entries["hash"] = np.minimum(length[shared], 2**32 - 1), hashes[shared]
-    docs = docs[shared]
-    order = np.argsort(docs, kind="stable")
-    entries, docs = entries[order], docs[order]
-    starts, lengths = postings.runs_of(docs)
-    for i in range(0, len(starts), 20_000):
-        s, n = starts[i:i + 20_000], lengths[i:i + 20_000]
-        yield _set_rows(docs[s], None, [None] * len(s), [entries[a:a + k].tobytes() for a, k in zip(s.tolist(), n.tolist())],
-                        n.astype(np.int32))
-
-
-def _set_rows(docs, sizes, digests, shared, n_shared) -> pa.RecordBatch:
-    sizes = pa.nulls(len(docs), pa.int64()) if sizes is None else pa.array(sizes)
-    return pa.RecordBatch.from_arrays([pa.array(docs), sizes, pa.array(digests, pa.binary()), pa.array(shared, pa.binary()),
-                                       pa.array(n_shared)], names=["doc_id", "n_shingles", "digest", "shared", "n_shared"])
+            for row in batch.to_pylist():
+                if row["counts"] is None:
+                    for doc, size, digest in zip(*(x.tolist() for x in _read_about(row))):
+                        sizes[doc] += size
+                        if size >= 0:
+                            digests[doc].add(bytes(digest))
+                    continue
+                at = 0
+                for doc, n in zip(np.frombuffer(row["docs"], np.int64).tolist(), np.frombuffer(row["counts"], np.uint32).tolist()):
+                    shared[doc].append(row["hashes"][at:at + n * _LIST_ENTRY.itemsize])
+                    at += n * _LIST_ENTRY.itemsize
+        docs = list(sizes)
+        for i in range(0, len(docs), 2_000):
+            out = []
+            for doc in docs[i:i + 2_000]:
+                grams, n = b"".join(shared.pop(doc, [])), sizes[doc]
+                n_shared = len(grams) // _LIST_ENTRY.itemsize
+                # Rows that repeat an id with different texts have no digest in common: the id stands for it.
+                digest = next(iter(digests[doc])) if len(digests[doc]) == 1 else str(doc).encode()
+                able = n > 0 and 100 * n_shared >= percent * n
+                out.append({"doc_id": doc, "n_shingles": n, "digest": digest, "shared": grams if able else None, "n_shared": n_shared})
+            yield pa.RecordBatch.from_pylist(out, schema=_SETS_ARROW)
+    return run
+
+
+_SETS_ARROW = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("digest", pa.binary()), ("shared", pa.binary()),
+                         ("n_shared", pa.int64())])
 
 
 def _rarest(percent: int):
     """Each document's shared n-grams with the shortest lists, enough that any partner holds one of them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, n, parts in zip(*(c.to_pylist() for c in batch.select(["doc_id", "n_shingles", "shared"]).columns)):
-                grams = np.sort(np.frombuffer(b"".join(parts), _LIST_ENTRY), order=["docs", "hash"])["hash"]
+            for doc_id, n, n_shared, shared in zip(*(c.to_pylist() for c in batch.columns)):
+                grams = np.frombuffer(shared, _LIST_ENTRY)
+                grams = grams["hash"][np.lexsort((grams["hash"], grams["docs"]))]
                 grams = grams[:len(grams) - math.ceil(n * percent / 100) + 1]
                 k = len(grams)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(k, doc_id)), pa.array(np.full(k, n)), pa.array(np.full(k, sum(
-                    map(len, parts)) // _LIST_ENTRY.itemsize)), pa.array(grams.view(np.int64))],
-                    names=["doc_id", "n", "n_shared", "gram"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(k, doc_id)), pa.array(np.full(k, n)), pa.array(np.full(k, n_shared)),
+                    pa.array(n_shared - np.arange(k)), pa.array(grams.view(np.int64))], names=["doc_id", "n", "n_shared", "room", "gram"])
     return run
 
 
@@ -193,9 +251,9 @@ def _searcher(percent: int):
             for r in group:
                 ids.append(r["b"])
                 sizes.append(r["n"])
-                grams.append(np.frombuffer(b"".join(r["shared"]), _LIST_ENTRY)["hash"])
+                grams.append(np.frombuffer(r["shared"], _LIST_ENTRY)["hash"])
             if ids:
-                own = np.sort(np.frombuffer(b"".join(query["shared"]), _LIST_ENTRY)["hash"])
+                own = np.sort(np.frombuffer(query["shared"], _LIST_ENTRY)["hash"])
                 needed = [-(-percent * (query["n"] + n) // (100 + percent)) for n in sizes]
                 found = [ids[i] for i in occurring(own, grams, needed)]
                 yield pa.RecordBatch.from_arrays([pa.array([a] * len(found), pa.int64()), pa.array(found, pa.int64())],
