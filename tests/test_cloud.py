@@ -21,3 +21,10 @@ def test_cloud_weights_on_made_up_comments(spark):
     assert "tom" in out and "tom's" not in out
     assert max(r.weight for r in out.values()) == 1.0
     assert sorted(r.term_rank for r in out.values()) == list(range(1, len(out) + 1))
+
+
+def test_cloud_of_a_single_word(spark):
+    d = dt.date(2024, 4, 1)
+    inp = spark.createDataFrame([("P", d, d, "spam spam spam")], "req_name string, start_date date, end_date date, comment string")
+    stop = spark.createDataFrame([("the", "english")], "term string, list_name string")
+    assert [(r.term, r.n, r.weight, r.term_rank) for r in cloud_weights(inp, stop).collect()] == [("spam", 3, 1.0, 1)]

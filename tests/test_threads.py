@@ -47,3 +47,12 @@ def test_depths_match_walk(spark):
         else:
             assert not r.orphaned and (r.depth, r.depth_rank) == want[cid]
     assert orphans == {9, 10, 16, 17, 18}
+
+
+def test_reply_cycle_keeps_paths_short(spark):
+    # Made-up comments: two that answer each other, beside an ordinary chain.
+    rows = [(1, 1, 2, 0), (2, 1, 1, 0), *[(10 + i, 1, 9 + i if i else None, 0) for i in range(20)]]
+    made = spark.createDataFrame(rows, "comment_id long, post_id long, parent_id long, score long")
+    from threadlens.operators.threads import reply_paths
+    got = {r.comment_id: r for r in reply_paths(made).collect()}
+    assert got[1].orphaned and got[2].orphaned and len(got[29].path) == 20

@@ -75,14 +75,14 @@ def audit_sources(raw: DataFrame) -> DataFrame:
 
 
 def dedup_comments(typed: DataFrame, key=COMMENT_KEY, first_by: str = "scraped_utc") -> DataFrame:
-    """One row per comment key, keeping the earliest ``first_by``.
+    """One row per comment key, keeping the earliest ``first_by``; a known value beats a missing one.
 
     A ``min`` over a struct led by ``first_by`` is an ordinary aggregate: it is combined
     map-side, so a prolific author's rows never gather in one task. Remaining fields
     break ties deterministically.
     """
     rest = [c for c in typed.columns if c not in key and c != first_by]
-    best = typed.groupBy(*key).agg(F.min(F.struct(first_by, *rest)).alias("_best"))
+    best = typed.groupBy(*key).agg(F.min(F.struct(F.col(first_by).isNull().alias("_unknown"), first_by, *rest)).alias("_best"))
     return best.select(*key, *[F.col(f"_best.{c}").alias(c) for c in [first_by, *rest]]).select(*typed.columns)
 
 

@@ -70,7 +70,7 @@ def encode_requests(labelled: DataFrame) -> DataFrame:
 def union_sources(labelled: DataFrame, scraped_typed: DataFrame) -> DataFrame:
     """Labelled and scraped comments by column name, one row per comment key.
 
-    A labelled row beats a scraped one; among scraped rows the earliest scrape wins. The
+    A labelled row beats a scraped one; among scraped rows the earliest known scrape wins. The
     choice is a ``min`` over a (priority, scrape time, ...) struct: a map-side aggregate.
     """
     lab = labelled.select("author", "link_id", seconds_to_timestamp("created_utc").alias("created_utc"),
@@ -80,5 +80,5 @@ def union_sources(labelled: DataFrame, scraped_typed: DataFrame) -> DataFrame:
                                F.lit(1).alias("_prio"), F.col("scraped_utc").alias("_scraped"),
                                F.col("score").cast("double"), "body")
     both = lab.unionByName(scr)
-    best = both.groupBy(*COMMENT_KEY).agg(F.min(F.struct("_prio", "_scraped", "score", "body", "source")).alias("_b"))
+    best = both.groupBy(*COMMENT_KEY).agg(F.min(F.struct("_prio", F.col("_scraped").isNull().alias("_unknown"), "_scraped", "score", "body", "source")).alias("_b"))
     return best.select(*COMMENT_KEY, "_b.source", "_b.score", "_b.body")

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from threadlens.functions.sentiment import Lexicon, polarity, polarity_by_join
 from threadlens.functions.text import tokenize
 from threadlens.operators.common import broadcast_if_small
-from threadlens.operators.ranking import top_per_group
+from threadlens.operators.ranking import top_per_group, with_group_position
 from threadlens.session import checkpoint_dir
 
 PERIOD_KEY = ["req_name", "start_date", "end_date"]
 TOP_TERMS = 10
-CLOUD_MAX_WORDS = 1000
 # Dunning log-likelihood score above which an adjacent word pair counts as a phrase.
 COLLOCATION_THRESHOLD = 30.0
 # Word pattern of the cloud tokenizer: a word character followed by word characters or apostrophes.
@@ -89,19 +88,22 @@ def collocation_score(c1, c2, c12, total):
     p = c2 / total
     p1 = c12 / c1
     p2 = (c2 - c12) / (total - c1)
-    return -2 * (_llr_part(c12, c1, p) + _llr_part(c2 - c12, total - c1, p)
-                 - _llr_part(c12, c1, p1) - _llr_part(c2 - c12, total - c1, p2))
+    score = -2 * (_llr_part(c12, c1, p) + _llr_part(c2 - c12, total - c1, p)
+                  - _llr_part(c12, c1, p1) - _llr_part(c2 - c12, total - c1, p2))
+    # A word that makes up the whole text says nothing about what stands beside it.
+    return F.when((c1 < total) & (c2 < total), score).otherwise(0.0)
 
 
 def cloud_weights(in_periods: DataFrame, stop_terms: DataFrame, text_col: str = "comment",
-                  max_words: int = CLOUD_MAX_WORDS, threshold: float = COLLOCATION_THRESHOLD) -> DataFrame:
+                  max_words: int | None = None, threshold: float = COLLOCATION_THRESHOLD) -> DataFrame:
     """The weighted word and phrase table behind each period's word cloud.
 
     Words match ``\\w[\\w']*`` (lower-cased), lose a trailing ``'s`` and pure numbers are
     dropped. Adjacent pairs without stop words whose log-likelihood score exceeds the
     threshold become phrases, and their counts are taken from both words. A plural
-    (``s`` but not ``ss``) folds into its singular when both occur. The ``max_words``
-    largest counts per period are kept; weight is count over the period's largest.
+    (``s`` but not ``ss``) folds into its singular when both occur. Every term is
+    returned with its rank in the period, or only the first ``max_words``; weight is count over the
+    period's largest.
     """
     stop = broadcast_if_small(stop_words(stop_terms).withColumnRenamed("term", "w"))
     text = F.lower(F.col(text_col))
@@ -148,7 +150,11 @@ def cloud_weights(in_periods: DataFrame, stop_terms: DataFrame, text_col: str =
     phrase_terms = phrases.select(*PERIOD_KEY, F.concat_ws(" ", "w1", "w2").alias("term"),
                                   F.col("c12").alias("n"), F.lit("phrase").alias("kind"))
     terms = folded.unionByName(phrase_terms).where(F.col("n") > 0)
-    top = top_per_group(terms, PERIOD_KEY, [F.col("n").desc(), F.col("term").asc()], max_words, name="term_rank")
-    biggest = F.max("n").over(Window.partitionBy(*PERIOD_KEY))
-    return top.select(*PERIOD_KEY, "term", "kind", F.col("n").cast("long"),
-                      (F.col("n") / biggest).alias("weight"), F.col("term_rank").cast("int"))
+    order = [F.col("n").desc(), F.col("term").asc()]
+    if max_words is None:
+        ranked = with_group_position(terms, PERIOD_KEY, order, name="term_rank")
+    else:
+        ranked = top_per_group(terms, PERIOD_KEY, order, max_words, name="term_rank")
+    largest = broadcast_if_small(terms.groupBy(*PERIOD_KEY).agg(F.max("n").alias("largest")))
+    return ranked.join(largest, PERIOD_KEY).select(*PERIOD_KEY, "term", "kind", F.col("n").cast("long"),
+                      (F.col("n") / F.col("largest")).alias("weight"), F.col("term_rank").cast("int"))

@@ -38,10 +38,13 @@ def reply_paths(comments: DataFrame, max_rounds: int | None = None) -> DataFrame
     ).checkpoint(eager=True)
     if max_rounds is None:
         max_rounds = int(math.ceil(math.log2(max(state.count(), 2)))) + 2
+    still_open = None
     for _ in range(max_rounds):
         open_rows = state.where(~F.col("done") & ~F.col("orphaned"))
-        if open_rows.isEmpty():
+        n_open = open_rows.count()
+        if n_open in (0, still_open):  # a round that settles nothing leaves only cycles, whose paths never end
             break
+        still_open = n_open
         settled = state.where(F.col("done") | F.col("orphaned"))
         up = state.select(F.col("post_id").alias("u_post"), F.col("comment_id").alias("u_id"),
                           F.col("anc").alias("u_anc"), F.col("seg").alias("u_seg"),

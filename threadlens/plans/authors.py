@@ -98,7 +98,7 @@ def comment_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
 _DEDUP_SQL = """dedup AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY author, link_id, created_utc
-                                 ORDER BY scraped_utc NULLS FIRST, source_file NULLS FIRST,
+                                 ORDER BY scraped_utc NULLS LAST, source_file NULLS FIRST,
                                           author_verified NULLS FIRST, author_comment_karma NULLS FIRST,
                                           author_link_karma NULLS FIRST, num_comments NULLS FIRST,
                                           score NULLS FIRST, body NULLS FIRST, downs NULLS FIRST,

@@ -52,10 +52,16 @@ def labelled_as_comments(labelled: DataFrame) -> DataFrame:
         F.col("ups").cast("double").alias("ups"), L.target_of(F.col("is_bot"), F.col("is_troll")).alias("target"))
 
 
-def labelled_draw(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The labelled comments that get features: deduplicated, each author's newest 25, rebalanced."""
+def labelled_draw(spark: SparkSession, base_dir: str, max_comments: int | None = A.LATEST_LIMIT) -> DataFrame:
+    """The labelled comments that get features: deduplicated and rebalanced.
+
+    ``max_comments`` bounds the sample that the classifier is fitted on to each author's newest comments;
+    None takes all of them.
+    """
     rows = labelled_as_comments(Tables(spark, base_dir).labelled_comments)
-    rows = A.latest_comments(A.dedup_comments(rows, first_by="target")).drop("ordinal")
+    rows = A.dedup_comments(rows, first_by="target")
+    if max_comments is not None:
+        rows = A.latest_comments(rows, max_comments).drop("ordinal")
     return LP.rebalance(rows)
 
 
@@ -63,7 +69,7 @@ FEATURE_ROW_COLUMNS = ["source", "author", "link_id", "created_utc", "author_ver
                        "target"]
 
 
-def feature_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+def feature_rows(spark: SparkSession, base_dir: str, max_comments: int | None = A.LATEST_LIMIT) -> DataFrame:
     """History features of the labelled draw and of the scraped comments, in one pass.
 
     Both sources share the windows, the shuffle and the Arrow similarity step; the window
@@ -73,7 +79,7 @@ def feature_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     lex = Lexicon.from_table(Tables(spark, base_dir).sentiment_lexicon)
     cols = ["link_id", "author", "author_verified", "author_comment_karma", "author_link_karma", "num_comments",
             "created_utc", "score", "body", "controversiality", "ups"]
-    lab = labelled_draw(spark, base_dir).select(*cols, "target").withColumn("source", F.lit("labelled"))
+    lab = labelled_draw(spark, base_dir, max_comments).select(*cols, "target").withColumn("source", F.lit("labelled"))
     scr = AP.recent(spark, base_dir).select(*cols).withColumn("target", F.lit("normal")).withColumn(
         "source", F.lit("scraped"))
     feats = H.live_features(lab.unionByName(scr), lex, group=("source", "author"))

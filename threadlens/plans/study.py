@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from threadlens.operators.common import broadcast_if_small
 from threadlens.operators import posts as P
 from threadlens.operators.threads import reply_tree_depths as tree_depths
 from threadlens.session import work_path
@@ -195,9 +196,9 @@ def _thread_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     top = study_post_list(spark, base_dir).select("req_name", "post_id", "post_date", "comment_levels")
     top = top.checkpoint(eager=True)
     comments = t.thread_comments.select("comment_id", "post_id", "parent_id", "score", "author", "body")
-    chosen = comments.join(top.select("post_id").distinct(), "post_id", "left_semi")
+    chosen = comments.join(broadcast_if_small(top.select("post_id").distinct()), "post_id", "left_semi")
     depths = tree_depths(chosen).where(~F.col("orphaned")).select("comment_id", "depth", "depth_rank")
-    flat = chosen.join(depths, "comment_id").join(top, "post_id")
+    flat = chosen.join(depths, "comment_id").join(broadcast_if_small(top), "post_id")
     return flat.select("req_name", "post_date", "post_id", "comment_id", "depth", "depth_rank",
                        "comment_levels", "author", F.col("body").alias("comment"))
 
