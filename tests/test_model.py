@@ -8,9 +8,12 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import data_root
 from threadlens.operators import metrics as M
 from threadlens.operators import model as ML
 from threadlens.plans import model as MP
+from threadlens.plans import scoring
+from threadlens.sources.tables import Tables
 
 
 @pytest.fixture(scope="module")
@@ -129,3 +132,36 @@ def test_training_on_tables(spark, sf001):
         metrics[("test", "all")].support
     cm = spark.read.parquet(paths["confusion_test"]).collect()
     assert [r.target for r in cm] and {r.target for r in cm} == {"bot", "normal", "troll", "All"}
+
+
+def test_labelled_history_holds_unflagged_comments(spark, tmp_path):
+    # Made-up labelled comments: one account with two flagged comments and an unflagged one between them.
+    base = Tables(spark, os.path.join(data_root(), "odd"))
+    like = base.labelled_comments.limit(1)
+    parts = [like.withColumns({"author": F.lit("someone"), "link_id": F.lit(f"t3_{i}"), "body": F.lit(body), "created_utc": F.lit(
+        1_710_000_000.0 + i), "is_bot": F.lit(bot), "is_troll": F.lit(False)}) for i, (body, bot) in enumerate(
+            [("a first", True), ("b second", False), ("c third", True)])]
+    parts[0].union(parts[1]).union(parts[2]).write.parquet(f"{tmp_path}/labelled_comments.parquet")
+    for name in ("author_comments", "sentiment_lexicon"):
+        getattr(base, name).write.parquet(f"{tmp_path}/{name}.parquet")
+    rows = MP.feature_rows(spark, str(tmp_path)).where("source = 'labelled'").collect()
+    assert {r.body: r.recent_num_comments for r in rows} == {"a first": 0, "b second": 1, "c third": 2}
+
+
+def test_one_training_run_serves_all_jobs(spark, sf001, monkeypatch):
+    runs = []
+    train = MP.train
+    monkeypatch.setattr(MP, "train", lambda *a, **k: runs.append(a) or train(*a, **k))
+    first = MP.classifier(spark, sf001)
+    assert MP.classifier(spark, sf001) == first
+    status = MP.commenter_status(spark, sf001)
+    features = spark.read.parquet(first["feature_rows"]).where("source = 'scraped'")
+    assert status.count() == features.count()
+    assert {r.status for r in status.select("status").distinct().collect()} <= {"bot", "normal", "troll"}
+    leaves = MP.leaf_report(spark, sf001).collect()
+    assert sum(r.rows for r in leaves) == spark.read.parquet(first["training_rows"]).count()
+    total = MP.feature_importances(spark, sf001).agg(F.sum("importance")).first()[0]
+    assert abs(total - 1) < 1e-9 or total == 0
+    verdicts = scoring.request_scoring_batch(spark, sf001)
+    assert verdicts.count() == Tables(spark, sf001).score_requests.select("request_id").distinct().count()
+    assert len(runs) <= 1

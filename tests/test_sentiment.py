@@ -1,4 +1,4 @@
-"""Lexicon polarity: the Spark fold against a plain-Python reading of the same rules."""
+"""Lexicon polarity: the library against a plain-Python reading of the same rules."""
 
 import os
 
@@ -6,26 +6,26 @@ import regex
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
-from threadlens.functions.sentiment import Lexicon, polarity, polarity_by_join
+from threadlens.functions.sentiment import Lexicon, polarities, polarity
 from threadlens.plans import text
 
 WS = regex.compile(r"\p{White_Space}+")
-TRAIL = regex.compile(r"(?:'s|[.,!?)])+$")
 
 
 def python_polarity(body, lex: Lexicon) -> float:
     if not body:
         return 0.0
     tokens = [t for t in WS.split(body.lower()) if t]
-    known = set(lex.polarity) | set(lex.intensity) | lex.negations
-    keys = [t if t in known else TRAIL.sub("", t) for t in tokens]
     values = []
-    for i, (t, k) in enumerate(zip(tokens, keys)):
-        if k not in lex.polarity:
+    for i, t in enumerate(tokens):
+        # Every form of the token whose removed end consists of marks only, longest first.
+        forms = [t[:n] for n in range(len(t), 0, -1) if regex.fullmatch(r"(?:'s|[.,!?)])*", t[n:])]
+        known = [f for f in forms if f in lex.polarity]
+        if not known:
             continue
-        v = lex.polarity[k]
-        prev = keys[i - 1] if i >= 1 else None
-        prev2 = keys[i - 2] if i >= 2 else None
+        v = lex.polarity[known[0]]
+        prev = tokens[i - 1] if i >= 1 else None
+        prev2 = tokens[i - 2] if i >= 2 else None
         if prev in lex.intensity:
             m = lex.intensity[prev]
             v = v * -0.5 / m if prev2 in lex.negations else v * m
@@ -48,7 +48,8 @@ def test_rule_examples(spark):
     lex = Lexicon.from_table(made_up_lexicon(spark))
     cases = {"good": 0.5, "not good": -0.25, "very bad": -0.75, "Good!": 0.625, "not very good": -1 / 6,
              "great great!": (0.8 + 1.0) / 2, "nothing here": 0.0, "": 0.0, None: 0.0, "good. bad's": 0.0,
-             "very great!": 1.0, ":)": 0.5, "good bad": 0.0}
+             "very great!": 1.0, ":)": 0.5, ":).": 0.5, "very, good": 0.5, "not. good": 0.5, "great's!": 1.0,
+             "good bad": 0.0}
     df = spark.createDataFrame([(k,) for k in cases], "body string")
     got = {r.body: r.p for r in df.select("body", polarity(F.col("body"), lex).alias("p")).collect()}
     for body, want in cases.items():
@@ -68,18 +69,6 @@ def test_thread_comments_match_python(spark, sf001):
         assert abs(r.sentiment_polarity - python_polarity(bodies[r.comment_id], lex)) < 1e-9
 
 
-def test_join_form_equals_map_form(spark, odd):
-    from threadlens.sources.tables import Tables
-    t = Tables(spark, odd)
-    lex = Lexicon.from_table(t.sentiment_lexicon)
-    comments = t.thread_comments.select("comment_id", "body")
-    a = {r.comment_id: r.p for r in comments.select("comment_id", polarity(F.col("body"), lex).alias("p")).collect()}
-    b = {r.comment_id: r.sentiment_polarity
-         for r in polarity_by_join(comments, ["comment_id"], "body", t.sentiment_lexicon).collect()}
-    assert a.keys() == b.keys()
-    assert all(abs(a[k] - b[k]) < 1e-9 for k in a)
-
-
 def test_thread_sentiment_keeps_depth(spark):
     base = os.path.join(data_root(), "sf0.001")
     out = text.thread_comment_sentiment(spark, base)
@@ -88,12 +77,13 @@ def test_thread_sentiment_keeps_depth(spark):
     assert out.count() == text.study_comments(spark, base).count()
 
 
-def test_large_lexicon_uses_join_form(spark):
-    from threadlens.operators.text import LITERAL_LEXICON_MAX, score_sentiment
-    # A made-up lexicon just over the literal limit: the made-up words plus filler entries.
-    filler = [(f"w{i}", 0.1, None, "plain") for i in range(LITERAL_LEXICON_MAX)]
-    lex = made_up_lexicon(spark).unionByName(
-        spark.createDataFrame(filler, "word string, polarity double, intensity double, kind string"))
-    df = spark.createDataFrame([(1, "not good"), (2, "very bad! w3"), (3, None)], "id long, body string")
-    got = {r.id: r.sentiment_polarity for r in score_sentiment(df, lex, ["id"], "body").collect()}
-    assert abs(got[1] + 0.25) < 1e-12 and abs(got[2] - (-0.9375 + 0.1) / 2) < 1e-12 and got[3] == 0.0
+def test_large_lexicon_and_arrays(spark):
+    # A made-up lexicon of 25,000 words and the rule examples' words.
+    filler = spark.range(25_000).selectExpr("concat('w', id) AS word", "0.1D AS polarity", "CAST(NULL AS double) AS intensity",
+                                            "'plain' AS kind")
+    lex = Lexicon.from_table(made_up_lexicon(spark).unionByName(filler))
+    df = spark.createDataFrame([(1, ["not good", None]), (2, ["very bad! w24999", ""]), (3, None), (4, [])],
+                               "id long, bodies array<string>")
+    got = {r.id: r.p for r in df.select("id", polarities("bodies", lex).alias("p")).collect()}
+    assert got[1] == [-0.25, 0.0] and got[3] is None and got[4] == []
+    assert abs(got[2][0] - (-0.9375 + 0.1) / 2) < 1e-12 and got[2][1] == 0.0

@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import Window, functions as F
 
 from tests import oracle
@@ -11,6 +12,7 @@ from threadlens.functions.sentiment import Lexicon
 from threadlens.operators import model as ML
 from threadlens.plans import authors, scoring, streams
 from threadlens.sources.tables import Tables, read_table
+from threadlens.streaming.ingest import stored_comments
 
 
 def _feed(spark, df, folder, parts, order_col):
@@ -71,10 +73,12 @@ def test_request_stream_equals_batch(spark, odd):
     assert errors.count() > 0
 
 
-def test_ingest_in_runs_equals_dedup(spark, odd):
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_ingest_in_runs_equals_dedup(spark, odd, newest_first):
     raw = read_table(spark, odd, "author_comments")
     work = tempfile.mkdtemp(prefix="ingest-test-")
-    staged = _feed(spark, raw, os.path.join(work, "staged"), 3, "scraped_utc")
+    order = F.col("scraped_utc").desc_nulls_last() if newest_first else "scraped_utc"
+    staged = _feed(spark, raw, os.path.join(work, "staged"), 3, order)
     feed = os.path.join(work, "feed")
     os.makedirs(feed)
     table, ck = os.path.join(work, "table"), os.path.join(work, "ck")
@@ -85,8 +89,8 @@ def test_ingest_in_runs_equals_dedup(spark, odd):
     first = spark.read.parquet(table).count()
     # A second run over the same files with a fresh checkpoint adds nothing.
     streams.ingest_comment_files(spark, feed, None, table, os.path.join(work, "ck2"), raw.schema)
-    got = spark.read.parquet(table)
-    assert got.count() == first
+    assert spark.read.parquet(table).count() == first
+    got = stored_comments(spark, table)
     want = authors.comment_dedup(spark, odd)
     key = ["author", "link_id", "created_utc"]
     assert got.count() == got.select(*key).distinct().count() == want.count()

@@ -2,30 +2,29 @@
 
 Rules, over the lower-cased body split on Unicode white space:
 
-* A token is a *hit* when it equals a plain lexicon word, or does so after trailing
-  ``. , ! ? )`` and ``'s`` are removed. Its value is the word's polarity.
-* An intensifier token directly before the hit multiplies the value by its intensity.
-* A negation token directly before the hit, or before its intensifier, multiplies the
-  value by -0.5, and then the intensity divides instead of multiplying.
+* A token is a *hit* when it equals a plain lexicon word, or does so after some of its trailing
+  ``. , ! ? )`` and ``'s`` are removed, one at a time. Its value is the word's polarity.
+* An intensifier directly before the hit multiplies the value by its intensity.
+* A negation directly before the hit, or before its intensifier, multiplies the value by -0.5, and
+  then the intensity divides instead of multiplying. Modifiers keep their punctuation: ``very,`` is none.
 * A hit token ending in ``!`` is multiplied by 1.25. Each value is clipped to [-1, 1].
 * Polarity is the mean of the hit values; 0 without hits or for null or empty text.
 
-The lexicon (a small, bounded table) becomes three map literals, so scoring is a
-projection that runs inside the scan's stage on any table: thread comments, history
-arrays or streaming requests alike. ``polarity_by_join`` computes the same values with
-a join when a lexicon is too large for a literal.
+Each Arrow batch of texts is scored with dictionary lookups. A token costs the same whatever the size of
+the lexicon, and far less than in a fold over the token array, which Spark interprets.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+import re
 
-from threadlens.functions.text import strip_trailing_marks, tokenize
+import pandas as pd
+from pyspark.sql import Column, DataFrame, functions as F
 
 NEGATION_FACTOR = -0.5
 EXCLAMATION_FACTOR = 1.25
-# Largest lexicon held as map literals; larger ones use the join form.
-MAX_LITERAL_LEXICON = 20000
+# Unicode white space (the White_Space property).
+_WHITESPACE = re.compile("[\t\n\x0b\f\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
 
 class Lexicon:
@@ -37,10 +36,8 @@ class Lexicon:
         self.negations = negations
 
     @classmethod
-    def from_table(cls, lexicon: DataFrame, max_entries: int = MAX_LITERAL_LEXICON) -> "Lexicon":
-        n = lexicon.count()
-        if n > max_entries:
-            raise ValueError(f"lexicon has {n} entries, more than {max_entries}; use polarity_by_join")
+    def from_table(cls, lexicon: DataFrame) -> "Lexicon":
+        """Read the word list whole: it grows with a language's vocabulary, never with the comments."""
         polarity, intensity, negations = {}, {}, set()
         for row in lexicon.select(F.lower("word").alias("w"), "polarity", "intensity", "kind").collect():
             if row.w is None:
@@ -53,108 +50,52 @@ class Lexicon:
                 negations.add(row.w)
         return cls(polarity, intensity, negations)
 
-    def entries(self) -> Column:
-        """One map literal: lower-cased word -> (polarity, intensity, negation).
-
-        Spark looks a key up in a literal map by scanning it, so one map of all fields
-        costs one scan per lookup instead of one per kind.
-        """
-        words = sorted(set(self.polarity) | set(self.intensity) | self.negations)
-        entry_type = "struct<pol:double,inten:double,neg:boolean>"
-        if not words:
-            return F.create_map().cast(f"map<string,{entry_type}>")
-        values = [F.struct(F.lit(self.polarity.get(w)).cast("double").alias("pol"),
-                           F.lit(self.intensity.get(w)).cast("double").alias("inten"),
-                           F.lit(w in self.negations).alias("neg")) for w in words]
-        return F.map_from_arrays(F.array(*[F.lit(w) for w in words]), F.array(*values))
-
-
-def _clip(v: Column) -> Column:
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), v))
-
-
-def polarity_of_tokens(tokens: Column, lexicon: Lexicon) -> Column:
-    """Mean hit value of a token array, in one left fold that carries the two previous entries.
-
-    Each token costs one lookup, or two when it matches only after trailing marks are
-    removed; the previous tokens' entries ride along in the fold's state.
-    """
-    lex = lexicon.entries()
-
-    def step(acc: Column, t: Column) -> Column:
-        exact = F.try_element_at(lex, t)
-        e = F.when(exact.isNotNull(), exact).otherwise(F.try_element_at(lex, strip_trailing_marks(t)))
-        p = e["pol"]
-        m = acc["e1"]["inten"]
-        prev_neg = F.coalesce(acc["e1"]["neg"], F.lit(False))
-        prev2_neg = F.coalesce(acc["e2"]["neg"], F.lit(False))
-        v = (F.when(m.isNotNull() & prev2_neg, p * NEGATION_FACTOR / m)
-             .when(m.isNotNull(), p * m)
-             .when(prev_neg, p * NEGATION_FACTOR)
-             .otherwise(p))
-        v = _clip(F.when(t.endswith("!"), v * EXCLAMATION_FACTOR).otherwise(v))
-        hit = p.isNotNull()
-        return F.struct(
-            (acc["total"] + F.when(hit, v).otherwise(F.lit(0.0))).alias("total"),
-            (acc["hits"] + F.when(hit, F.lit(1)).otherwise(F.lit(0))).alias("hits"),
-            e.alias("e1"), acc["e1"].alias("e2"))
-
-    none = F.lit(None).cast("struct<pol:double,inten:double,neg:boolean>")
-    init = F.struct(F.lit(0.0).alias("total"), F.lit(0).alias("hits"), none.alias("e1"), none.alias("e2"))
-    return F.aggregate(tokens, init, step,
-                       lambda acc: F.when(acc["hits"] > 0, acc["total"] / acc["hits"]).otherwise(F.lit(0.0)))
+    def word_polarity(self, token: str) -> float | None:
+        """Polarity of a token, looked up again after each trailing mark that is removed."""
+        while token:
+            found = self.polarity.get(token)
+            if found is not None:
+                return found
+            if token[-1] in ".,!?)":
+                token = token[:-1]
+            elif token.endswith("'s"):
+                token = token[:-2]
+            else:
+                return None
+        return None
+
+    def text_polarity(self, text: str | None) -> float:
+        if not text:
+            return 0.0
+        total, hits = 0.0, 0
+        before, last = "", ""
+        for token in _WHITESPACE.split(text.lower()):
+            if not token:
+                continue
+            value = self.word_polarity(token)
+            if value is not None:
+                boost = self.intensity.get(last)
+                if boost is not None:
+                    value = value * NEGATION_FACTOR / boost if before in self.negations else value * boost
+                elif last in self.negations:
+                    value *= NEGATION_FACTOR
+                if token[-1] == "!":
+                    value *= EXCLAMATION_FACTOR
+                total += max(-1.0, min(1.0, value))
+                hits += 1
+            before, last = last, token
+        return total / hits if hits else 0.0
 
 
 def polarity(text: Column | str, lexicon: Lexicon) -> Column:
     """Sentiment polarity of a text column in [-1, 1]."""
-    text = F.col(text) if isinstance(text, str) else text
-    return polarity_of_tokens(tokenize(text), lexicon)
-
-
-def _entry_table(lexicon: DataFrame) -> DataFrame:
-    """(key, pol, inten, neg): one row per lower-cased lexicon word."""
-    lower = lexicon.select(F.lower("word").alias("key"), "polarity", "intensity", "kind").where(
-        F.col("key").isNotNull())
-    return lower.groupBy("key").agg(
-        F.first(F.when(F.col("kind") == "plain", F.col("polarity")), True).alias("pol"),
-        F.first(F.when(F.col("kind") == "intensifier", F.col("intensity")), True).alias("inten"),
-        F.max(F.col("kind") == "negation").alias("neg"))
-
-
-def polarity_by_join(df: DataFrame, id_cols: list[str], text_col: str, lexicon: DataFrame,
-                     out_col: str = "sentiment_polarity") -> DataFrame:
-    """Same values as ``polarity``, with the lexicon as a broadcast join instead of map literals.
-
-    Each token row carries its two previous tokens (shifted copies of the token array, so
-    no window and no shuffle of tokens). The lexicon entry of each of the three is found
-    by broadcast hash joins on the token and on the token without trailing marks. Hit
-    values are averaged per row with a map-side partial aggregate, so only one row per
-    text crosses the network before joining back.
-    """
-    entries = F.broadcast(_entry_table(lexicon))
-    toks = tokenize(F.col(text_col))
-    n = F.size(toks)
-    none = F.array(F.lit(None).cast("string"))
-    prev1 = F.concat(none, F.slice(toks, 1, F.greatest(n - 1, F.lit(0))))
-    prev2 = F.concat(none, none, F.slice(toks, 1, F.greatest(n - 2, F.lit(0))))
-    tok = df.select(*id_cols, F.explode(F.arrays_zip(toks.alias("t"), prev1.alias("p1"), prev2.alias("p2"))).alias("z"))
-    tok = tok.select(*id_cols, F.col("z.t").alias("t"), F.col("z.p1").alias("p1"), F.col("z.p2").alias("p2"))
-    for c in ("t", "p1", "p2"):
-        exact = entries.select(F.col("key").alias(f"{c}_x"), F.struct("pol", "inten", "neg").alias(f"{c}_ex"))
-        stripped = entries.select(F.col("key").alias(f"{c}_s"), F.struct("pol", "inten", "neg").alias(f"{c}_es"))
-        tok = (tok.withColumn(f"{c}_k", strip_trailing_marks(F.col(c)))
-                  .join(exact, F.col(c) == F.col(f"{c}_x"), "left")
-                  .join(stripped, F.col(f"{c}_k") == F.col(f"{c}_s"), "left"))
-        tok = tok.withColumn(f"{c}_e", F.when(F.col(f"{c}_x").isNotNull(), F.col(f"{c}_ex")).otherwise(F.col(f"{c}_es")))
-    p = F.col("t_e.pol")
-    m = F.col("p1_e.inten")
-    prev_neg = F.coalesce(F.col("p1_e.neg"), F.lit(False))
-    prev2_neg = F.coalesce(F.col("p2_e.neg"), F.lit(False))
-    v = (F.when(m.isNotNull() & prev2_neg, p * NEGATION_FACTOR / m)
-         .when(m.isNotNull(), p * m)
-         .when(prev_neg, p * NEGATION_FACTOR)
-         .otherwise(p))
-    v = _clip(F.when(F.col("t").endswith("!"), v * EXCLAMATION_FACTOR).otherwise(v))
-    hits = tok.where(p.isNotNull()).groupBy(*id_cols).agg(F.avg(v).alias(out_col))
-    return (df.join(hits, id_cols, "left")
-              .withColumn(out_col, F.coalesce(F.col(out_col), F.lit(0.0))))
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series([lexicon.text_polarity(t) for t in texts], dtype="float64")
+    return F.pandas_udf(score, "double")(text)
+
+
+def polarities(texts: Column | str, lexicon: Lexicon) -> Column:
+    """Sentiment polarity of each text of an array column; a null array stays null."""
+    def score(rows: pd.Series) -> pd.Series:
+        return pd.Series([None if r is None else [lexicon.text_polarity(t) for t in r] for r in rows], dtype="object")
+    return F.pandas_udf(score, "array<double>")(texts)

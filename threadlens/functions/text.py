@@ -6,8 +6,6 @@ from pyspark.sql import Column, functions as F
 
 # Unicode white space (the White_Space property): ASCII controls, NEL and every Z category.
 WHITESPACE_RUN = r"[\t\n\x0B\f\r\x{85}\p{Z}]+"
-# Trailing punctuation and possessive that a sentiment hit may carry: . , ! ? ) and 's.
-TRAILING_MARKS = r"(?:'s|[.,!?)])+$"
 BODY_LIMIT = 200
 
 
@@ -33,13 +31,3 @@ def tokenize(c: Column | str) -> Column:
     """Lower-case and split on Unicode white space, dropping empty tokens. Null gives an empty array."""
     parts = F.split(F.lower(_c(c)), WHITESPACE_RUN)
     return F.coalesce(F.filter(parts, lambda t: t != F.lit("")), F.array().cast("array<string>"))
-
-
-# Last characters after which a trailing mark can be present; other tokens skip the regex.
-MARK_ENDINGS = (".", ",", "!", "?", ")", "s")
-
-
-def strip_trailing_marks(c: Column | str) -> Column:
-    """Remove trailing ``. , ! ? )`` and ``'s``; tokens ending otherwise are returned as they are."""
-    c = _c(c)
-    return F.when(F.substring(c, -1, 1).isin(*MARK_ENDINGS), F.regexp_replace(c, TRAILING_MARKS, "")).otherwise(c)

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from threadlens.functions.json_schemas import parse_history
-from threadlens.functions.sentiment import Lexicon, polarity
+from threadlens.functions.sentiment import Lexicon, polarities, polarity
 from threadlens.functions.similarity import history_ratios, pair_ratio
 from threadlens.functions.text import typed_body
 from threadlens.functions.timecols import THIRTY_DAYS_SECONDS, epoch_seconds, epoch_to_timestamp
@@ -97,13 +97,13 @@ def live_features(rows: DataFrame, lexicon: Lexicon, autojunk: bool = True, grou
     ``rows`` is one author-bounded set of comments (typed, deduplicated, latest 25), so
     every window partition is small. ``group`` is the author column, optionally with a
     source column so that several sources are featured in one pass without mixing their
-    histories. Similarity runs once per row over the collected earlier bodies in an
-    Arrow UDF; sentiment is scored once per row and averaged with a running frame that
-    includes the row itself. ``order`` picks what "earlier" means (``history_order``).
+    histories. Rows are dealt by group once: the windows and the similarity step, which runs
+    once per row over the collected earlier bodies, share that layout, so each body moves once.
+    Sentiment is scored once per row and averaged with a running frame that includes the row itself. ``order`` picks what "earlier" means (``history_order``).
     """
     h, hc = _before(group, order), _upto(group, order)
     secs = F.unix_micros("created_utc") / 1_000_000
-    df = rows.withColumn("_sec", secs).withColumn("_pol", polarity(F.col("body"), lexicon))
+    df = spread_for_python(rows, list(group)).withColumn("_sec", secs).withColumn("_pol", polarity(F.col("body"), lexicon))
     df = df.select(
         "*",
         F.count(F.lit(1)).over(h).alias("_n"),
@@ -118,7 +118,6 @@ def live_features(rows: DataFrame, lexicon: Lexicon, autojunk: bool = True, grou
         F.avg("_pol").over(hc).alias("_avg_pol"),
         F.min("_pol").over(hc).alias("_min_pol"),
     )
-    df = spread_for_python(df, [*group, "link_id", "created_utc"])
     df = df.withColumn("_ratios", history_ratios(F.col("body"), F.col("_bodies"), autojunk))
     n = F.col("_n")
     recent30 = F.size(F.filter("_secs", lambda x: x > F.col("_sec") - F.lit(THIRTY_DAYS_SECONDS)))
@@ -169,8 +168,8 @@ def embedded_features(parsed: DataFrame, lexicon: Lexicon, autojunk: bool = True
     own = typed_body(F.col(body_col)) if cut_body else F.coalesce(F.col(body_col), F.lit(""))
     df = parsed.withColumn(
         "_ratios", history_ratios(own, F.transform(arr, lambda r: typed_body(r["body"])), autojunk))
-    own_pol = polarity(F.col(body_col), lexicon)
-    pols = F.concat(F.transform(arr, lambda r: polarity(r["body"], lexicon)), F.array(own_pol))
+    df = df.withColumn("_pols", polarities(F.concat(F.transform(arr, lambda r: r["body"]), F.array(body_col)), lexicon))
+    pols = F.col("_pols")
     ratio_sum = F.aggregate("_ratios", F.lit(0.0), lambda a, x: a + x)
     pol_sum = F.aggregate(pols, F.lit(0.0), lambda a, x: a + x)
     feats = {
@@ -195,7 +194,7 @@ def embedded_features(parsed: DataFrame, lexicon: Lexicon, autojunk: bool = True
     out = df
     for name, expr in feats.items():
         out = out.withColumn(name, expr)
-    return out.drop("_ratios")
+    return out.drop("_ratios", "_pols")
 
 
 def exploded_history(parsed: DataFrame, keep: list[str], history_col: str = "_hist") -> DataFrame:

@@ -43,24 +43,29 @@ def nth_row(df: DataFrame, n: int, order) -> DataFrame:
     return df.orderBy(*_cols(order)).offset(n).limit(1)
 
 
-def seeded_take(df: DataFrame, k: int, seed: int, content: list[str]) -> DataFrame:
+def _drawn(df: DataFrame, seed: int, content: list[str], keep: list[str] | None) -> DataFrame:
+    """The ``keep`` columns (all by default) with ``_pos``, their position in the seed's order.
+
+    The order is that of 128 bits hashed from the row's content, so only the kept columns are sorted and stored.
+    """
+    keys = [seeded_key(seed, content).alias("_draw"), seeded_key(seed + 1, content).alias("_tie")]
+    return with_global_position(df.select(*(keep or df.columns), *keys), [F.col("_draw"), F.col("_tie")],
+                                name="_pos").drop("_draw", "_tie")
+
+
+def seeded_take(df: DataFrame, k: int, seed: int, content: list[str], keep: list[str] | None = None) -> DataFrame:
     """Exactly ``min(k, rows)`` rows without replacement, chosen by the seed alone."""
     if k <= 0:
-        return df.limit(0)
-    ordered = with_global_position(df.withColumn("_draw", seeded_key(seed, content)),
-                                   [F.col("_draw"), *[F.col(c).asc_nulls_first() for c in content]], name="_pos")
-    return ordered.where(F.col("_pos") < F.lit(k)).drop("_pos", "_draw")
+        return df.select(*(keep or df.columns)).limit(0)
+    return _drawn(df, seed, content, keep).where(F.col("_pos") < F.lit(k)).drop("_pos")
 
 
 def split_by_row(df: DataFrame, test_fraction: float, seed: int, content: list[str],
-                 name: str = "split") -> DataFrame:
+                 name: str = "split", keep: list[str] | None = None) -> DataFrame:
     """Label exactly ceil(test_fraction * n) rows ``test`` and the rest ``train``."""
-    n = df.count()
-    n_test = math.ceil(test_fraction * n)
-    ordered = with_global_position(df.withColumn("_draw", seeded_key(seed, content)),
-                                   [F.col("_draw"), *[F.col(c).asc_nulls_first() for c in content]], name="_pos")
-    return ordered.withColumn(name, F.when(F.col("_pos") < F.lit(n_test), "test").otherwise("train")).drop(
-        "_pos", "_draw")
+    n_test = math.ceil(test_fraction * df.count())
+    return _drawn(df, seed, content, keep).withColumn(
+        name, F.when(F.col("_pos") < F.lit(n_test), "test").otherwise("train")).drop("_pos")
 
 
 def split_by_author(df: DataFrame, test_fraction: float, seed: int, author: str = "author",

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from threadlens.functions.sentiment import Lexicon, polarity, polarity_by_join
 from threadlens.functions.text import tokenize
 from threadlens.operators.common import broadcast_if_small
 from threadlens.operators.ranking import top_per_group, with_group_position
@@ -18,23 +17,6 @@ COLLOCATION_THRESHOLD = 30.0
 CLOUD_WORD = r"\w[\w']*"
 
 
-def with_sentiment(df: DataFrame, lexicon: Lexicon, text_col: str, out_col: str = "sentiment_polarity") -> DataFrame:
-    return df.withColumn(out_col, polarity(F.col(text_col), lexicon))
-
-
-# Largest lexicon scored as map literals in the per-row fold; Spark scans a literal map
-# linearly, so bigger lexicons go through a broadcast hash join instead.
-LITERAL_LEXICON_MAX = 2000
-
-
-def score_sentiment(df: DataFrame, lexicon: DataFrame, id_cols: list[str], text_col: str,
-                    out_col: str = "sentiment_polarity") -> DataFrame:
-    """Add ``out_col`` to a comment table; the form depends on the lexicon's size (same values)."""
-    if lexicon.limit(LITERAL_LEXICON_MAX + 1).count() <= LITERAL_LEXICON_MAX:
-        return with_sentiment(df, Lexicon.from_table(lexicon), text_col, out_col)
-    return polarity_by_join(df, id_cols, text_col, lexicon, out_col)
-
-
 def assign_periods(comments: DataFrame, periods: DataFrame) -> DataFrame:
     """Comments tagged with each period of their pull whose [start, end] holds the post date."""
     p = broadcast_if_small(periods.select(*PERIOD_KEY))

@@ -13,7 +13,7 @@ from threadlens.operators import authors as A
 from threadlens.operators import history as H
 from threadlens.operators import sampling as S
 from threadlens.session import work_path
-from threadlens.sources.sinks import spread_by_folder, write_per_source, write_table
+from threadlens.sources.sinks import read_written, spread_by_folder, write_per_source, write_table
 from threadlens.sources.tables import Tables
 
 NTH_AUTHOR = "DailyDigestBot"
@@ -249,13 +249,14 @@ def author_shard_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed comments with a shard number per author, written one folder per shard."""
     sharded = A.assign_shards(typed(spark, base_dir)).select("author", "link_id", "created_utc", "shard")
     path = write_table(spread_by_folder(sharded, "shard"), work_path(spark, "author_shards"), partition_by=["shard"])
-    return spark.read.parquet(path).select("author", "link_id", "created_utc", F.col("shard").cast("int"))
+    return read_written(sharded, path)
 
 
 def per_source_outputs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the typed comments one folder per scrape file and report each folder's row count."""
-    path = write_per_source(typed(spark, base_dir), work_path(spark, "per_source"))
-    return spark.read.parquet(path).groupBy("source_file").agg(F.count(F.lit(1)).cast("long").alias("rows"))
+    comments = typed(spark, base_dir)
+    path = write_per_source(comments, work_path(spark, "per_source"))
+    return read_written(comments, path).groupBy("source_file").agg(F.count(F.lit(1)).cast("long").alias("rows"))
 
 
 PER_SOURCE_OUTPUTS_SQL = f"""

@@ -71,23 +71,23 @@ def class_feature_summary_approx(spark: SparkSession, base_dir: str) -> DataFram
     return L.describe_by_class(targets(spark, base_dir), exact=False)
 
 
-def _content(df: DataFrame) -> list[str]:
-    return [c for c in df.columns]
+def rebalance(df: DataFrame, ratio: int = REBALANCE_RATIO, seed: int = REBALANCE_SEED,
+              keep: list[str] | None = None) -> DataFrame:
+    """Every troll row plus min(ratio * trolls, bots) bot rows drawn by the seed; normal rows dropped.
 
-
-def rebalance(df: DataFrame, ratio: int = REBALANCE_RATIO, seed: int = REBALANCE_SEED) -> DataFrame:
-    """Every troll row plus min(ratio * trolls, bots) bot rows drawn by the seed; normal rows dropped."""
-    trolls = df.where(F.col("target") == "troll")
+    ``keep`` names the columns to return (all by default).
+    """
+    trolls = df.where(F.col("target") == "troll").select(*(keep or df.columns))
     bots = df.where(F.col("target") == "bot")
     sizes = df.agg(F.count_if(F.col("target") == "troll").alias("t"), F.count_if(F.col("target") == "bot").alias("b"))
     t, b = sizes.first()
     k = min(ratio * t, b)
-    return trolls.unionByName(S.seeded_take(bots, k, seed, _content(bots)))
+    return trolls.unionByName(S.seeded_take(bots, k, seed, bots.columns, keep))
 
 
 def class_rebalance_sample(spark: SparkSession, base_dir: str) -> DataFrame:
     """All troll rows plus exactly twice as many bot rows, drawn with a seed."""
-    return rebalance(targets(spark, base_dir)).select(*TARGET_COLUMNS)
+    return rebalance(targets(spark, base_dir), keep=TARGET_COLUMNS)
 
 
 def train_test_split(spark: SparkSession, base_dir: str, by_author: bool = False) -> DataFrame:
@@ -96,7 +96,7 @@ def train_test_split(spark: SparkSession, base_dir: str, by_author: bool = False
     if by_author:
         out = S.split_by_author(rows, TEST_FRACTION, SPLIT_SEED)
     else:
-        out = S.split_by_row(rows, TEST_FRACTION, SPLIT_SEED, _content(rows))
+        out = S.split_by_row(rows, TEST_FRACTION, SPLIT_SEED, rows.columns, keep=TARGET_COLUMNS)
     return out.select("author", "link_id", "created_utc", "split")
 
 

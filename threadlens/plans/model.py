@@ -2,15 +2,18 @@
 
 Training rows come from two sources that get the same history features:
 
-* the labelled dump, typed like a scrape, deduplicated on the comment key, cut to each
-  author's 25 newest comments, then rebalanced to every troll row plus twice as many
-  bot rows (normal rows of the dump are dropped);
+* the labelled dump, typed like a scrape, deduplicated on the comment key and cut to each
+  author's 25 newest comments. Their features see that whole history; only then are the rows
+  rebalanced to every troll row plus twice as many bot rows (normal rows of the dump are dropped);
 * the scraped comments of study commenters, all labelled ``normal``.
 
 The two are united by column name (a labelled row wins a shared key), named authors
 get forced labels, and normal rows of authors with any bot row become bot. Feature rows
 are written once, so the slow similarity step never reruns while the tree is fitted,
 split, evaluated and reported on.
+
+A training run is recorded under the files it read. Jobs that need the classifier look it up
+there (``classifier``), so one run serves them all until the tables change.
 """
 
 from __future__ import annotations
@@ -30,9 +33,9 @@ from threadlens.operators import model as ML
 from threadlens.operators import sampling as S
 from threadlens.plans import authors as AP
 from threadlens.plans import labels as LP
-from threadlens.session import work_path
+from threadlens.session import checkpoint_dir, work_path
 from threadlens.sources.sinks import write_table
-from threadlens.sources.tables import Tables
+from threadlens.sources.tables import Tables, path_exists, table_path
 
 TRAINING_COLUMNS = ["author", "link_id", "created_utc", "source", *ML.MODEL_INPUTS, "target"]
 STATUS_COLUMNS = ["author", "link_id", "status", "created_utc", "recent_avg_diff_ratio", "recent_max_diff_ratio",
@@ -52,17 +55,18 @@ def labelled_as_comments(labelled: DataFrame) -> DataFrame:
         F.col("ups").cast("double").alias("ups"), L.target_of(F.col("is_bot"), F.col("is_troll")).alias("target"))
 
 
-def labelled_draw(spark: SparkSession, base_dir: str, max_comments: int | None = A.LATEST_LIMIT) -> DataFrame:
-    """The labelled comments that get features: deduplicated and rebalanced.
+def labelled_history(spark: SparkSession, base_dir: str, max_comments: int | None = A.LATEST_LIMIT) -> DataFrame:
+    """The labelled comments that get features: one per comment key, flagged copies before unflagged ones.
 
     ``max_comments`` bounds the sample that the classifier is fitted on to each author's newest comments;
     None takes all of them.
     """
     rows = labelled_as_comments(Tables(spark, base_dir).labelled_comments)
-    rows = A.dedup_comments(rows, first_by="target")
+    unflagged = F.when(F.col("target") == "bot", 0).when(F.col("target") == "troll", 1).otherwise(2)
+    rows = A.dedup_comments(rows.withColumn("_class", unflagged), first_by="_class").drop("_class")
     if max_comments is not None:
         rows = A.latest_comments(rows, max_comments).drop("ordinal")
-    return LP.rebalance(rows)
+    return rows
 
 
 FEATURE_ROW_COLUMNS = ["source", "author", "link_id", "created_utc", "author_verified", "body", *ML.MODEL_INPUTS,
@@ -70,7 +74,7 @@ FEATURE_ROW_COLUMNS = ["source", "author", "link_id", "created_utc", "author_ver
 
 
 def feature_rows(spark: SparkSession, base_dir: str, max_comments: int | None = A.LATEST_LIMIT) -> DataFrame:
-    """History features of the labelled draw and of the scraped comments, in one pass.
+    """History features of the labelled and of the scraped comments, in one pass.
 
     Both sources share the windows, the shuffle and the Arrow similarity step; the window
     groups are (source, author), so an author's labelled and scraped comments never enter
@@ -79,7 +83,7 @@ def feature_rows(spark: SparkSession, base_dir: str, max_comments: int | None =
     lex = Lexicon.from_table(Tables(spark, base_dir).sentiment_lexicon)
     cols = ["link_id", "author", "author_verified", "author_comment_karma", "author_link_karma", "num_comments",
             "created_utc", "score", "body", "controversiality", "ups"]
-    lab = labelled_draw(spark, base_dir, max_comments).select(*cols, "target").withColumn("source", F.lit("labelled"))
+    lab = labelled_history(spark, base_dir, max_comments).select(*cols, "target").withColumn("source", F.lit("labelled"))
     scr = AP.recent(spark, base_dir).select(*cols).withColumn("target", F.lit("normal")).withColumn(
         "source", F.lit("scraped"))
     feats = H.live_features(lab.unionByName(scr), lex, group=("source", "author"))
@@ -87,10 +91,13 @@ def feature_rows(spark: SparkSession, base_dir: str, max_comments: int | None =
 
 
 def training_rows_from(features: DataFrame, overrides=LP.DEFAULT_OVERRIDES) -> DataFrame:
-    """Model-ready rows from feature rows: one per comment key (labelled first), relabelled, missing as 0."""
+    """Model-ready rows from feature rows: labelled rows rebalanced, one row per comment key (labelled
+    first), relabelled, missing as 0."""
     spark = features.sparkSession
     prio = F.when(F.col("source") == "labelled", F.lit(0)).otherwise(F.lit(1))
-    rows = features.select(*TRAINING_COLUMNS).withColumn("_prio", prio)
+    rows = features.select(*TRAINING_COLUMNS)
+    labelled, scraped = rows.where("source = 'labelled'"), rows.where("source <> 'labelled'")
+    rows = LP.rebalance(labelled).unionByName(scraped).withColumn("_prio", prio)
     merged = A.dedup_comments(rows, first_by="_prio").drop("_prio")
     forced = L.override_labels(merged, LP.overrides_table(spark, overrides))
     relabelled = L.propagate_bot_labels(forced)
@@ -161,24 +168,47 @@ def train(spark: SparkSession, base_dir: str, out_dir: str, test_fraction: float
     return paths
 
 
+def input_version(spark: SparkSession, base_dir: str) -> str:
+    """A key that changes with the files (names, sizes or times) of the tables that training reads."""
+    paths = [table_path(base_dir, t) for t in ("labelled_comments", "author_comments", "sentiment_lexicon")]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    seen = files.select(F.xxhash64("path", "length", "modificationTime").alias("h")).agg(F.count("*"), F.bit_xor("h")).first()
+    return f"{seen[0]}-{seen[1] & (2**64 - 1):016x}"
+
+
+def classifier(spark: SparkSession, base_dir: str) -> dict[str, str]:
+    """Outputs of ``train`` with its usual settings on these tables; trains only if no such run is on record.
+
+    Records lie in the shared folder of ``spark.checkpoint.dir``, so later sessions find them too.
+    """
+    own = checkpoint_dir(spark)
+    shared = spark.conf.get("spark.checkpoint.dir", None) or own
+    record = f"{shared.rstrip('/')}/classifiers/{input_version(spark, base_dir)}"
+    if path_exists(spark, f"{record}/_SUCCESS"):
+        paths = spark.read.parquet(record).first().asDict()
+        if all(path_exists(spark, f"{p}") for p in paths.values()):
+            return paths
+    paths = train(spark, base_dir, work_path(spark, "classifier"))
+    spark.createDataFrame([paths]).coalesce(1).write.mode("overwrite").parquet(record)
+    return paths
+
+
 def bot_classifier_training(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hold-out and training quality of the classifier, per split and class."""
-    paths = train(spark, base_dir, work_path(spark, "classifier"))
+    paths = classifier(spark, base_dir)
     return spark.read.parquet(paths["metrics"]).select(*METRIC_COLUMNS)
 
 
 def feature_importances(spark: SparkSession, base_dir: str) -> DataFrame:
     """Importance of each of the fourteen inputs in the fitted tree, highest first."""
-    paths = train(spark, base_dir, work_path(spark, "classifier"))
+    paths = classifier(spark, base_dir)
     return spark.read.parquet(paths["importances"])
 
 
 def leaf_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each leaf's rule with its row count per class over the training rows."""
-    paths = train(spark, base_dir, work_path(spark, "classifier"))
-    model = ML.load(paths["model"])
-    train_rows = spark.read.parquet(paths["split_rows"]).where(F.col("split") == "train")
-    return ML.leaf_report(model, train_rows)
+    paths = classifier(spark, base_dir)
+    return ML.leaf_report(ML.load(paths["model"]), spark.read.parquet(paths["training_rows"]))
 
 
 def scraped_features(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
@@ -194,11 +224,11 @@ def score_commenters(model: PipelineModel, features: DataFrame) -> DataFrame:
 def commenter_status(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     """Statuses from the saved model, written as the prediction table and read back.
 
-    Without ``model_path`` the classifier is trained and saved first, and the live
-    features that training computed are scored rather than computed again.
+    Without ``model_path`` the tables' own classifier is used, and the live features
+    that its training computed are scored rather than computed again.
     """
     if model_path is None:
-        paths = train(spark, base_dir, work_path(spark, "classifier"))
+        paths = classifier(spark, base_dir)
         model_path, features = paths["model"], scraped_features(spark, paths)
     else:
         features = AP.live_history_features(spark, base_dir)
@@ -208,7 +238,7 @@ def commenter_status(spark: SparkSession, base_dir: str, model_path: str | None
 
 def model_save_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Commenter statuses computed by a model saved to a folder and loaded back from it."""
-    paths = train(spark, base_dir, work_path(spark, "classifier"))
+    paths = classifier(spark, base_dir)
     reloaded = ML.load(paths["model"])
     return score_commenters(reloaded, scraped_features(spark, paths)).select(
         "author", "link_id", "created_utc", "status")

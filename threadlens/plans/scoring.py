@@ -43,7 +43,7 @@ def verdicts(requests: DataFrame, lexicon: Lexicon, model: PipelineModel) -> Dat
 def score_requests(spark: SparkSession, base_dir: str, model: PipelineModel, out_dir: str) -> dict[str, str]:
     """Score every distinct stored request; write verdicts and the quarantined payloads."""
     lex = Lexicon.from_table(Tables(spark, base_dir).sentiment_lexicon)
-    reqs = Tables(spark, base_dir).score_requests.dropDuplicates(["request_id"])
+    reqs = H.spread_for_python(Tables(spark, base_dir).score_requests, ["request_id"]).dropDuplicates(["request_id"])
     out = spark.read.parquet(write_table(verdicts(reqs, lex, model), f"{out_dir}/all"))
     return {"verdicts": write_table(out.select(*VERDICT_COLUMNS), f"{out_dir}/verdicts"),
             "quarantine": write_table(out.where(~F.col("scorable")).select(*QUARANTINE_COLUMNS),
@@ -53,9 +53,9 @@ def score_requests(spark: SparkSession, base_dir: str, model: PipelineModel, out
 def request_scoring_batch(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     """Verdict text of each distinct stored request, from the saved model.
 
-    Without ``model_path`` the classifier is trained and saved first.
+    Without ``model_path`` the tables' own classifier is used.
     """
     if model_path is None:
-        model_path = MP.train(spark, base_dir, work_path(spark, "classifier"))["model"]
+        model_path = MP.classifier(spark, base_dir)["model"]
     paths = score_requests(spark, base_dir, ML.load(model_path), work_path(spark, "request_scores"))
     return spark.read.parquet(paths["verdicts"])

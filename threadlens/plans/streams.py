@@ -32,7 +32,7 @@ def score_request_files(spark: SparkSession, folder: str, file_glob: str | None,
 def request_stream_scoring(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     """Verdicts of the stored requests read as a stream, one row per request id."""
     if model_path is None:
-        model_path = MP.train(spark, base_dir, work_path(spark, "classifier"))["model"]
+        model_path = MP.classifier(spark, base_dir)["model"]
     lex = Lexicon.from_table(Tables(spark, base_dir).sentiment_lexicon)
     run = work_path(spark, "request_stream")
     schema = read_table(spark, base_dir, "score_requests").schema
@@ -43,7 +43,7 @@ def request_stream_scoring(spark: SparkSession, base_dir: str, model_path: str |
 
 def ingest_comment_files(spark: SparkSession, folder: str, file_glob: str | None, table_path: str,
                          checkpoint: str, schema, max_files_per_trigger: int | None = None) -> str:
-    """Append the new comment keys of the scrape files in ``folder`` to ``table_path``."""
+    """Append what the scrape files in ``folder`` add to ``table_path``."""
     stream = parquet_stream(spark, folder, schema, file_glob, max_files_per_trigger)
     q = IG.start_ingest(stream, table_path, checkpoint)
     q.awaitTermination()
@@ -58,7 +58,7 @@ def author_comment_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     schema = read_table(spark, base_dir, "author_comments").schema
     table = ingest_comment_files(spark, base_dir, "author_comments.parquet", f"{run}/table",
                                  f"{run}/checkpoint", schema)
-    return spark.read.parquet(table).select(*IG.INGEST_COLUMNS)
+    return IG.stored_comments(spark, table)
 
 
 AUTHOR_COMMENT_INGEST_SQL = f"""

@@ -14,7 +14,7 @@ from threadlens.operators.common import broadcast_if_small
 from threadlens.operators import posts as P
 from threadlens.operators.threads import reply_tree_depths as tree_depths
 from threadlens.session import work_path
-from threadlens.sources.sinks import write_table
+from threadlens.sources.sinks import read_written, write_table
 from threadlens.sources.tables import Tables
 
 WINDOW_COMMUNITY = "citydesk"
@@ -141,7 +141,7 @@ def write_post_list(spark: SparkSession, base_dir: str, out_path: str) -> str:
 def study_top_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The top X posts per study pull and UTC day by current score (written, then read back)."""
     path = write_post_list(spark, base_dir, work_path(spark, "post_list"))
-    return spark.read.parquet(path).select(*STUDY_TOP_POSTS_COLUMNS)
+    return read_written(study_post_list(spark, base_dir).select(*STUDY_TOP_POSTS_COLUMNS), path)
 
 
 STUDY_TOP_POSTS_SQL = f"""

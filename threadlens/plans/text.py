@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from threadlens.functions.sentiment import Lexicon, polarity
 from threadlens.operators import text as X
 from threadlens.plans import study
 from threadlens.session import work_path
@@ -19,16 +20,15 @@ def study_comments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def comment_sentiment_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lexicon polarity in [-1, 1] of every thread comment."""
-    c = Tables(spark, base_dir).thread_comments.select("comment_id", "post_id", "body")
-    lexicon = Tables(spark, base_dir).sentiment_lexicon
-    return X.score_sentiment(c, lexicon, ["comment_id"], "body").select("comment_id", "post_id",
-                                                                          "sentiment_polarity")
+    lexicon = Lexicon.from_table(Tables(spark, base_dir).sentiment_lexicon)
+    return Tables(spark, base_dir).thread_comments.select(
+        "comment_id", "post_id", polarity("body", lexicon).alias("sentiment_polarity"))
 
 
 def thread_comment_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Study thread comments with their polarity, depth and depth rank kept (written, then read)."""
-    scored = X.score_sentiment(study_comments(spark, base_dir), Tables(spark, base_dir).sentiment_lexicon,
-                               ["req_name", "comment_id"], "comment")
+    lexicon = Lexicon.from_table(Tables(spark, base_dir).sentiment_lexicon)
+    scored = study_comments(spark, base_dir).withColumn("sentiment_polarity", polarity("comment", lexicon))
     path = write_table(scored, work_path(spark, "thread_sentiment"))
     return spark.read.parquet(path)
 

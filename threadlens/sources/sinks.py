@@ -19,19 +19,21 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
     return path
 
 
-# Tasks that write each output folder; a folder's rows are spread over this many tasks.
-WRITERS_PER_FOLDER = 8
+def spread_by_folder(df: DataFrame, folder_col: str) -> DataFrame:
+    """Lay rows out so each output folder is written by as many tasks as its size asks for.
+
+    Rows are dealt by folder; at run time Spark splits large folders (one shard holding a
+    prolific account) into partitions of the advisory size and merges small ones.
+    """
+    return df.hint("rebalance", F.col(folder_col))
 
 
-def spread_by_folder(df: DataFrame, folder_col: str, writers: int = WRITERS_PER_FOLDER) -> DataFrame:
-    """Lay rows out so each output folder is written by at most ``writers`` tasks.
+def read_written(df: DataFrame, path: str) -> DataFrame:
+    """Read the table at ``path`` with the column types of ``df``, which was written there.
 
-    Partitioning by the folder column alone would send a hot folder (one shard holding
-    a prolific account) to a single task; a row hash spreads it, while files per folder
-    stay bounded by ``writers``.
+    Folder names are text: without the types, a folder called ``007`` would come back as the number 7.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(writers))
-    return df.repartition(F.col(folder_col), salt)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def write_per_source(df: DataFrame, path: str, source_col: str = "source_file", fmt: str = "parquet") -> str:
