@@ -165,3 +165,12 @@ def test_one_training_run_serves_all_jobs(spark, sf001, monkeypatch):
     verdicts = scoring.request_scoring_batch(spark, sf001)
     assert verdicts.count() == Tables(spark, sf001).score_requests.select("request_id").distinct().count()
     assert len(runs) <= 1
+
+
+def test_wide_classifier_labels_every_parsable_row(spark, sf001):
+    out = MP.wide_classifier_training(spark, sf001).cache()
+    table = Tables(spark, sf001).labelled_comments
+    assert out.columns == MP.WIDE_COLUMNS
+    assert out.count() == MP.H.embedded_history(table.distinct()).where("_hist IS NOT NULL").count()
+    assert out.where("split = 'test'").count() == math.ceil(0.3 * out.count())
+    assert out.where("status NOT IN ('bot', 'troll', 'normal') OR status IS NULL").count() == 0

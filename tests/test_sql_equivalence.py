@@ -10,6 +10,10 @@ from threadlens.plans import authors, dump, labels, streams, study, text
 
 CASES = {
     "archive_window_scan": (study.archive_window_scan, study.ARCHIVE_WINDOW_SCAN_SQL),
+    "archive_post_search": (study.archive_post_search, study.ARCHIVE_POST_SEARCH_SQL),
+    "author_scrape_backlog": (authors.author_scrape_backlog, authors.AUTHOR_SCRAPE_BACKLOG_SQL),
+    "labelled_dump_csv_load": (dump.labelled_dump_csv_load, dump.LABELLED_DUMP_CSV_LOAD_SQL),
+    "period_distinctive_terms": (text.period_distinctive_terms, text.PERIOD_DISTINCTIVE_TERMS_SQL),
     "archive_row_dedup": (study.archive_row_dedup, study.ARCHIVE_ROW_DEDUP_SQL),
     "post_current_scores": (study.post_current_scores, study.POST_CURRENT_SCORES_SQL),
     "daily_top_posts": (study.daily_top_posts, study.DAILY_TOP_POSTS_SQL),

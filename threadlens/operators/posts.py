@@ -50,6 +50,18 @@ def scan_post_archive(archive: DataFrame, community: str, start, end,
     return rows.select(*fields)
 
 
+def search_posts(archive: DataFrame, start, end, filters: dict, columns: list[str]) -> DataFrame:
+    """``post_id`` and ``columns`` of the posts created in ``[start, end)`` (UTC) that equal every filter value.
+
+    ``filters`` maps any columns to values, compared exactly; null equals nothing. Repeated archive rows
+    give one row. Window and filters are plain comparisons with literals, which Parquet pushes down.
+    """
+    kept = archive.where((F.col("created_utc") >= F.lit(_epoch(start))) & (F.col("created_utc") < F.lit(_epoch(end))))
+    for column, value in filters.items():
+        kept = kept.where(F.col(column) == F.lit(value))
+    return distinct_posts(kept, list(dict.fromkeys(["post_id", *columns])))
+
+
 def latest_scores(scores: DataFrame) -> DataFrame:
     """Per post, the lookup with the greatest ``fetched_utc`` (partial aggregation, no full sort)."""
     return (scores.groupBy("post_id")

@@ -55,6 +55,29 @@ def term_counts(in_periods: DataFrame, stop_terms: DataFrame, text_col: str = "c
     return kept.groupBy(*PERIOD_KEY, "term").agg(F.count(F.lit(1)).cast("long").alias("n"))
 
 
+# Log-likelihood score above which a difference in frequency is significant at 5%.
+DISTINCTIVE_SCORE = 3.84
+
+
+def distinctive_terms(counts: DataFrame, threshold: float = DISTINCTIVE_SCORE) -> DataFrame:
+    """Terms of each period that are more frequent there than in all other periods, by log-likelihood ratio.
+
+    ``counts`` holds ``n`` per period and term. ``n_elsewhere`` is the term's count in the other periods.
+    """
+    per_period = counts.groupBy(*PERIOD_KEY).agg(F.sum("n").alias("_here"))
+    total = counts.agg(F.sum("n").alias("_total"))
+    per_period = F.broadcast(per_period.join(F.broadcast(total)))  # one row per study period
+    per_term = counts.groupBy("term").agg(F.sum("n").alias("_of_term"))
+    both = F.col("_of_term").cast("double")
+    here, there = F.col("_here").cast("double"), (F.col("_total") - F.col("_here")).cast("double")
+    joined = counts.join(per_period, PERIOD_KEY).join(per_term, "term").withColumn("n_elsewhere", F.col("_of_term") - F.col("n"))
+    more = joined.where(F.col("n") * there > F.col("n_elsewhere") * here)
+    elsewhere = F.when(F.col("n_elsewhere") > 0, F.col("n_elsewhere") * F.log(
+        F.col("n_elsewhere") * F.col("_total") / (there * both))).otherwise(0.0)
+    score = 2 * (F.col("n") * F.log(F.col("n") * F.col("_total") / (here * both)) + elsewhere)
+    return more.select(*PERIOD_KEY, "term", "n", "n_elsewhere", score.alias("score")).where(F.col("score") > threshold)
+
+
 def top_terms(counts: DataFrame, k: int = TOP_TERMS) -> DataFrame:
     order = [F.col("n").desc(), F.col("term").asc()]
     out = top_per_group(counts, PERIOD_KEY, order, k, name="term_rank")

@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from threadlens.functions.sentiment import Lexicon
+from threadlens.functions.timecols import epoch_to_timestamp
 from threadlens.operators import authors as A
 from threadlens.operators import history as H
 from threadlens.operators import sampling as S
+from threadlens.plans import study
 from threadlens.session import work_path
 from threadlens.sources.sinks import read_written, spread_by_folder, write_per_source, write_table
 from threadlens.sources.tables import Tables
@@ -309,3 +311,35 @@ WITH {_TYPED_SQL}, {_DEDUP_SQL}
 SELECT author, link_id, created_utc, body FROM dedup WHERE author = 'DailyDigestBot'
 ORDER BY body NULLS LAST, link_id NULLS LAST, created_utc NULLS LAST LIMIT 1 OFFSET 0
 """
+
+
+def author_scrape_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Study commenters whose profile or comment history is still to be fetched.
+
+    ``study_comments`` and ``last_comment`` say how much and how lately they wrote in study threads, so the
+    most active can be fetched first.
+    """
+    wrote = study._thread_rows(spark, base_dir).select("author", "comment_id", "created_utc").distinct()
+    named = wrote.where(F.col("author").isNotNull() & ~F.col("author").isin("", "[deleted]"))
+    active = named.groupBy("author").agg(F.count("*").alias("study_comments"),
+                                         epoch_to_timestamp(F.max("created_utc")).alias("last_comment"))
+    profiles = Tables(spark, base_dir).author_profiles.select("author").distinct().withColumn("_profile", F.lit(True))
+    histories = typed(spark, base_dir).select("author").distinct().withColumn("_history", F.lit(True))
+    joined = active.join(profiles, "author", "left").join(histories, "author", "left")
+    return joined.select("author", F.col("_profile").isNull().alias("needs_profile"), F.col("_history").isNull().alias(
+        "needs_history"), "study_comments", "last_comment").where("needs_profile OR needs_history")
+
+
+AUTHOR_SCRAPE_BACKLOG_SQL = f"""
+WITH RECURSIVE {study._STUDY_TREE_SQL}, {_TYPED_SQL},
+wrote AS (
+  SELECT c.author, count(*) AS study_comments, to_timestamp(max(c.created_utc)) AS last_comment
+  FROM thread_comments c
+  WHERE c.comment_id IN (SELECT comment_id FROM rows) AND c.author NOT IN ('', '[deleted]')
+  GROUP BY c.author)
+SELECT * FROM (
+  SELECT author, author NOT IN (SELECT author FROM author_profiles) AS needs_profile,
+         author NOT IN (SELECT author FROM typed) AS needs_history, study_comments, last_comment
+  FROM wrote)
+WHERE needs_profile OR needs_history
+"""

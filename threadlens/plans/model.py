@@ -242,3 +242,38 @@ def model_save_load(spark: SparkSession, base_dir: str) -> DataFrame:
     reloaded = ML.load(paths["model"])
     return score_commenters(reloaded, scraped_features(spark, paths)).select(
         "author", "link_id", "created_utc", "status")
+
+
+WIDE_COLUMNS = ["author", "link_id", "created_utc", *ML.WIDE_INPUTS, "target", "split", "status"]
+
+
+def train_wide(spark: SparkSession, base_dir: str, out_dir: str, max_comments: int | None = None,
+               **tree_params) -> dict[str, str]:
+    """Fit, evaluate and save the classifier on all twenty request inputs; every output is a folder below ``out_dir``.
+
+    Each labelled comment is described by its own embedded history, or by the ``max_comments`` newest entries
+    of it. Rows whose history does not parse go to a quarantine table.
+    """
+    parsed = H.embedded_history(LP.relabelled(spark, base_dir).distinct())
+    quarantine = write_table(parsed.where("_hist IS NULL").drop("_hist"), f"{out_dir}/quarantine")
+    good = parsed.where("_hist IS NOT NULL")
+    if max_comments is not None:
+        newest = F.array_sort("_hist", lambda a, b: F.coalesce(F.signum(b["created_utc"] - a["created_utc"]), F.lit(0.0)).cast("int"))
+        good = good.withColumn("_hist", F.slice(newest, 1, max_comments))
+    lex = Lexicon.from_table(Tables(spark, base_dir).sentiment_lexicon)
+    feats = H.embedded_features(H.spread_for_python(good, ["author", "link_id", "created_utc"]), lex)
+    rows = feats.select(*WIDE_COLUMNS[:-2])
+    rows = spark.read.parquet(write_table(rows, f"{out_dir}/training_rows"))
+    split = S.split_by_row(rows, LP.TEST_FRACTION, LP.SPLIT_SEED, rows.columns)
+    split = spark.read.parquet(write_table(split, f"{out_dir}/split_rows"))
+    model = ML.fit(split.where("split = 'train'"), inputs=ML.WIDE_INPUTS, **tree_params)
+    scored = write_table(ML.predict(model, split, keep=WIDE_COLUMNS), f"{out_dir}/scored_rows")
+    metrics = split_metrics(spark.read.parquet(scored).where("split = 'test'"), "test")
+    return {"model": ML.save(model, f"{out_dir}/model"), "scored_rows": scored, "quarantine": quarantine,
+            "metrics": write_table(metrics, f"{out_dir}/metrics")}
+
+
+def wide_classifier_training(spark: SparkSession, base_dir: str, max_comments: int | None = None) -> DataFrame:
+    """Every labelled comment with a parsable history, its twenty inputs, and the label that the tree gives it."""
+    paths = train_wide(spark, base_dir, work_path(spark, "wide_classifier"), max_comments)
+    return spark.read.parquet(paths["scored_rows"])

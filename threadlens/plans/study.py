@@ -38,6 +38,23 @@ WHERE community = 'citydesk'
 """
 
 
+def archive_post_search(spark: SparkSession, base_dir: str, start=WINDOW_START, end=WINDOW_END,
+                        filters: dict | None = None, columns=("created_utc", "title", "full_link")) -> DataFrame:
+    """Archive posts that match any equality filters, with any columns; by default citydesk's unpinned posts."""
+    if filters is None:
+        filters = {"community": WINDOW_COMMUNITY, "stickied": False}
+    return P.search_posts(Tables(spark, base_dir).archive_posts, start, end, filters, list(columns))
+
+
+ARCHIVE_POST_SEARCH_SQL = """
+SELECT DISTINCT post_id, created_utc, title, full_link
+FROM archive_posts
+WHERE community = 'citydesk' AND stickied = false
+  AND created_utc >= epoch(TIMESTAMPTZ '2024-04-01 00:00:00+00')
+  AND created_utc <  epoch(TIMESTAMPTZ '2024-06-01 00:00:00+00')
+"""
+
+
 def archive_row_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Archive posts with exact repeated rows removed."""
     return P.distinct_rows(Tables(spark, base_dir).archive_posts)
@@ -195,27 +212,18 @@ def _thread_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     top = study_post_list(spark, base_dir).select("req_name", "post_id", "post_date", "comment_levels")
     top = top.checkpoint(eager=True)
-    comments = t.thread_comments.select("comment_id", "post_id", "parent_id", "score", "author", "body")
+    comments = t.thread_comments.select("comment_id", "post_id", "parent_id", "score", "author", "body", "created_utc")
     chosen = comments.join(broadcast_if_small(top.select("post_id").distinct()), "post_id", "left_semi")
     depths = tree_depths(chosen).where(~F.col("orphaned")).select("comment_id", "depth", "depth_rank")
     flat = chosen.join(depths, "comment_id").join(broadcast_if_small(top), "post_id")
     return flat.select("req_name", "post_date", "post_id", "comment_id", "depth", "depth_rank",
-                       "comment_levels", "author", F.col("body").alias("comment"))
+                       "comment_levels", "author", F.col("body").alias("comment"), "parent_id", "created_utc")
 
 
 THREAD_COMMENT_COLUMNS = ["req_name", "post_date", "post_id", "comment_id", "depth", "depth_rank", "comment"]
 THREAD_AUTHOR_COLUMNS = ["req_name", "post_date", "post_id", "comment_id", "depth", "depth_rank", "author"]
 
 
-def write_thread_tables(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
-    """Write the thread comment table (depth-limited) and the thread author table (all depths)."""
-    rows = _thread_rows(spark, base_dir).checkpoint(eager=True)
-    comments = rows.where(F.col("depth") <= F.col("comment_levels")).select(*THREAD_COMMENT_COLUMNS)
-    authors = rows.select(*THREAD_AUTHOR_COLUMNS)
-    return {"thread_comments": write_table(comments, f"{out_dir}/thread_comments"),
-            "thread_authors": write_table(authors, f"{out_dir}/thread_authors")}
-
-
 def study_thread_comments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Comments of every study top post down to the pull's comment_levels, with depth and rank."""
     rows = _thread_rows(spark, base_dir).where(F.col("depth") <= F.col("comment_levels"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from threadlens.functions.sentiment import Lexicon, polarity
 from threadlens.operators import text as X
 from threadlens.plans import study
-from threadlens.session import work_path
+from threadlens.session import checkpoint_dir, work_path
 from threadlens.sources.sinks import write_table
 from threadlens.sources.tables import Tables
 
@@ -104,3 +104,25 @@ SELECT * FROM (
                                  ORDER BY n DESC, term COLLATE "C") AS INTEGER) AS term_rank
   FROM counts) WHERE term_rank <= 10
 """
+
+
+def period_distinctive_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Terms significantly more frequent in a study period than in all other periods together."""
+    counts = term_counts_by_period(spark, base_dir)
+    checkpoint_dir(spark)
+    return X.distinctive_terms(counts.checkpoint())
+
+
+PERIOD_DISTINCTIVE_TERMS_SQL = f"""
+WITH RECURSIVE {_TERMS_SQL},
+sums AS (
+  SELECT *, sum(n) OVER (PARTITION BY term) - n AS m,
+         sum(n) OVER (PARTITION BY req_name, start_date, end_date) AS c, sum(n) OVER () AS total
+  FROM counts),
+scores AS (
+  SELECT *, 2 * (n * ln(n * total / (c * (n + m)))
+                 + CASE WHEN m > 0 THEN m * ln(m * total / ((total - c) * (n + m))) ELSE 0 END) AS score
+  FROM sums WHERE n * (total - c) > m * c)
+SELECT req_name, start_date, end_date, term, n, CAST(m AS BIGINT) AS n_elsewhere, score
+FROM scores WHERE score > 3.84
+"""
