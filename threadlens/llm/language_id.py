@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from threadlens.llm.slices import free_name, text_slices
+from threadlens.operators.common import broadcast_if_small
 
 LONGEST_GRAM = 4
 DIMENSIONS = 1 << 14
@@ -61,8 +62,14 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGU
     null text or language are left out. Only the drawn texts' n-gram sets reach the driver.
     """
     usable = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null and length(text) > 0")
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    drawn = usable.select("doc_id", "lang").withColumn("_rank", rank).where(F.col("_rank") <= texts_per_language)
+    ids = usable.select("doc_id", "lang", F.xxhash64("doc_id").alias("_hash"))
+    sizes = broadcast_if_small(ids.groupBy(F.col("lang").alias("_of")).agg(F.count("*").alias("_size")))
+    # The smallest hashes win. They lie in the first part of the hash range, over twice as wide as needed on
+    # average, so a frequent language does not bring all its ids to one task.
+    low = F.col("_hash") / 2.0**64 + 0.5 <= (2.0 * texts_per_language + 50) / F.col("_size")
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("_hash", "doc_id"))
+    drawn = ids.join(sizes, (F.col("lang") == F.col("_of")) & low).select("doc_id", "lang", rank.alias("_rank")).where(
+        F.col("_rank") <= texts_per_language)
     drawn = F.broadcast(drawn.select(F.col("doc_id").alias("_id"), F.col("lang").alias("_lang"), "_rank"))  # bounded draw
     texts = usable.join(drawn, (F.col("doc_id") == F.col("_id")) & (F.col("lang") == F.col("_lang")))
     rows = texts.select("lang", "_rank", "text").mapInArrow(_grams_of_texts, "lang string, rank int, grams binary").collect()
