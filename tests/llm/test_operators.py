@@ -99,6 +99,15 @@ def test_line_chunks_keep_first_occurrence(spark, docs, nothing):
     assert "Arrow" not in plan and "Python" not in plan
 
 
+def test_later_copies_lose_all_lines(spark):
+    draw = np.random.RandomState(8)
+    texts = ["\n".join(f"made-up line {i} {k}" + "\n" * draw.choice([0, 0, 2, 3]) for k in range(2 + i % 30)) for i in range(90)]
+    rows = [(i + 1000 * copy, t) for copy in range(3) for i, t in enumerate(texts)]
+    got = line_dedup.remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.n_removed_lines) for r in got} == {
+        i: (t, 0) if i < 1000 else ("", t.count("\n") + 1) for i, t in rows}
+
+
 def test_embeddings_match_all_pairs(spark):
     draw = np.random.RandomState(5)
     base = draw.standard_normal((40, 64))
