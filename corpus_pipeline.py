@@ -26,6 +26,8 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Keep documents written in some language; texts that are null or have no letter go."""
     columns = docs.columns
     model = language_id.fit_languages(docs)
+    if not model.languages:  # without a labelled text, having letters is all that can be told
+        return docs.where(language_id.has_letter(F.col("text")))
     return language_id.predict_languages(docs, model).where(F.col("lang_pred") != language_id.UNDETERMINED).select(columns)
 
 

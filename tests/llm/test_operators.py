@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from threadlens.llm import (byte_bpe, embedding_dedup, fingerprints, language_id, line_dedup, ngram_join, packing,
                             range_coder, substring_dedup, token_counts, token_files)
 from threadlens.session import work_path
@@ -207,6 +208,14 @@ def test_language_held_out_accuracy(spark):
     assert language_id.predict_languages(table, language_id.fit_languages(table.limit(0))).where("lang_pred <> 'und'").count() == 0
 
 
+@pytest.mark.parametrize("labels", [[None], ["und"], ["und", "aa", None]])
+def test_language_stage_keeps_texts_with_letters(spark, labels):
+    texts = ["some words", "more words here", "other text", None, "", "12 ...", "é"]
+    rows = [(i, t, labels[i % len(labels)]) for i, t in enumerate(texts)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(corpus_pipeline.known_language(spark, table, "").collect()) == [rows[i] for i in (0, 1, 2, 6)]
+
+
 def test_token_totals_follow_changes(spark, docs):
     root = work_path(spark, "test-token-totals")
     first = token_counts.count_tokens(docs, BPE, "v1")

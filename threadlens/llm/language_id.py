@@ -59,9 +59,11 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGU
     """Learn from ``labelled`` (``doc_id``, ``text``, ``lang``).
 
     Fits on at most ``texts_per_language`` texts of each language, drawn by a hash of their id; rows with a
-    null text or language are left out. Only the drawn texts' n-gram sets reach the driver.
+    null text or language are left out, as are those labelled ``und``, which is no language. Only the drawn
+    texts' n-gram sets reach the driver.
     """
-    usable = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null and length(text) > 0")
+    usable = labelled.select("doc_id", "text", "lang").where("text is not null and length(text) > 0").where(
+        F.col("lang") != UNDETERMINED)
     ids = usable.select("doc_id", "lang", F.xxhash64("doc_id").alias("_hash"))
     sizes = broadcast_if_small(ids.groupBy(F.col("lang").alias("_of")).agg(F.count("*").alias("_size")))
     # The smallest hashes win. They lie in the first part of the hash range, over twice as wide as needed on
