@@ -63,6 +63,12 @@ def test_ngram_join_matches_all_pairs(docs, nothing):
     assert ngram_join.join_similar(nothing).count() == 0
 
 
+def test_near_duplicate_stage_keeps_rows_without_id(spark):
+    rows = [(1, "a b c d e f"), (2, "a b c d e f"), (None, "a b c d e f"), (None, "other text"), (3, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    assert set(corpus_pipeline.one_of_each_group(spark, table, "").collect()) == {rows[i] for i in (0, 2, 3, 4)}
+
+
 def test_occurrence_search_counts_overlaps():
     draw = np.random.RandomState(1)
     query = np.unique(draw.randint(0, 500, 120)).astype(np.uint64)
