@@ -197,10 +197,11 @@ def test_fingerprints_add_and_compare(spark):
     together = fingerprints.fingerprint_texts(["third\nsecond one\nfirst paragraph"])[0]
     assert fingerprints.combine(a, b) == together and fingerprints.combine(together, b, -1) == a
     text = " ".join(f"word{i * i % 97}" for i in range(200))
-    rows = spark.createDataFrame([(1, text, text[:900] + "something else"), (2, None, "")], "doc_id long, a string, b string")
+    long = ("a" * 40_000, "a" * 30_000 + text)
+    rows = spark.createDataFrame([(1, text, text[:900] + "something else"), (2, None, ""), (3, *long)], "doc_id long, a string, b string")
     made = fingerprints.add_fingerprints(rows, {"a": "x", "b": "y"})
     near = {r[0]: r[1] for r in made.select("doc_id", fingerprints.likeness(made.x, made.y)).collect()}
-    assert 0.7 < near[1] < 1 and near[2] == 1
+    assert 0.7 < near[1] < 1 and near[2] == 1 and 0.9 < near[3] < 1
 
 
 def test_language_held_out_accuracy(spark):

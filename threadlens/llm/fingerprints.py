@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from threadlens.llm.slices import text_slices
 
 EXACT_LANES = 32  # modulo 2**64
-GRAM_LANES = 256  # modulo 2**16
+GRAM_LANES = 256  # modulo 2**32, more than a text has n-grams
 _SLICE_BYTES = 1_000_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -43,13 +43,13 @@ def fingerprint_texts(texts: list[str]) -> list[bytes]:
         owner = np.repeat(np.arange(len(texts)), counts)[breaks[whole]]
         found = np.bincount(owner * (2 * GRAM_LANES) + cell, minlength=2 * grams.size).reshape(len(texts), GRAM_LANES, 2)
         grams = found[:, :, 0] - found[:, :, 1]
-    return [a.tobytes() + b.tobytes() for a, b in zip(exact, grams.astype("<u2"))]
+    return [a.tobytes() + b.tobytes() for a, b in zip(exact, grams.astype("<u4"))]
 
 
 def _lanes(vectors: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-    width = 8 * EXACT_LANES + 2 * GRAM_LANES
+    width = 8 * EXACT_LANES + 4 * GRAM_LANES
     raw = np.frombuffer(b"".join(vectors), np.uint8).reshape(-1, width)
-    return (np.ascontiguousarray(raw[:, :8 * EXACT_LANES]).view("<u8"), np.ascontiguousarray(raw[:, 8 * EXACT_LANES:]).view("<u2"))
+    return (np.ascontiguousarray(raw[:, :8 * EXACT_LANES]).view("<u8"), np.ascontiguousarray(raw[:, 8 * EXACT_LANES:]).view("<u4"))
 
 
 def combine(a: bytes, b: bytes, sign: int = 1) -> bytes:
@@ -83,7 +83,7 @@ def likeness(a: Column, b: Column) -> Column:
     @F.pandas_udf("double")
     def alike(x: pd.Series, y: pd.Series) -> pd.Series:
         (exact_x, grams_x), (exact_y, grams_y) = _lanes(x), _lanes(y)
-        u, v = grams_x.view("<i2").astype(np.float64), grams_y.view("<i2").astype(np.float64)
+        u, v = grams_x.view("<i4").astype(np.float64), grams_y.view("<i4").astype(np.float64)
         size = np.sqrt((u * u).sum(axis=1) * (v * v).sum(axis=1))
         angle = np.clip((u * v).sum(axis=1) / np.maximum(size, 1), 0, 1)
         return pd.Series(np.where((exact_x == exact_y).all(axis=1), 1.0, angle))
