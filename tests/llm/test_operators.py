@@ -6,6 +6,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -132,6 +133,14 @@ def test_embeddings_match_all_pairs(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(len(unit), len(rows)))
 
 
+def test_cell_links_vectors_of_every_length():
+    short, long = np.array([1.0, 0.0]), np.array([0.0, 0.6, 0.8])
+    cell = int(embedding_dedup.lattice_cells(long[None]).min())
+    rows = [{"cell": cell, "low": 0, "high": 0, "block": 0, "id": i, "copies": 1, "vector": v.tobytes()} for i, v in enumerate([short, long, long])]
+    found = [r for batch in embedding_dedup._comparer(0.95)(iter([pa.RecordBatch.from_pylist(rows)])) for r in batch.to_pylist()]
+    assert found == [{"id": 1, "links": 1, "hangs_on": 1}, {"id": 2, "links": 1, "hangs_on": 1}]
+
+
 def test_lattice_points_are_nearest():
     x = np.random.RandomState(2).standard_normal((200, 8)) * 2
     near = embedding_dedup.lattice_points(x)[0] / 2

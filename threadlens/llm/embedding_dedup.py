@@ -75,7 +75,7 @@ def near_duplicates(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")  # a full cell is compared block by block
     held = held.select("cell", "id", "copies", "vector", "block", other).select(
         "cell", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "id", "copies", "vector")
-    found = held.repartition("cell", "low", "high").sortWithinPartitions("cell", "low", "high").mapInArrow(
+    found = held.repartition("cell", "low", "high").sortWithinPartitions("cell", "low", "high", F.octet_length("vector")).mapInArrow(
         _comparer(cosine), "id bigint, links bigint, hangs_on bigint").checkpoint()
 
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
@@ -112,15 +112,16 @@ def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _comparer(cosine: float):
-    """Links of each cell's vectors. A pair that meets in several cells counts in the smallest of them; each
-    vector then hangs on the smallest one that it reaches inside the cell, which keeps components whole."""
+    """Links of each cell's vectors, which come sorted by length; only equal lengths are compared.
+
+    A pair that meets in several cells counts in the smallest of them; each vector then hangs on the smallest
+    one that it reaches inside the cell, which keeps components whole.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (r for batch in batches for i in range(0, batch.num_rows, 1_000) for r in batch.slice(i, 1_000).to_pylist())
         out: list[tuple[int, int, int]] = []
-        for (cell, low, high), group in groupby(rows, key=lambda r: (r["cell"], r["low"], r["high"])):
-            group = [r for r in group]
-            width = len(group[0]["vector"])
-            group = sorted((r for r in group if len(r["vector"]) == width), key=lambda r: r["id"])
+        for (cell, low, high, _), group in groupby(rows, key=lambda r: (r["cell"], r["low"], r["high"], len(r["vector"]))):
+            group = sorted(group, key=lambda r: r["id"])
             if len(group) < 2:
                 continue
             units = np.frombuffer(b"".join(r["vector"] for r in group), np.float64).reshape(len(group), -1)
