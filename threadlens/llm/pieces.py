@@ -82,6 +82,11 @@ class PieceEncoder:
 @lru_cache(maxsize=2)
 def tokenizer_pieces(path: str) -> PieceEncoder:
     """The piece encoder of a byte-level BPE file of the ``tokenizers`` library, one per Python worker."""
+    return PieceEncoder(piece_tokenizer(path))
+
+
+def piece_tokenizer(path: str) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray]]:
+    """The ids of each string of a list as one flat array, and how many each has, by a file of that library."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
@@ -109,4 +114,4 @@ def tokenizer_pieces(path: str) -> PieceEncoder:
         both = np.concatenate([flat, np.array(list(chain.from_iterable(others)), dtype=np.uint32)])
         return gather_runs(both, at, lengths), lengths
 
-    return PieceEncoder(encode)
+    return encode

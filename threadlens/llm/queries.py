@@ -10,8 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from threadlens.llm import (byte_bpe, embedding_dedup, language_id, line_dedup, ngram_join, packing, substring_dedup,
-                            token_counts, token_files)
+from threadlens.llm import (byte_bpe, byte_repeats, collocations, embedding_dedup, language_id, line_dedup, ngram_join,
+                            packing, substring_dedup, token_alignment, token_counts, token_files)
 from threadlens.session import work_path
 from threadlens.sources.tables import read_table
 
@@ -83,3 +83,21 @@ def byte_bpe_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     return byte_bpe.decode_ids(encoded, ranks).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def repeated_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each document keeps once every run of 100 bytes that starts earlier in the corpus is removed."""
+    kept = byte_repeats.remove_repeated_bytes(read_table(spark, base_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a byte-fallback BPE vocabulary match in every document."""
+    docs = read_table(spark, base_dir, "documents")
+    return token_alignment.align_tokenizers(docs, _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model")).drop("groups")
+
+
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The phrases of each language whose words occur together most above chance."""
+    return collocations.mine_collocations(read_table(spark, base_dir, "documents"))

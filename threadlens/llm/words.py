@@ -47,9 +47,19 @@ def _sums(values: np.ndarray) -> np.ndarray:
     return out
 
 
+def hash_bytes(data: np.ndarray, size: int) -> np.ndarray:
+    """The hash of every run of ``size`` bytes of ``data``, by its start."""
+    if len(data) < size:
+        return np.zeros(0, np.uint64)
+    sums = _sums(_BYTE[data])
+    return scramble((sums[size:] - sums[:-size]) * _power(_INVERSE, len(data) + 1)[:len(data) - size + 1])
+
+
 class Words(NamedTuple):
     hashes: np.ndarray  # of every word of the column
     first: np.ndarray  # index of each text's first word, and the number of words at the end
+    begin: np.ndarray  # where each word begins and ends, in bytes from the start of the column
+    end: np.ndarray
 
 
 def hash_words(texts: pa.Array, lower: bool = False) -> Words:
@@ -57,7 +67,8 @@ def hash_words(texts: pa.Array, lower: bool = False) -> Words:
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     if offsets[-1] == offsets[0]:
-        return Words(np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64))
+        nowhere = np.zeros(0, np.int64)
+        return Words(np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64), nowhere, nowhere)
     data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
     offsets = offsets - offsets[0]
     ink = ~_BLANK[data]
@@ -70,7 +81,7 @@ def hash_words(texts: pa.Array, lower: bool = False) -> Words:
     begin, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     sums = _sums((_BYTE_LOWER if lower else _BYTE)[data])
     hashes = scramble((sums[end] - sums[begin]) * _power(_INVERSE, len(data))[begin])
-    return Words(hashes, np.searchsorted(begin, offsets))
+    return Words(hashes, np.searchsorted(begin, offsets), begin, end)
 
 
 def hash_windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
