@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from threadlens.llm.exchange import Buckets, among, keys_of, known_keys
 from threadlens.llm.pieces import gather_runs
@@ -27,6 +28,7 @@ LONGEST = 5
 LEAST = 100
 TOP = 2000
 NO_LANGUAGE = "und"
+_COUNTED = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("words", pa.int32()), ("n", pa.int64())])
 # Characters that end a run of words: . , ; : ! ? and line breaks (line feed to carriage return).
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[65:91] += 32
@@ -88,28 +90,36 @@ def count_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST) -
     texts = docs.select(F.col("doc_id").cast("string").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
                         F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"))
     buckets = Buckets(texts)
-    bits = buckets.bits
+    bits, ranges = buckets.bits, buckets.ranges
     answers = buckets.frequent(lambda table: (s[0] for s in _sequences(table, longest)), least)
 
     def count(table: pa.Table, answered: pa.Table) -> pa.Table:
         known, found = known_keys(answered), Counter()
         for hashes, at, language, size, words, data, names in _sequences(table, longest) if len(table) else ():
             if size == 1:
-                found.update({(names[i], "", 0): n for i, n in enumerate(np.bincount(language, minlength=len(names)).tolist())})
+                found.update({(0, name, "", 0): n for name, n in zip(names, np.bincount(language, minlength=len(names)).tolist())})
             kept = among(keys_of(hashes, bits), known)
             hashes, at, language = hashes[kept], at[kept], language[kept]
-            begin, end = words.begin[at], words.end[at + size - 1]
+            begin, end, target = words.begin[at], words.end[at + size - 1], hashes % np.uint64(ranges)
             for i, n in _phrases(hashes, begin, end, data):
                 phrase = b" ".join(data[begin[i]:end[i]].tobytes().split()).decode()
-                found[names[language[i]], phrase, size] += n
-        rows = [(*key, n) for key, n in found.items()]
-        return pa.table([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.string(), pa.string(), pa.int32(), pa.int64()))],
-                        names=["lang", "phrase", "words", "n"])
+                found[int(target[i]), names[language[i]], phrase, size] += n
+        rows = sorted((*key, n) for key, n in found.items())
+        columns = [*zip(*rows)] or [()] * 5
+        targets = np.array(columns[0], np.int32)
+        opens = np.flatnonzero(np.diff(targets, prepend=-1))
+        phrases = pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns[1:], _COUNTED)], fields=[*_COUNTED])
+        return pa.table([pa.array(targets[opens]), pa.ListArray.from_arrays(pa.array([*opens, len(rows)], pa.int32()), phrases)],
+                        names=["range", "found"])
+
+    def add(table: pa.Table) -> pa.Table:
+        found = pa.Table.from_struct_array(pa.chunked_array([c.flatten() for c in table.column("found").chunks]))
+        total = found.group_by(["lang", "phrase", "words"]).aggregate([("n", "sum")]).rename_columns(_COUNTED.names)
+        return total.filter((pc.field("n") >= least) | (pc.field("words") == 0))
 
     counted = buckets.docs.groupBy("bucket").cogroup(answers.groupBy("bucket")).applyInArrow(
-        count, "lang string, phrase string, words int, n bigint")
-    return counted.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(
-        (F.col("n") >= least) | (F.col("words") == 0))
+        count, from_arrow_schema(pa.schema([("range", pa.int32()), ("found", pa.list_(pa.struct([*_COUNTED])))])))
+    return counted.groupBy("range").applyInArrow(add, from_arrow_schema(_COUNTED))
 
 
 def _part(first, length):
