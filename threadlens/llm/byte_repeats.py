@@ -2,9 +2,9 @@
 
 Every window of 100 bytes contains one chosen run of 24 bytes, the same wherever the window's text occurs.
 Windows whose chosen run is unique cannot repeat. The others travel, joined where they overlap, to the task
-that owns their run: all places that can hold the same window meet there. That task goes through its passages
-in the order of the corpus. It indexes them generation by generation (``run_index``) and streams each new
-generation through the indexes of the earlier ones; matches of 100 bytes or more are repeats.
+that owns their run: all places that can hold the same window meet there. That task indexes the first of the
+passages that share a run (``run_index``) and streams the later ones through the index; matches of 100 bytes
+or more are repeats.
 """
 
 from __future__ import annotations
@@ -26,10 +26,9 @@ MIN_BYTES = 100
 _CHOSEN = 24
 _SLICE = 1_000_000
 _GENERATION = 1_000_000
-_MERGED = 2  # indexes of up to as many generations are merged with their like
 _PLACE = np.uint64((1 << 32) - 1)
 _PASSAGES = ("range int, bucket int, docs binary, rows binary, starts binary, numbers binary, lengths binary, "
-             "text binary")
+             "keys binary, text binary")
 _SPANS = "bucket int, rows binary, begins binary, ends binary"
 _KEPT = "doc_id bigint, kept binary, n_bytes bigint, n_removed bigint, spans array<struct<start: bigint, end: bigint>>"
 
@@ -104,30 +103,58 @@ def _shared(table: pa.Table, known: np.ndarray, bits: int, size: int) -> _Shared
                    np.array(keys, np.uint64))
 
 
-def _repeated_windows(texts: list[bytes], size: int, generation: int) -> list[np.ndarray]:
-    """For each text, which of its windows start earlier or in an earlier text. No text holds one twice."""
-    out, held, begin = [], [], 0
-    ends = np.cumsum([len(t) for t in texts])
-    while begin < len(texts):
-        end = max(begin + 1, int(np.searchsorted(ends, (ends[begin - 1] if begin else 0) + generation, side="right")))
-        symbols, starts = joined(texts[begin:end])
-        rank, alike = suffix_ranks(symbols, starts, size)
-        windows = np.diff(starts) - size
-        at = np.repeat(starts[:-1] - (np.cumsum(windows) - windows), windows) + np.arange(windows.sum())
-        order = np.argsort(alike[at], kind="stable")
-        repeated = np.zeros(len(symbols), bool)
-        repeated[at[order[1:]]] = alike[at[order[1:]]] == alike[at[order[:-1]]]
-        for _, index in held:
-            repeated |= index.match_lengths(symbols, starts) >= size
-        out.extend(repeated[a:a + n] for a, n in zip(starts.tolist(), windows.tolist()))
-        if end < len(texts):
-            held.append((texts[begin:end], RunIndex(symbols, starts, rank)))
-            while len(held) > 1 and len(held[-2][0]) <= len(held[-1][0]) and len(held[-1][1]) <= _MERGED * generation:
-                own = held.pop(-2)[0] + held.pop()[0]
-                symbols, starts = joined(own)
-                held.append((own, RunIndex(symbols, starts, suffix_ranks(symbols, starts, size)[0])))
-        begin = end
-    return out
+def _windows(starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where every window of joined passages begins, and how many each passage has."""
+    counts = np.diff(starts) - size
+    return np.repeat(starts[:-1] - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum()), counts
+
+
+def _repeated_windows(texts: list[bytes], keys: np.ndarray, size: int, generation: int) -> list[np.ndarray]:
+    """For each of the different passages ``texts``, in corpus order, which of its windows occur in an earlier one.
+
+    Only passages with the same key can share a window. The first of each key are indexed and the others
+    streamed through the index. Those that are not repeated throughout go on to the next round, which
+    indexes four times as many of a key: each passage is indexed at most once.
+    """
+    repeated = [np.zeros(len(t) - size + 1, bool) for t in texts]
+    length = np.array([len(t) for t in texts])
+    waiting, most = np.argsort(keys, kind="stable"), 1
+    while True:
+        key = keys[waiting]
+        waiting = waiting[np.append(False, key[1:] == key[:-1]) | np.append(key[1:] == key[:-1], False)] if len(key) else waiting
+        if not len(waiting):
+            return repeated
+        key = keys[waiting]
+        opens = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+        counts = np.diff(np.append(opens, len(key)))
+        leads = np.arange(len(key)) - np.repeat(opens, counts) < most
+        batch = np.repeat((np.cumsum(np.where(leads, length[waiting], 0))[opens] - 1) // generation, counts)
+        left = []
+        for own in np.split(np.arange(len(key)), np.flatnonzero(np.diff(batch)) + 1):
+            leaders, others = waiting[own[leads[own]]], waiting[own[~leads[own]]]
+            symbols, starts = joined([texts[i] for i in leaders.tolist()])
+            rank, alike = suffix_ranks(symbols, starts, size)
+            if most > 1:
+                at, n = _windows(starts, size)
+                order = np.argsort(alike[at], kind="stable")
+                again = np.zeros(len(at), bool)
+                again[order[1:]] = alike[at[order[1:]]] == alike[at[order[:-1]]]
+                _note(repeated, leaders, again, n)
+            index = RunIndex(symbols, starts, rank)
+            for some in np.split(others, np.flatnonzero(np.diff(np.cumsum(length[others]) // generation)) + 1):
+                symbols, starts = joined([texts[i] for i in some.tolist()])
+                at, n = _windows(starts, size)
+                _note(repeated, some, index.match_lengths(symbols, starts)[at] >= size, n)
+            left.append(others)
+        waiting = np.concatenate(left)
+        waiting = waiting[[not repeated[i].all() for i in waiting.tolist()]] if len(waiting) else waiting
+        most *= 4
+
+
+def _note(repeated: list[np.ndarray], passages: np.ndarray, flags: np.ndarray, counts: np.ndarray) -> None:
+    stops = np.cumsum(counts).tolist()
+    for i, a, b in zip(passages.tolist(), [0, *stops], stops):
+        repeated[i] |= flags[a:b]
 
 
 def _spans(repeated: list[np.ndarray], starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -179,25 +206,27 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES, generatio
                 texts = [found.text[n] for n in numbers.tolist()]
                 out.append({"range": i, "bucket": bucket, "docs": ids[found.row[own]].astype(np.int64).tobytes(),
                             "rows": _packed(found.row[own]), "starts": _packed(found.start[own]), "numbers": _packed(local),
-                            "lengths": _packed([len(t) for t in texts]), "text": b"".join(texts)})
+                            "lengths": _packed([len(t) for t in texts]), "keys": found.key[numbers].tobytes(), "text": b"".join(texts)})
         return pa.Table.from_pylist(out, schema=to_arrow_schema(passage_type))
 
     def search(table: pa.Table) -> pa.Table:
         seen: dict[bytes, int] = {}
         parts = table.to_pylist()
-        docs_of, starts, number = [], [], []
+        docs_of, starts, number, keys = [], [], [], []
         for part in parts:
             ends = np.cumsum(_unpacked(part["lengths"])).tolist()
             own = np.array([seen.setdefault(part["text"][a:b], len(seen)) for a, b in zip([0, *ends], ends)])
             docs_of.append(np.frombuffer(part["docs"], np.int64))
             starts.append(_unpacked(part["starts"]))
             number.append(own[_unpacked(part["numbers"])])
-        docs_of, starts, number = (np.concatenate(x) for x in (docs_of, starts, number))
+            keys.append(np.frombuffer(part["keys"], np.uint64)[_unpacked(part["numbers"])])
+        docs_of, starts, number, keys = (np.concatenate(x) for x in (docs_of, starts, number, keys))
         order = np.lexsort((starts, docs_of))
         first = order[np.unique(number[order], return_index=True)[1]]  # of each distinct passage
         texts, by_first = list(seen), np.lexsort((starts[first], docs_of[first]))
         windows: list = [None] * len(texts)
-        for i, found in zip(by_first.tolist(), _repeated_windows([texts[i] for i in by_first.tolist()], min_bytes, generation)):
+        ordered = [texts[i] for i in by_first.tolist()]
+        for i, found in zip(by_first.tolist(), _repeated_windows(ordered, keys[first][by_first], min_bytes, generation)):
             windows[i] = found
         later = (docs_of != docs_of[first][number]) | (starts != starts[first][number])
         repeated = [np.ones(len(windows[n]), bool) if x else windows[n] for n, x in zip(number.tolist(), later.tolist())]
