@@ -1,7 +1,7 @@
-"""A full-text index whose size follows the number of different passages, not the length of the text.
+"""A full-text index of repetitive text, kept as the runs of its Burrows-Wheeler transform.
 
-The Burrows-Wheeler transform of a repetitive text consists of few long runs of equal bytes. ``RunIndex``
-keeps those runs and the text positions of their first and last rows. Texts are streamed through it from their ends:
+The transform of a repetitive text consists of few long runs of equal bytes. ``RunIndex`` keeps the text,
+those runs and the text positions of their first and last rows. Texts are streamed through it from their ends:
 each step prepends a byte to the current match, or, where the match cannot go on, moves to the nearest run
 that can and keeps as much of it as agrees there. That gives the length of the longest match at every byte.
 """
@@ -68,16 +68,16 @@ class RunIndex:
     """The index of ``text`` as made by ``joined``, from its suffix ranks."""
 
     def __init__(self, text: np.ndarray, starts: np.ndarray, rank: np.ndarray):
-        order = np.argsort(rank, kind="stable")
+        order = np.argsort(rank << 32 | np.arange(len(rank)))
         before = np.append(0, text[:-1])
         before[starts[:-1]] = 0
         last = before[order]
         self._text = text.astype(np.uint16)
         opens = np.flatnonzero(np.append(True, last[1:] != last[:-1]))
         length = np.diff(np.append(opens, len(last)))
-        self._start, self._symbol = opens, last[opens]
+        self._start, self._end, self._symbol = opens, opens + length - 1, last[opens]
         self._first, self._last = order[opens], order[opens + length - 1]
-        self._by_symbol = np.argsort(self._symbol, kind="stable")
+        self._by_symbol = np.argsort(self._symbol.astype(np.uint16), kind="stable")
         self._keys = self._symbol[self._by_symbol] << 32 | opens[self._by_symbol]
         # Row of a run's first byte after the step to it: rows are sorted by symbol, then as the runs are.
         self._step = np.empty(len(opens), np.int64)
@@ -110,8 +110,7 @@ class RunIndex:
         at = starts[lanes] + sizes
         row, place, length = (np.zeros(len(lanes), np.int64) for _ in range(3))
         place += self._first[0]
-        for step in range(int(sizes.max(initial=0))):
-            n = int(np.searchsorted(-sizes, -step))
+        for n in (len(lanes) - np.cumsum(np.bincount(sizes)))[:-1].tolist():  # lanes still open at each step
             at[:n] -= 1
             symbol, i, p, k = text[at[:n]], row[:n], place[:n], length[:n]
             run = np.searchsorted(self._start, i, side="right") - 1
@@ -126,7 +125,7 @@ class RunIndex:
                     q = (self._last if ends else self._first)[r]
                     common = np.where(fits, self._agree(p[off], q, np.where(fits, k[off], 0)), -1)
                     better = common > kept
-                    edge = np.append(self._start, len(self._text))[r + 1] - 1 if ends else self._start[r]
+                    edge = (self._end if ends else self._start)[r]
                     best, kept = np.where(better, q, best), np.where(better, common, kept)
                     new_run, new_row = np.where(better, r, new_run), np.where(better, edge, new_row)
                 run[off], i[off], p[off], k[off] = new_run, new_row, best, kept
