@@ -18,6 +18,7 @@ CASES = {
     "post_current_scores": (study.post_current_scores, study.POST_CURRENT_SCORES_SQL),
     "daily_top_posts": (study.daily_top_posts, study.DAILY_TOP_POSTS_SQL),
     "pull_post_tags": (study.pull_post_tags, study.PULL_POST_TAGS_SQL),
+    "pull_scores_as_of": (study.pull_scores_as_of, study.PULL_SCORES_AS_OF_SQL),
     "study_top_posts": (study.study_top_posts, study.STUDY_TOP_POSTS_SQL),
     "reply_tree_depths": (study.reply_tree_depths, study.REPLY_TREE_DEPTHS_SQL),
     "study_thread_comments": (study.study_thread_comments, study.STUDY_THREAD_COMMENTS_SQL),

@@ -10,9 +10,11 @@ from tests import oracle
 
 from threadlens.functions.sentiment import Lexicon
 from threadlens.operators import model as ML
-from threadlens.plans import authors, scoring, streams
+from threadlens.plans import authors, scoring, streams, text
 from threadlens.sources.tables import Tables, read_table
+from threadlens.streaming.features import current_features
 from threadlens.streaming.ingest import stored_comments
+from threadlens.streaming.mood import daily_mood
 
 
 def _feed(spark, df, folder, parts, order_col):
@@ -95,3 +97,48 @@ def test_ingest_in_runs_equals_dedup(spark, odd, newest_first):
     key = ["author", "link_id", "created_utc"]
     assert got.count() == got.select(*key).distinct().count() == want.count()
     assert oracle.spark_rows(got.select(*key, "scraped_utc")) == oracle.spark_rows(want.select(*key, "scraped_utc"))
+
+
+def _in_two_runs(spark, raw, order_col, run):
+    """Feed ``raw`` as four files in ``order_col`` order: one, then a restart that finds the others."""
+    work = tempfile.mkdtemp(prefix="restart-test-")
+    staged = _feed(spark, raw, os.path.join(work, "staged"), 4, order_col)
+    feed = os.path.join(work, "feed")
+    os.makedirs(feed)
+    where = dict(table_path=os.path.join(work, "table"), checkpoint=os.path.join(work, "ck"), schema=raw.schema)
+    for some in (staged[:1], staged[1:]):
+        _stage(some, feed)
+        run(feed, **where)
+    return where["table_path"]
+
+
+@pytest.mark.parametrize("late", [False, True])
+def test_daily_mood_counts_every_comment_once(spark, odd, late):
+    t = Tables(spark, odd)
+    raw, lexicon = t.thread_comments, Lexicon.from_table(t.sentiment_lexicon)
+    order = F.col("created_utc").desc() if late else F.xxhash64("comment_id")
+    table = _in_two_runs(spark, raw, order, lambda feed, **where: streams.community_mood_files(
+        spark, feed, None, t.archive_posts, lexicon, max_files_per_trigger=1, **where))
+    community = {r.post_id: r.community for r in t.archive_posts.collect()}
+    mood = {r.comment_id: r.sentiment_polarity for r in text.comment_sentiment_scores(spark, odd).collect()}
+    days = {}
+    for r in raw.collect():
+        if r.post_id in community:
+            days.setdefault((community[r.post_id], r.created_utc // 86400), []).append(mood[r.comment_id])
+    got = {(r.community, r.comment_date.toordinal() - 719163): r for r in daily_mood(spark, table).collect()}
+    assert set(got) == set(days) and days
+    for day, found in days.items():
+        assert (got[day].comments, got[day].negative_comments) == (len(found), sum(x < -1e-12 for x in found))
+        assert got[day].avg_polarity == pytest.approx(sum(found) / len(found), abs=1e-9)
+
+
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_author_features_equal_full_rebuild(spark, odd, newest_first):
+    raw = read_table(spark, odd, "author_comments")
+    lexicon = Lexicon.from_table(Tables(spark, odd).sentiment_lexicon)
+    order = F.col("scraped_utc").desc_nulls_last() if newest_first else F.xxhash64("link_id", "scraped_utc")
+    table = _in_two_runs(spark, raw.union(raw.limit(30)), order, lambda feed, **where: streams.author_feature_files(
+        spark, feed, None, lexicon, max_files_per_trigger=2, **where))
+    want = authors.live_history_features(spark, odd)
+    got = current_features(spark, table).withColumn("target", F.lit("normal")).select(*want.columns)
+    assert oracle.spark_rows(got) == oracle.spark_rows(want)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from threadlens.functions.timecols import (date_start_epoch, epoch_to_timestamp, parse_study_date,
                                            utc_date, utc_time_of_day)
@@ -109,6 +109,22 @@ def tag_pulls(archive: DataFrame, pulls: DataFrame) -> DataFrame:
         utc_time_of_day(F.col("created_utc")).alias("created_utc_time"))
 
 
+def scores_as_of(moments: DataFrame, scores: DataFrame, moment: str) -> DataFrame:
+    """``moments`` (with ``post_id``) and the post's last score lookup before the time in column ``moment``.
+
+    Lookups and moments of a post lie in one time line, and each moment takes the lookup last seen on it, so
+    no moment is paired with every lookup. A lookup at the very moment comes too late.
+    """
+    found = F.struct("score", "num_comments", "fetched_utc")
+    latest = moments.agg(F.max(moment)).first()[0]
+    lookups = scores.where(F.col("fetched_utc") < F.lit(latest)).select(
+        "post_id", F.col("fetched_utc").alias("_at"), F.lit(1).alias("_lookup"), found.alias("_found"))
+    line = moments.withColumns({"_at": F.col(moment), "_lookup": F.lit(0)}).unionByName(lookups, allowMissingColumns=True)
+    so_far = Window.partitionBy("post_id").orderBy("_at", "_lookup").rowsBetween(Window.unboundedPreceding, 0)
+    seen = line.withColumn("_seen", F.last("_found", ignorenulls=True).over(so_far)).where("_lookup = 0")
+    return seen.select(*moments.columns, "_seen.score", "_seen.num_comments", "_seen.fetched_utc")
+
+
 def daily_top_posts(archive: DataFrame, scores: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` highest-scoring posts per community and UTC day (score desc nulls last, then id)."""
     posts = distinct_posts(archive.select("post_id", "community", "created_utc"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from threadlens.functions.text import tokenize
 from threadlens.operators.common import broadcast_if_small
@@ -65,16 +65,16 @@ def distinctive_terms(counts: DataFrame, threshold: float = DISTINCTIVE_SCORE) -
     ``counts`` holds ``n`` per period and term. ``n_elsewhere`` is the term's count in the other periods.
     """
     per_period = counts.groupBy(*PERIOD_KEY).agg(F.sum("n").alias("_here"))
-    total = counts.agg(F.sum("n").alias("_total"))
-    per_period = F.broadcast(per_period.join(F.broadcast(total)))  # one row per study period
+    everywhere = F.sum("_here").over(Window.partitionBy(F.lit(0)))  # over one row per study period
+    per_period = F.broadcast(per_period.withColumn("_total", everywhere))
     per_term = counts.groupBy("term").agg(F.sum("n").alias("_of_term"))
-    both = F.col("_of_term").cast("double")
-    here, there = F.col("_here").cast("double"), (F.col("_total") - F.col("_here")).cast("double")
     joined = counts.join(per_period, PERIOD_KEY).join(per_term, "term").withColumn("n_elsewhere", F.col("_of_term") - F.col("n"))
-    more = joined.where(F.col("n") * there > F.col("n_elsewhere") * here)
-    elsewhere = F.when(F.col("n_elsewhere") > 0, F.col("n_elsewhere") * F.log(
-        F.col("n_elsewhere") * F.col("_total") / (there * both))).otherwise(0.0)
-    score = 2 * (F.col("n") * F.log(F.col("n") * F.col("_total") / (here * both)) + elsewhere)
+    # As doubles: products of two counts can pass 64 bits.
+    n, other, both, total, here = (F.col(c).cast("double") for c in ("n", "n_elsewhere", "_of_term", "_total", "_here"))
+    there = total - here
+    more = joined.where(n * there > other * here)
+    elsewhere = F.when(other > 0, other * F.log(other * total / (there * both))).otherwise(0.0)
+    score = 2 * (n * F.log(n * total / (here * both)) + elsewhere)
     return more.select(*PERIOD_KEY, "term", "n", "n_elsewhere", score.alias("score")).where(F.col("score") > threshold)
 
 

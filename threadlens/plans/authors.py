@@ -13,6 +13,7 @@ from threadlens.functions.timecols import epoch_to_timestamp
 from threadlens.operators import authors as A
 from threadlens.operators import history as H
 from threadlens.operators import sampling as S
+from threadlens.operators.copies import copied_comments
 from threadlens.plans import study
 from threadlens.session import work_path
 from threadlens.sources.sinks import read_written, spread_by_folder, write_per_source, write_table
@@ -213,6 +214,12 @@ def self_similarity_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
         "author", "link_id", "created_utc", "prev_link_id", "prev_created_utc", "ratio")
 
 
+def copied_comment_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Near-identical comments posted by several accounts, with their group (written, then read back)."""
+    comments = deduped(spark, base_dir).select("author", "link_id", "created_utc", "body")
+    return spark.read.parquet(write_table(copied_comments(comments), work_path(spark, "copied_comments")))
+
+
 LIVE_FEATURE_COLUMNS = ["link_id", "author", "author_verified", "author_comment_karma", "author_link_karma",
                         "created_utc", "body", *H.FEATURES, "target"]
 

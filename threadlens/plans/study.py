@@ -139,6 +139,26 @@ WITH {_TAGS_SQL}
 SELECT req_name, post_id, post_date, created_utc_time, stickied FROM tags
 """
 
+def pull_scores_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each pull's posts with the score they had when the pull ended, so that later lookups change nothing."""
+    t = Tables(spark, base_dir)
+    ends = P.pull_bounds(t.study_pulls).select("req_name", F.timestamp_seconds("end_s").alias("pull_end"))
+    posts = P.tag_pulls(t.archive_posts, t.study_pulls).select("req_name", "post_id")
+    return P.scores_as_of(posts.join(broadcast_if_small(ends), "req_name"), t.post_scores, "pull_end").select(
+        "req_name", "post_id", "pull_end", "score", "num_comments", "fetched_utc")
+
+
+PULL_SCORES_AS_OF_SQL = f"""
+WITH {_TAGS_SQL},
+ends AS (SELECT t.req_name, t.post_id, b.end_s FROM tags t JOIN bounds b ON b.req_name = t.req_name),
+seen AS (
+  SELECT e.req_name, e.post_id, s.score, s.num_comments, s.fetched_utc,
+         row_number() OVER (PARTITION BY e.req_name, e.post_id ORDER BY s.fetched_utc DESC) AS rn
+  FROM ends e JOIN post_scores s ON s.post_id = e.post_id AND epoch_us(s.fetched_utc) < e.end_s * 1000000)
+SELECT e.req_name, e.post_id, to_timestamp(e.end_s) AS pull_end, s.score, s.num_comments, s.fetched_utc
+FROM ends e LEFT JOIN seen s ON s.req_name = e.req_name AND s.post_id = e.post_id AND s.rn = 1
+"""
+
 STUDY_TOP_POSTS_COLUMNS = ["req_name", "post_id", "post_date", "stickied", "created_utc_time",
                            "comment_count", "score", "day_rank"]
 
