@@ -12,6 +12,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from threadlens.llm.words import scramble
+
 ENTRIES = "bucket int, docs binary, counts binary, hashes binary"
 _ARROW = pa.schema([("bucket", pa.int32()), ("docs", pa.binary()), ("counts", pa.binary()), ("hashes", pa.binary())])
 
@@ -35,9 +37,10 @@ def together(parts: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]],
         yield tuple(np.concatenate(x) for x in zip(*held))
 
 
-def deal(doc_ids: np.ndarray, text: np.ndarray, hashes: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Rows for the entries ``hashes``, each belonging to the document at ``doc_ids[text]``."""
-    bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.uint32)
+def deal(doc_ids: np.ndarray, text: np.ndarray, hashes: np.ndarray, buckets: int, by_document: bool = False) -> pa.RecordBatch:
+    """Rows for the entries ``hashes``, each belonging to the document at ``doc_ids[text]``, dealt by hash or by document."""
+    key = scramble(doc_ids.astype(np.uint64))[text] if by_document else hashes
+    bucket = ((key >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.uint32)
     order = np.argsort(bucket.astype(np.uint16) if buckets < 1 << 16 else bucket, kind="stable")
     bucket, text, hashes = bucket[order], text[order], hashes[order]
     opens = np.flatnonzero(np.diff(bucket.astype(np.int64) * (len(doc_ids) + 1) + text, prepend=-1))

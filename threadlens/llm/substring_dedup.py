@@ -22,6 +22,7 @@ from threadlens.llm.slices import free_name, text_slices
 from threadlens.llm.words import WORD_SLICE, hash_windows, hash_words
 
 MIN_WORDS = 50
+_SUFFIXES = f"{postings.ENTRIES}, settled boolean"
 _FOUND = pa.schema([("doc_id", pa.int64()), ("windows", pa.binary())])
 
 
@@ -36,21 +37,18 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     docs = docs.drop("kept_text", "n_words", "n_removed")
     buckets = postings.bucket_count(docs.sparkSession)
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
-    suffixes = texts.mapInArrow(_suffixes(min_words, buckets), postings.ENTRIES)
-    repeats = postings.by_bucket(suffixes, buckets).mapInArrow(_repeats, "doc_id bigint, windows binary")
+    suffixes = texts.mapInArrow(_suffixes(min_words, buckets), _SUFFIXES)
+    repeats = postings.by_bucket(suffixes, buckets).mapInArrow(_repeats(buckets), postings.ENTRIES)
     found_id, found = free_name(docs.columns, "_found_id"), free_name(docs.columns, "_found")
-    windows = repeats.groupBy(F.col("doc_id").alias(found_id)).agg(F.collect_list("windows").alias(found))
+    windows = postings.by_bucket(repeats, buckets).mapInArrow(_of_documents, "doc_id bigint, windows binary").toDF(found_id, found)
     joined = docs.join(windows, F.col("doc_id").cast("long") == F.col(found_id), "left").drop(found_id)
     schema = docs.schema.add("kept_text", "string").add("n_words", "long").add("n_removed", "long")
     return joined.mapInArrow(_remover(min_words, found), schema)
 
 
-def _settled(doc_ids: np.ndarray, hashes: np.ndarray) -> Iterator[tuple[int, bytes]]:
-    """The window hashes of each document."""
-    order = np.argsort(doc_ids, kind="stable")
-    doc_ids, hashes = doc_ids[order], hashes[order]
-    for start, n in zip(*(a.tolist() for a in postings.runs_of(doc_ids))):
-        yield int(doc_ids[start]), hashes[start:start + n].tobytes()
+def _marked(rows: pa.RecordBatch, settled: bool) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([*rows.columns, pa.array([settled] * len(rows), pa.bool_())],
+                                      names=[*rows.schema.names, "settled"])
 
 
 def _suffixes(min_words: int, buckets: int):
@@ -71,14 +69,11 @@ def _suffixes(min_words: int, buckets: int):
             settled = doc_ids[text] > _smallest(hashes, doc_ids[text])
             keep = np.flatnonzero(~settled)
             keep = keep[np.argsort(text[keep], kind="stable")]
-            yield postings.deal(doc_ids, text[keep], hashes[keep], buckets)
-            done = [*_settled(doc_ids[text[settled]], hashes[settled])]
-            if done:
-                ids = np.array([d for d, _ in done], np.int64)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array((ids % buckets).astype(np.int32)), pa.array([d.tobytes() for d in ids], pa.binary()),
-                    pa.array([None] * len(done), pa.binary()), pa.array([h for _, h in done], pa.binary())],
-                    names=["bucket", "docs", "counts", "hashes"])
+            yield _marked(postings.deal(doc_ids, text[keep], hashes[keep], buckets), False)
+            done = np.flatnonzero(settled)
+            if len(done):
+                done = done[np.argsort(text[done], kind="stable")]
+                yield _marked(postings.deal(doc_ids, text[done], hashes[done], buckets, by_document=True), True)
     return run
 
 
@@ -88,22 +83,35 @@ def _smallest(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return np.repeat(np.minimum.reduceat(docs, starts), lengths) if len(docs) else docs
 
 
-def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    done: list[tuple[int, bytes]] = []
+def _repeats(buckets: int):
+    """The repeats among a group's suffixes, packed by the bucket that their documents belong to."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done: list[pa.RecordBatch] = []
+
+        def open_rows() -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                settled, rows = batch.column("settled"), batch.select(["bucket", "docs", "counts", "hashes"])
+                done.append(rows.filter(settled))
+                yield rows.filter(pc.invert(settled))
+
+        hashes, docs = postings.gather(open_rows())
+        later = np.flatnonzero(docs > _smallest(hashes, docs))
+        order = later[np.argsort(docs[later], kind="stable")]
+        starts, lengths = postings.runs_of(docs[order])
+        yield from done
+        yield postings.deal(docs[order][starts], np.repeat(np.arange(len(starts)), lengths), hashes[order], buckets, by_document=True)
+    return run
 
-    def open_rows() -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            settled = pc.is_null(batch.column("counts"))
-            for row in batch.filter(settled).to_pylist():
-                done.append((int(np.frombuffer(row["docs"], np.int64)[0]), row["hashes"]))
-            yield batch.filter(pc.invert(settled))
 
-    hashes, docs = postings.gather(open_rows())
-    later = docs > _smallest(hashes, docs)
-    done.extend(_settled(docs[later], hashes[later]))
-    for i in range(0, len(done), 10_000):
-        yield pa.RecordBatch.from_arrays([pa.array([d for d, _ in done[i:i + 10_000]], pa.int64()),
-                                          pa.array([h for _, h in done[i:i + 10_000]], pa.binary())], schema=_FOUND)
+def _of_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All repeated windows of each document, in one row."""
+    hashes, docs = postings.gather(batches)
+    order = np.argsort(docs, kind="stable")
+    hashes, docs = hashes[order], docs[order]
+    starts, lengths = postings.runs_of(docs)
+    for i in range(0, len(starts), 10_000):
+        own = [hashes[a:a + n].tobytes() for a, n in zip(starts[i:i + 10_000].tolist(), lengths[i:i + 10_000].tolist())]
+        yield pa.RecordBatch.from_arrays([pa.array(docs[starts[i:i + 10_000]]), pa.array(own, pa.binary())], schema=_FOUND)
 
 
 def _remover(min_words: int, found_name: str):
@@ -118,7 +126,7 @@ def _remover(min_words: int, found_name: str):
                 for i, known in enumerate(found):
                     if known:
                         a, b = first_window[i], first_window[i + 1]
-                        hit = at[a:b][np.isin(hashes[a:b], np.frombuffer(b"".join(known), np.uint64))]
+                        hit = at[a:b][np.isin(hashes[a:b], np.frombuffer(known, np.uint64))]
                         np.add.at(edge, hit, 1)
                         np.add.at(edge, hit + min_words, -1)
                 kept = np.cumsum(edge)[:-1] == 0
