@@ -141,11 +141,20 @@ def test_labelled_history_holds_unflagged_comments(spark, tmp_path):
     parts = [like.withColumns({"author": F.lit("someone"), "link_id": F.lit(f"t3_{i}"), "body": F.lit(body), "created_utc": F.lit(
         1_710_000_000.0 + i), "is_bot": F.lit(bot), "is_troll": F.lit(False)}) for i, (body, bot) in enumerate(
             [("a first", True), ("b second", False), ("c third", True)])]
-    parts[0].union(parts[1]).union(parts[2]).write.parquet(f"{tmp_path}/labelled_comments.parquet")
+    # Two bot comments are drawn for each troll comment.
+    troll = parts[0].withColumns({"author": F.lit("other"), "body": F.lit("d"), "is_bot": F.lit(False), "is_troll": F.lit(True)})
+    parts[0].union(parts[1]).union(parts[2]).union(troll).write.parquet(f"{tmp_path}/labelled_comments.parquet")
     for name in ("author_comments", "sentiment_lexicon"):
         getattr(base, name).write.parquet(f"{tmp_path}/{name}.parquet")
     rows = MP.feature_rows(spark, str(tmp_path)).where("source = 'labelled'").collect()
-    assert {r.body: r.recent_num_comments for r in rows} == {"a first": 0, "b second": 1, "c third": 2}
+    assert {r.body: r.recent_num_comments for r in rows} == {"a first": 0, "c third": 2, "d": 0}
+
+
+def test_changed_settings_or_tables_make_a_new_run(spark, odd, sf0001, monkeypatch):
+    first = MP.input_version(spark, odd)
+    assert first == MP.input_version(spark, odd) != MP.input_version(spark, sf0001)
+    monkeypatch.setattr(ML, "MAX_DEPTH", 4)
+    assert MP.input_version(spark, odd) != first
 
 
 def test_one_training_run_serves_all_jobs(spark, sf001, monkeypatch):

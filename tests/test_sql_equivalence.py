@@ -31,6 +31,7 @@ CASES = {
     "latest_author_comments": (authors.latest_author_comments, authors.LATEST_AUTHOR_COMMENTS_SQL),
     "author_history_lists": (authors.author_history_lists, authors.AUTHOR_HISTORY_LISTS_SQL),
     "history_pairs": (authors.history_pairs, authors.HISTORY_PAIRS_SQL),
+    "author_posting_bursts": (authors.author_posting_bursts, authors.AUTHOR_POSTING_BURSTS_SQL),
     "commenter_profiles": (authors.commenter_profiles, authors.COMMENTER_PROFILES_SQL),
     "per_source_outputs": (authors.per_source_outputs, authors.PER_SOURCE_OUTPUTS_SQL),
     "even_slices": (authors.even_slices, authors.EVEN_SLICES_SQL),
@@ -63,3 +64,10 @@ def test_matches_sql(spark, name, scale):
     base = os.path.join(data_root(), scale)
     job, sql = CASES[name]
     oracle.assert_same(job(spark, base), base, sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_audience_overlap_matches_sql(spark, scale):
+    # All pairs of communities are due, so this job has no equality join for the plan checks to find.
+    base = os.path.join(data_root(), scale)
+    oracle.assert_same(study.community_audience_overlap(spark, base), base, study.COMMUNITY_AUDIENCE_OVERLAP_SQL)

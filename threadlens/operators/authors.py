@@ -93,6 +93,18 @@ def latest_comments(dedup: DataFrame, n: int = LATEST_LIMIT) -> DataFrame:
     return top.withColumn("ordinal", (F.col("_rank") - 1).cast("int")).drop("_rank")
 
 
+def posting_bursts(comments: DataFrame, pause: str = "30 minutes") -> DataFrame:
+    """Runs of two or more comments of one author in which each follows the one before by at most ``pause``.
+
+    Comments without a time are left out. The rows may come in any order.
+    """
+    session = F.session_window("created_utc", pause).alias("_session")
+    runs = comments.where(F.col("created_utc").isNotNull()).groupBy("author", session).agg(
+        F.min("created_utc").alias("burst_start"), F.max("created_utc").alias("burst_end"),
+        F.count(F.lit(1)).alias("comments"), F.size(F.collect_set("link_id")).cast("long").alias("posts"))
+    return runs.where("comments > 1").select("author", "burst_start", "burst_end", "comments", "posts")
+
+
 def distinct_authors(df: DataFrame) -> DataFrame:
     return df.select("author").distinct()
 

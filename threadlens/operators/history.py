@@ -91,7 +91,7 @@ def _zero_if_empty(n: Column, value: Column) -> Column:
 
 
 def live_features(rows: DataFrame, lexicon: Lexicon, autojunk: bool = True, group=("author",),
-                  order: str = "body") -> DataFrame:
+                  order: str = "body", wanted: str | None = None) -> DataFrame:
     """The twelve history features of each row against the earlier rows of its group.
 
     ``rows`` is one author-bounded set of comments (typed, deduplicated, latest 25), so
@@ -99,7 +99,9 @@ def live_features(rows: DataFrame, lexicon: Lexicon, autojunk: bool = True, grou
     source column so that several sources are featured in one pass without mixing their
     histories. Rows are dealt by group once: the windows and the similarity step, which runs
     once per row over the collected earlier bodies, share that layout, so each body moves once.
-    Sentiment is scored once per row and averaged with a running frame that includes the row itself. ``order`` picks what "earlier" means (``history_order``).
+    Sentiment is scored once per row and averaged with a running frame that includes the row itself.
+    ``order`` picks what "earlier" means (``history_order``). ``wanted`` names a boolean column: only its rows
+    are compared with their history and returned, while all rows count as history.
     """
     h, hc = _before(group, order), _upto(group, order)
     secs = F.unix_micros("created_utc") / 1_000_000
@@ -118,6 +120,8 @@ def live_features(rows: DataFrame, lexicon: Lexicon, autojunk: bool = True, grou
         F.avg("_pol").over(hc).alias("_avg_pol"),
         F.min("_pol").over(hc).alias("_min_pol"),
     )
+    if wanted:
+        df = df.where(F.col(wanted))
     df = df.withColumn("_ratios", history_ratios(F.col("body"), F.col("_bodies"), autojunk))
     n = F.col("_n")
     recent30 = F.size(F.filter("_secs", lambda x: x > F.col("_sec") - F.lit(THIRTY_DAYS_SECONDS)))

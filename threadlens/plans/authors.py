@@ -220,6 +220,25 @@ def copied_comment_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(write_table(copied_comments(comments), work_path(spark, "copied_comments")))
 
 
+def author_posting_bursts(spark: SparkSession, base_dir: str, pause: str = "30 minutes") -> DataFrame:
+    """Spells in which one account comments in quick succession."""
+    return A.posting_bursts(deduped(spark, base_dir).select("author", "link_id", "created_utc"), pause)
+
+
+AUTHOR_POSTING_BURSTS_SQL = f"""
+WITH {_TYPED_SQL}, {_DEDUP_SQL},
+steps AS (
+  SELECT author, link_id, created_utc,
+         coalesce(created_utc - lag(created_utc) OVER w > INTERVAL 30 MINUTE, true) AS opens
+  FROM dedup WHERE created_utc IS NOT NULL WINDOW w AS (PARTITION BY author ORDER BY created_utc)),
+runs AS (
+  SELECT *, sum(CAST(opens AS INTEGER)) OVER (PARTITION BY author ORDER BY created_utc) AS run FROM steps)
+SELECT author, min(created_utc) AS burst_start, max(created_utc) AS burst_end, count(*) AS comments,
+       count(DISTINCT link_id) AS posts
+FROM runs GROUP BY author, run HAVING count(*) > 1
+"""
+
+
 LIVE_FEATURE_COLUMNS = ["link_id", "author", "author_verified", "author_comment_karma", "author_link_karma",
                         "created_utc", "body", *H.FEATURES, "target"]
 

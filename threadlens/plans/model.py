@@ -3,8 +3,8 @@
 Training rows come from two sources that get the same history features:
 
 * the labelled dump, typed like a scrape, deduplicated on the comment key and cut to each
-  author's 25 newest comments. Their features see that whole history; only then are the rows
-  rebalanced to every troll row plus twice as many bot rows (normal rows of the dump are dropped);
+  author's 25 newest comments, then rebalanced to every troll row plus twice as many bot rows
+  (normal rows of the dump are dropped). The features of the drawn rows see the whole history;
 * the scraped comments of study commenters, all labelled ``normal``.
 
 The two are united by column name (a labelled row wins a shared key), named authors
@@ -18,6 +18,8 @@ there (``classifier``), so one run serves them all until the tables change.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -74,50 +76,47 @@ FEATURE_ROW_COLUMNS = ["source", "author", "link_id", "created_utc", "author_ver
 
 
 def feature_rows(spark: SparkSession, base_dir: str, max_comments: int | None = A.LATEST_LIMIT) -> DataFrame:
-    """History features of the labelled and of the scraped comments, in one pass.
+    """History features of the labelled comments to train on and of all scraped comments, in one pass.
 
     Both sources share the windows, the shuffle and the Arrow similarity step; the window
     groups are (source, author), so an author's labelled and scraped comments never enter
-    each other's history. Scraped rows are exactly the live feature table, target normal.
+    each other's history. Labelled rows are drawn first: those left out count as history,
+    but nothing is compared for them. Scraped rows are exactly the live feature table, target normal.
     """
     lex = Lexicon.from_table(Tables(spark, base_dir).sentiment_lexicon)
     cols = ["link_id", "author", "author_verified", "author_comment_karma", "author_link_karma", "num_comments",
             "created_utc", "score", "body", "controversiality", "ups"]
-    lab = labelled_history(spark, base_dir, max_comments).select(*cols, "target").withColumn("source", F.lit("labelled"))
-    scr = AP.recent(spark, base_dir).select(*cols).withColumn("target", F.lit("normal")).withColumn(
-        "source", F.lit("scraped"))
-    feats = H.live_features(lab.unionByName(scr), lex, group=("source", "author"))
+    checkpoint_dir(spark)
+    lab = labelled_history(spark, base_dir, max_comments).select(*cols, "target").checkpoint()
+    drawn = LP.rebalance(lab, keep=A.COMMENT_KEY).withColumn("_drawn", F.lit(True))
+    lab = lab.join(drawn, A.COMMENT_KEY, "left").withColumns(
+        {"_drawn": F.coalesce("_drawn", F.lit(False)), "source": F.lit("labelled")})
+    scr = AP.recent(spark, base_dir).select(*cols).withColumns(
+        {"target": F.lit("normal"), "_drawn": F.lit(True), "source": F.lit("scraped")})
+    feats = H.live_features(lab.unionByName(scr), lex, group=("source", "author"), wanted="_drawn")
     return feats.select(*FEATURE_ROW_COLUMNS)
 
 
 def training_rows_from(features: DataFrame, overrides=LP.DEFAULT_OVERRIDES) -> DataFrame:
-    """Model-ready rows from feature rows: labelled rows rebalanced, one row per comment key (labelled
-    first), relabelled, missing as 0."""
-    spark = features.sparkSession
+    """Model-ready rows from feature rows: one row per comment key (labelled first), relabelled, missing as 0."""
     prio = F.when(F.col("source") == "labelled", F.lit(0)).otherwise(F.lit(1))
-    rows = features.select(*TRAINING_COLUMNS)
-    labelled, scraped = rows.where("source = 'labelled'"), rows.where("source <> 'labelled'")
-    rows = LP.rebalance(labelled).unionByName(scraped).withColumn("_prio", prio)
-    merged = A.dedup_comments(rows, first_by="_prio").drop("_prio")
-    forced = L.override_labels(merged, LP.overrides_table(spark, overrides))
+    merged = A.dedup_comments(features.select(*TRAINING_COLUMNS).withColumn("_prio", prio), first_by="_prio").drop("_prio")
+    forced = L.override_labels(merged, LP.overrides_table(features.sparkSession, overrides))
     relabelled = L.propagate_bot_labels(forced)
     return relabelled.na.fill(0.0, ML.MODEL_INPUTS).select(*TRAINING_COLUMNS)
 
 
-def training_rows(spark: SparkSession, base_dir: str, overrides=LP.DEFAULT_OVERRIDES) -> DataFrame:
-    """Model-ready rows: both sources, one per comment key, relabelled, missing inputs as 0."""
-    return training_rows_from(feature_rows(spark, base_dir), overrides)
-
+def labelled_training_rows(spark: SparkSession, base_dir: str, max_comments: int | None = A.LATEST_LIMIT,
+                           overrides=LP.DEFAULT_OVERRIDES) -> DataFrame:
+    """Model-ready feature rows with targets: both sources, one per comment key, relabelled.
 
-def labelled_training_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Model-ready feature rows with targets.
-
-    The feature rows are written before relabelling, whose self-join would otherwise
-    compute them (similarity included) once per side.
+    ``max_comments`` bounds each labelled author's comments (``labelled_history``); None takes all of them. The
+    feature rows are written before relabelling, whose self-join would otherwise compute them
+    (similarity included) once per side.
     """
     run = work_path(spark, "training_rows")
-    feats = spark.read.parquet(write_table(feature_rows(spark, base_dir), f"{run}/feature_rows"))
-    return spark.read.parquet(write_table(training_rows_from(feats), f"{run}/training_rows"))
+    feats = spark.read.parquet(write_table(feature_rows(spark, base_dir, max_comments), f"{run}/feature_rows"))
+    return spark.read.parquet(write_table(training_rows_from(feats, overrides), f"{run}/training_rows"))
 
 
 def split_metrics(scored: DataFrame, split: str) -> DataFrame:
@@ -135,13 +134,16 @@ def metrics_from_counts(counts: DataFrame, split: str) -> DataFrame:
 
 
 def train(spark: SparkSession, base_dir: str, out_dir: str, test_fraction: float = LP.TEST_FRACTION,
-          seed: int = LP.SPLIT_SEED, by_author: bool = False, **tree_params) -> dict[str, str]:
+          seed: int = LP.SPLIT_SEED, by_author: bool = False, max_comments: int | None = A.LATEST_LIMIT,
+          **tree_params) -> dict[str, str]:
     """Fit, evaluate and save the classifier; every output is a folder below ``out_dir``.
 
+    ``max_comments`` bounds each labelled author's comments; None takes all of them.
+
     Writes the training rows with their split, the saved pipeline model, hold-out and
     training metrics, both confusion matrices and the feature importances.
     """
-    feats = spark.read.parquet(write_table(feature_rows(spark, base_dir), f"{out_dir}/feature_rows"))
+    feats = spark.read.parquet(write_table(feature_rows(spark, base_dir, max_comments), f"{out_dir}/feature_rows"))
     rows = spark.read.parquet(write_table(training_rows_from(feats), f"{out_dir}/training_rows"))
     if by_author:
         split = S.split_by_author(rows, test_fraction, seed)
@@ -168,12 +170,22 @@ def train(spark: SparkSession, base_dir: str, out_dir: str, test_fraction: float
     return paths
 
 
+# Raise when the features or the training steps change, so that stored runs are not used any more.
+TRAINING_VERSION = 2
+
+
+def training_settings() -> tuple:
+    """Everything besides the tables that ``train`` depends on when called with its usual settings."""
+    return (TRAINING_VERSION, LP.DEFAULT_OVERRIDES, LP.REBALANCE_RATIO, LP.REBALANCE_SEED, LP.SPLIT_SEED, LP.TEST_FRACTION,
+            A.LATEST_LIMIT, sorted(ML.CLASS_WEIGHTS.items()), ML.MAX_DEPTH, ML.MIN_ROWS_PER_LEAF, ML.MAX_BINS, ML.MODEL_INPUTS)
+
+
 def input_version(spark: SparkSession, base_dir: str) -> str:
-    """A key that changes with the files (names, sizes or times) of the tables that training reads."""
+    """A key that changes with the training settings and the files (names, sizes or times) that training reads."""
     paths = [table_path(base_dir, t) for t in ("labelled_comments", "author_comments", "sentiment_lexicon")]
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
     seen = files.select(F.xxhash64("path", "length", "modificationTime").alias("h")).agg(F.count("*"), F.bit_xor("h")).first()
-    return f"{seen[0]}-{seen[1] & (2**64 - 1):016x}"
+    return f"{seen[0]}-{seen[1] & (2**64 - 1):016x}-{zlib.crc32(repr(training_settings()).encode()):08x}"
 
 
 def classifier(spark: SparkSession, base_dir: str) -> dict[str, str]:

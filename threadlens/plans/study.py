@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from threadlens.operators.common import broadcast_if_small
 from threadlens.operators import posts as P
+from threadlens.operators.audience import audience_overlap, daily_audiences
+from threadlens.operators.authors import distinct_authors, named_authors
 from threadlens.operators.threads import reply_tree_depths as tree_depths
 from threadlens.session import work_path
 from threadlens.sources.sinks import read_written, write_table
@@ -260,9 +262,29 @@ def study_thread_authors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def distinct_commenters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct named authors (not null, empty or [deleted]) who commented in study threads."""
-    a = _thread_rows(spark, base_dir).select("author")
-    return (a.where(F.col("author").isNotNull() & (F.col("author") != "") & (F.col("author") != "[deleted]"))
-             .distinct())
+    return distinct_authors(named_authors(_thread_rows(spark, base_dir)))
+
+
+def community_audience_overlap(spark: SparkSession, base_dir: str, first=None, last=None) -> DataFrame:
+    """Commenters that every two communities share, from daily summaries (written, then read back)."""
+    t = Tables(spark, base_dir)
+    path = write_table(daily_audiences(t.thread_comments, t.archive_posts), work_path(spark, "daily_audiences"))
+    return audience_overlap(spark.read.parquet(path), first, last)
+
+
+COMMUNITY_AUDIENCE_OVERLAP_SQL = """
+WITH posts AS (SELECT DISTINCT post_id, community FROM archive_posts),
+who AS (
+  SELECT DISTINCT p.community, c.author FROM thread_comments c JOIN posts p ON p.post_id = c.post_id
+  WHERE c.author <> '' AND c.author <> '[deleted]'),
+sizes AS (SELECT community, count(*) AS n FROM who GROUP BY community),
+together AS (
+  SELECT a.community AS x, b.community AS y, count(*) AS n
+  FROM who a JOIN who b ON a.author = b.author AND a.community < b.community GROUP BY x, y)
+SELECT a.community AS community_a, b.community AS community_b, a.n AS commenters_a, b.n AS commenters_b,
+       coalesce(s.n, 0) AS shared, coalesce(s.n, 0) / (a.n + b.n - coalesce(s.n, 0)) AS overlap
+FROM sizes a JOIN sizes b ON a.community < b.community LEFT JOIN together s ON s.x = a.community AND s.y = b.community
+"""
 
 
 _STUDY_TREE_SQL = f"""{_TAGS_SQL},
