@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from threadlens.llm import language_id, line_dedup, ngram_join, packing, substring_dedup
+from threadlens.llm.slices import free_name
 from threadlens.session import work_path
 
 
@@ -22,20 +23,28 @@ def _with_text(docs: DataFrame, text) -> DataFrame:
     return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
+def _aside(docs: DataFrame, *made: str) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with its own columns of the names that a step makes under other names, and the way back."""
+    other = {c: free_name(docs.columns, c) for c in docs.columns if c.lower() in made}
+    return docs.withColumnsRenamed(other), {v: k for k, v in other.items()}
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents written in some language; texts that are null or have no letter go."""
-    columns = docs.columns
     model = language_id.fit_languages(docs)
     if not model.languages:  # without a labelled text, having letters is all that can be told
         return docs.where(language_id.has_letter(F.col("text")))
-    return language_id.predict_languages(docs, model).where(F.col("lang_pred") != language_id.UNDETERMINED).select(columns)
+    own, back = _aside(docs, "lang_pred", "score")
+    predicted = language_id.predict_languages(own, model).where(F.col("lang_pred") != language_id.UNDETERMINED)
+    return predicted.select(own.columns).withColumnsRenamed(back)
 
 
 def first_line_chunks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut blocks of lines that an earlier document holds; a document left without text goes."""
-    kept = line_dedup.remove_repeated_chunks(docs)
+    own, back = _aside(docs, "n_lines", "n_removed_lines")
+    kept = line_dedup.remove_repeated_chunks(own)
     kept = kept.where((F.col("n_removed_lines") == 0) | (F.trim("text") != ""))
-    return _with_text(kept.select(docs.columns), F.col("text"))
+    return _with_text(kept.select(own.columns).withColumnsRenamed(back), F.col("text"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,9 +55,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def first_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words that an earlier document holds; a document left without words goes."""
-    kept = substring_dedup.remove_repeated_passages(docs).where("n_removed = 0 or n_removed < n_words")
+    own, back = _aside(docs, "kept_text", "n_words", "n_removed")
+    kept = substring_dedup.remove_repeated_passages(own).where("n_removed = 0 or n_removed < n_words")
     text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    return _with_text(kept, text).select(docs.columns)
+    return _with_text(kept, text).select(own.columns).withColumnsRenamed(back)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
