@@ -73,10 +73,11 @@ def spread_for_python(df: DataFrame, key: list[str]) -> DataFrame:
     """Hash-spread rows over an explicit number of partitions before an Arrow UDF.
 
     Python work is slow per row but the input is small in bytes, so AQE would otherwise
-    coalesce it into very few tasks. An explicit count keeps every core busy.
+    coalesce it into very few tasks. An explicit count keeps every core busy, and several tasks
+    a core even out authors with long and short texts.
     """
     spark = df.sparkSession
-    n = max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), spark.sparkContext.defaultParallelism)
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), 4 * spark.sparkContext.defaultParallelism)
     return df.repartition(n, *[F.col(c) for c in key])
 
 
