@@ -1,6 +1,8 @@
 """Reply trees: depth and level rank against a breadth-first walk, on a made-up forest."""
 
-from threadlens.operators.threads import reply_tree_depths
+from threadlens.operators import threads
+from threadlens.operators.threads import reply_depths, reply_paths, reply_tree_depths
+from threadlens.plans import authors, study, text
 
 
 def walk(comments):
@@ -47,12 +49,22 @@ def test_depths_match_walk(spark):
         else:
             assert not r.orphaned and (r.depth, r.depth_rank) == want[cid]
     assert orphans == {9, 10, 16, 17, 18}
+    depths = {r.comment_id: (r.depth, r.orphaned) for r in reply_depths(df).collect()}
+    assert depths == {cid: (r.depth, r.orphaned) for cid, r in got.items()}
 
 
 def test_reply_cycle_keeps_paths_short(spark):
     # Made-up comments: two that answer each other, beside an ordinary chain.
     rows = [(1, 1, 2, 0), (2, 1, 1, 0), *[(10 + i, 1, 9 + i if i else None, 0) for i in range(20)]]
     made = spark.createDataFrame(rows, "comment_id long, post_id long, parent_id long, score long")
-    from threadlens.operators.threads import reply_paths
     got = {r.comment_id: r for r in reply_paths(made).collect()}
     assert got[1].orphaned and got[2].orphaned and len(got[29].path) == 20
+
+
+def test_jobs_without_ranks_do_not_rank(spark, sf0001, monkeypatch):
+    def refuse(*args, **kwargs):
+        raise AssertionError("comments are ranked")
+
+    monkeypatch.setattr(threads, "with_group_position", refuse)
+    for job in (study.distinct_commenters, authors.author_scrape_backlog, text.period_comment_volume, text.period_top_terms):
+        assert job(spark, sf0001).columns

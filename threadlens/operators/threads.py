@@ -15,55 +15,58 @@ the top level (a cycle), is orphaned: null depth and rank, and so are its replie
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, functions as F
 
 from threadlens.operators.ranking import with_group_position
+from threadlens.session import checkpoint_dir
+
 
 def _sibling_order():
     return [F.col("score").desc_nulls_last(), F.col("comment_id").asc()]
 
 
-def reply_paths(comments: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def _climb(steps: DataFrame, joined) -> DataFrame:
+    """Follow every comment to the top level, gathering the ``seg`` of each comment on the way.
+
+    ``joined(upper, lower)`` puts two gathered segments together. A comment that has arrived, or whose chain is
+    broken, is written once; each round rewrites only those still on their way. Returns ``post_id``,
+    ``comment_id``, ``parent_id``, ``seg`` (null for broken chains) and ``orphaned``.
+    """
+    checkpoint_dir(steps.sparkSession)
+    state = steps.select("post_id", "comment_id", "parent_id", F.col("parent_id").alias("anc"), "seg",
+                         F.col("parent_id").isNull().alias("done"), F.lit(False).alias("orphaned")).checkpoint()
+    ended = F.col("done") | F.col("orphaned")
+    settled, on_way, before = state.where(ended), state.where(~ended), None
+    while (left := on_way.count()) not in (0, before):  # a round that settles nothing leaves only cycles, which never end
+        before = left
+        up = settled.unionByName(on_way).select(
+            F.col("post_id").alias("u_post"), F.col("comment_id").alias("u_id"), F.col("anc").alias("u_anc"),
+            F.col("seg").alias("u_seg"), F.col("done").alias("u_done"), F.col("orphaned").alias("u_orphaned"))
+        met = on_way.join(up, (F.col("post_id") == F.col("u_post")) & (F.col("anc") == F.col("u_id")), "left")
+        missing = F.col("u_id").isNull()
+        stepped = met.select(
+            "post_id", "comment_id", "parent_id", F.when(~missing, F.col("u_anc")).alias("anc"),
+            F.when(~missing, joined(F.col("u_seg"), F.col("seg"))).alias("seg"),
+            F.coalesce("u_done", F.lit(False)).alias("done"),
+            (missing | F.coalesce("u_orphaned", F.lit(False))).alias("orphaned")).checkpoint()
+        settled, on_way = settled.unionByName(stepped.where(ended)), stepped.where(~ended)
+    rows = settled.unionByName(on_way)
+    return rows.select("post_id", "comment_id", "parent_id", F.when(F.col("done") & ~F.col("orphaned"), F.col("seg")).alias("seg"),
+                       (~F.col("done") | F.col("orphaned")).alias("orphaned"))
+
+
+def reply_paths(comments: DataFrame) -> DataFrame:
     """Per comment: ``path`` (sibling positions from the top level), or ``orphaned`` true."""
     base = comments.select("post_id", "comment_id", "parent_id", "score")
-    sib = with_group_position(base, ["post_id", "parent_id"], _sibling_order(), name="sib_pos")
-    state = sib.select(
-        "post_id", "comment_id", "parent_id",
-        F.col("parent_id").alias("anc"),
-        F.array(F.col("sib_pos").cast("int")).alias("seg"),
-        F.col("parent_id").isNull().alias("done"),
-        F.lit(False).alias("orphaned"),
-    ).checkpoint(eager=True)
-    if max_rounds is None:
-        max_rounds = int(math.ceil(math.log2(max(state.count(), 2)))) + 2
-    still_open = None
-    for _ in range(max_rounds):
-        open_rows = state.where(~F.col("done") & ~F.col("orphaned"))
-        n_open = open_rows.count()
-        if n_open in (0, still_open):  # a round that settles nothing leaves only cycles, whose paths never end
-            break
-        still_open = n_open
-        settled = state.where(F.col("done") | F.col("orphaned"))
-        up = state.select(F.col("post_id").alias("u_post"), F.col("comment_id").alias("u_id"),
-                          F.col("anc").alias("u_anc"), F.col("seg").alias("u_seg"),
-                          F.col("done").alias("u_done"), F.col("orphaned").alias("u_orphaned"))
-        j = open_rows.join(up, (open_rows["post_id"] == up["u_post"]) & (open_rows["anc"] == up["u_id"]), "left")
-        missing = F.col("u_id").isNull()
-        stepped = j.select(
-            "post_id", "comment_id", "parent_id",
-            F.when(missing, F.col("anc")).otherwise(F.col("u_anc")).alias("anc"),
-            F.when(missing, F.col("seg")).otherwise(F.concat("u_seg", "seg")).alias("seg"),
-            F.when(missing, F.lit(False)).otherwise(F.col("u_done")).alias("done"),
-            (missing | F.coalesce(F.col("u_orphaned"), F.lit(False))).alias("orphaned"),
-        )
-        state = settled.unionByName(stepped).checkpoint(eager=True)
-    # Anything still open never reached the top level (a cycle): a broken chain.
-    return state.select(
-        "post_id", "comment_id", "parent_id",
-        F.when(F.col("done") & ~F.col("orphaned"), F.col("seg")).alias("path"),
-        (~F.col("done") | F.col("orphaned")).alias("orphaned"))
+    placed = with_group_position(base, ["post_id", "parent_id"], _sibling_order(), name="sib_pos")
+    steps = placed.withColumn("seg", F.array(F.col("sib_pos").cast("int")))
+    return _climb(steps, F.concat).withColumnRenamed("seg", "path")
+
+
+def reply_depths(comments: DataFrame) -> DataFrame:
+    """One row per comment: ``depth`` and ``orphaned``, without the cost of ranking siblings and levels."""
+    steps = comments.select("post_id", "comment_id", "parent_id", F.lit(1).cast("long").alias("seg"))
+    return _climb(steps, lambda upper, lower: upper + lower).withColumnRenamed("seg", "depth")
 
 
 def reply_tree_depths(comments: DataFrame) -> DataFrame:

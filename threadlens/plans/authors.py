@@ -345,7 +345,8 @@ def author_scrape_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
     ``study_comments`` and ``last_comment`` say how much and how lately they wrote in study threads, so the
     most active can be fetched first.
     """
-    wrote = study._thread_rows(spark, base_dir).select("author", "comment_id", "created_utc").distinct()
+    rows = study._thread_rows(spark, base_dir, ("author", "created_utc"), ranked=False)
+    wrote = rows.select("author", "comment_id", "created_utc").distinct()
     named = wrote.where(F.col("author").isNotNull() & ~F.col("author").isin("", "[deleted]"))
     active = named.groupBy("author").agg(F.count("*").alias("study_comments"),
                                          epoch_to_timestamp(F.max("created_utc")).alias("last_comment"))

@@ -14,8 +14,8 @@ from threadlens.operators.common import broadcast_if_small
 from threadlens.operators import posts as P
 from threadlens.operators.audience import audience_overlap, daily_audiences
 from threadlens.operators.authors import distinct_authors, named_authors
-from threadlens.operators.threads import reply_tree_depths as tree_depths
-from threadlens.session import work_path
+from threadlens.operators.threads import reply_depths, reply_tree_depths as tree_depths
+from threadlens.session import checkpoint_dir, work_path
 from threadlens.sources.sinks import read_written, write_table
 from threadlens.sources.tables import Tables
 
@@ -226,20 +226,23 @@ FROM thread_comments c LEFT JOIN ranked r ON r.comment_id = c.comment_id
 """
 
 
-def _thread_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+def _thread_rows(spark: SparkSession, base_dir: str, columns: tuple[str, ...] = ("author", "body"),
+                 ranked: bool = True) -> DataFrame:
     """Rows of study posts' reply trees, one per (pull, comment), orphans left out.
 
-    Each distinct post's tree is flattened once; pulls are attached afterwards.
+    Each distinct post's tree is flattened once; pulls are attached afterwards. The study's comments are read once,
+    with only the ``columns`` asked for (``body`` is returned as ``comment``). ``depth_rank`` is found only if ``ranked``.
     """
     t = Tables(spark, base_dir)
     top = study_post_list(spark, base_dir).select("req_name", "post_id", "post_date", "comment_levels")
-    top = top.checkpoint(eager=True)
-    comments = t.thread_comments.select("comment_id", "post_id", "parent_id", "score", "author", "body", "created_utc")
-    chosen = comments.join(broadcast_if_small(top.select("post_id").distinct()), "post_id", "left_semi")
-    depths = tree_depths(chosen).where(~F.col("orphaned")).select("comment_id", "depth", "depth_rank")
-    flat = chosen.join(depths, "comment_id").join(broadcast_if_small(top), "post_id")
-    return flat.select("req_name", "post_date", "post_id", "comment_id", "depth", "depth_rank",
-                       "comment_levels", "author", F.col("body").alias("comment"), "parent_id", "created_utc")
+    checkpoint_dir(spark)
+    top = top.checkpoint()
+    comments = t.thread_comments.select("comment_id", "post_id", "parent_id", *(["score"] if ranked else []), *columns)
+    chosen = comments.join(broadcast_if_small(top.select("post_id").distinct()), "post_id", "left_semi").checkpoint()
+    depths = tree_depths(chosen) if ranked else reply_depths(chosen)
+    depths = depths.where(~F.col("orphaned")).select("comment_id", "depth", *(["depth_rank"] if ranked else []))
+    flat = chosen.drop("score").join(depths, "comment_id").join(broadcast_if_small(top), "post_id")
+    return flat.withColumnRenamed("body", "comment")
 
 
 THREAD_COMMENT_COLUMNS = ["req_name", "post_date", "post_id", "comment_id", "depth", "depth_rank", "comment"]
@@ -248,21 +251,21 @@ THREAD_AUTHOR_COLUMNS = ["req_name", "post_date", "post_id", "comment_id", "dept
 
 def study_thread_comments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Comments of every study top post down to the pull's comment_levels, with depth and rank."""
-    rows = _thread_rows(spark, base_dir).where(F.col("depth") <= F.col("comment_levels"))
+    rows = _thread_rows(spark, base_dir, ("body",)).where(F.col("depth") <= F.col("comment_levels"))
     path = write_table(rows.select(*THREAD_COMMENT_COLUMNS), work_path(spark, "thread_comments"))
     return spark.read.parquet(path)
 
 
 def study_thread_authors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Authors of every comment in study top-post threads, at every depth."""
-    path = write_table(_thread_rows(spark, base_dir).select(*THREAD_AUTHOR_COLUMNS),
+    path = write_table(_thread_rows(spark, base_dir, ("author",)).select(*THREAD_AUTHOR_COLUMNS),
                        work_path(spark, "thread_authors"))
     return spark.read.parquet(path)
 
 
 def distinct_commenters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct named authors (not null, empty or [deleted]) who commented in study threads."""
-    return distinct_authors(named_authors(_thread_rows(spark, base_dir)))
+    return distinct_authors(named_authors(_thread_rows(spark, base_dir, ("author",), ranked=False)))
 
 
 def community_audience_overlap(spark: SparkSession, base_dir: str, first=None, last=None) -> DataFrame:

@@ -12,10 +12,10 @@ from threadlens.sources.sinks import write_table
 from threadlens.sources.tables import Tables
 
 
-def study_comments(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows of the study thread comment table (depth-limited), one per (pull, comment)."""
-    rows = study._thread_rows(spark, base_dir)
-    return rows.where(F.col("depth") <= F.col("comment_levels")).select(*study.THREAD_COMMENT_COLUMNS)
+def study_comments(spark: SparkSession, base_dir: str, columns: tuple[str, ...] = ("body",), ranked: bool = False) -> DataFrame:
+    """Study thread comments down to the pull's depth limit, one row per (pull, comment)."""
+    rows = study._thread_rows(spark, base_dir, columns, ranked)
+    return rows.where(F.col("depth") <= F.col("comment_levels"))
 
 
 def comment_sentiment_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -28,7 +28,8 @@ def comment_sentiment_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def thread_comment_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Study thread comments with their polarity, depth and depth rank kept (written, then read)."""
     lexicon = Lexicon.from_table(Tables(spark, base_dir).sentiment_lexicon)
-    scored = study_comments(spark, base_dir).withColumn("sentiment_polarity", polarity("comment", lexicon))
+    rows = study_comments(spark, base_dir, ranked=True).select(*study.THREAD_COMMENT_COLUMNS)
+    scored = rows.withColumn("sentiment_polarity", polarity("comment", lexicon))
     path = write_table(scored, work_path(spark, "thread_sentiment"))
     return spark.read.parquet(path)
 
@@ -39,7 +40,7 @@ def _in_periods(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def period_comment_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     """Study thread comments per study period, zero included."""
-    return X.period_volume(study_comments(spark, base_dir), Tables(spark, base_dir).study_periods)
+    return X.period_volume(study_comments(spark, base_dir, ()), Tables(spark, base_dir).study_periods)
 
 
 def term_counts_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
