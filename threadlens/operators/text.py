@@ -99,18 +99,30 @@ def collocation_score(c1, c2, c12, total):
     return F.when((c1 < total) & (c2 < total), score).otherwise(0.0)
 
 
+def _plurals(counts: DataFrame) -> DataFrame:
+    """``w`` and its ``singular`` for every word ending in ``s`` (not ``ss``) whose singular occurs in the same period."""
+    plural = counts.where(F.col("w").endswith("s") & ~F.col("w").endswith("ss"))
+    plural = plural.select(*PERIOD_KEY, "w", F.expr("substring(w, 1, length(w) - 1)").alias("singular"))
+    return plural.join(counts.select(*PERIOD_KEY, F.col("w").alias("singular")), [*PERIOD_KEY, "singular"], "left_semi")
+
+
+def _folded(rows: DataFrame, plurals: DataFrame, word: str) -> DataFrame:
+    """``rows`` with the plurals in column ``word`` replaced by their singulars."""
+    forms = plurals.withColumnRenamed("w", word)
+    return rows.join(forms, [*PERIOD_KEY, word], "left").withColumn(word, F.coalesce("singular", word)).drop("singular")
+
+
 def cloud_weights(in_periods: DataFrame, stop_terms: DataFrame, text_col: str = "comment",
                   max_words: int | None = None, threshold: float = COLLOCATION_THRESHOLD) -> DataFrame:
     """The weighted word and phrase table behind each period's word cloud.
 
     Words match ``\\w[\\w']*`` (lower-cased), lose a trailing ``'s`` and pure numbers are
-    dropped. Adjacent pairs without stop words whose log-likelihood score exceeds the
-    threshold become phrases, and their counts are taken from both words. A plural
-    (``s`` but not ``ss``) folds into its singular when both occur. Every term is
+    dropped. A plural (``s`` but not ``ss``) counts as its singular when both occur in the period,
+    alone and in phrases. Adjacent pairs without stop words whose log-likelihood score exceeds the
+    threshold become phrases, and their counts are taken from both words. Every term is
     returned with its rank in the period, or only the first ``max_words``; weight is count over the
     period's largest.
     """
-    stop = broadcast_if_small(stop_words(stop_terms).withColumnRenamed("term", "w"))
     text = F.lower(F.col(text_col))
     words = F.filter(F.transform(F.regexp_extract_all(text, F.lit(CLOUD_WORD), 0),
                                  lambda w: F.regexp_replace(w, "'s$", "")),
@@ -120,41 +132,34 @@ def cloud_weights(in_periods: DataFrame, stop_terms: DataFrame, text_col: str =
     # words are never shuffled to find their neighbours.
     following = F.concat(F.slice("ws", 2, F.greatest(F.size("ws") - 1, F.lit(0))),
                          F.array(F.lit(None).cast("string")))
-    pairs = docs.select(*PERIOD_KEY, F.explode(F.arrays_zip(F.col("ws").alias("w"), following.alias("w2")))
-                        .alias("z")).select(*PERIOD_KEY, F.col("z.w").alias("w"), F.col("z.w2").alias("w2"))
+    each = docs.select(*PERIOD_KEY, F.explode(F.arrays_zip(F.col("ws").alias("w"), following.alias("w2"))).alias("z"))
     # A comment without words zips to one padded (null, null) pair; it holds no word.
-    pairs = pairs.where(F.col("w").isNotNull())
-    flagged = (pairs.join(stop.withColumn("_stop", F.lit(True)), "w", "left")
-                    .join(stop.select(F.col("w").alias("w2"), F.lit(True).alias("stop2")), "w2", "left")
-                    .withColumn("_stop", F.coalesce(F.col("_stop"), F.lit(False)))
-                    .withColumn("stop2", F.coalesce(F.col("stop2"), F.lit(False))))
+    pairs = (each.select(*PERIOD_KEY, "z.w", "z.w2").where(F.col("w").isNotNull())
+                 .groupBy(*PERIOD_KEY, "w", "w2").agg(F.count(F.lit(1)).alias("c")))
+    stop = broadcast_if_small(stop_words(stop_terms).select(F.col("term").alias("w")))
     checkpoint_dir(in_periods.sparkSession)
-    flagged = flagged.checkpoint(eager=True)
-    uni = flagged.where(~F.col("_stop")).groupBy(*PERIOD_KEY, "w").agg(F.count(F.lit(1)).alias("c"))
+    pairs = pairs.join(stop, "w", "left_anti").checkpoint()
+    counts = pairs.groupBy(*PERIOD_KEY, "w").agg(F.sum("c").alias("c"))
+    plurals = _plurals(counts).checkpoint()
+    uni = _folded(counts, plurals, "w").groupBy(*PERIOD_KEY, "w").agg(F.sum("c").alias("c"))
     total = uni.groupBy(*PERIOD_KEY).agg(F.sum("c").alias("total"))
-    bi = (flagged.where(~F.col("_stop") & F.col("w2").isNotNull() & ~F.col("stop2"))
-                 .groupBy(*PERIOD_KEY, F.col("w").alias("w1"), "w2").agg(F.count(F.lit(1)).alias("c12")))
+    content = pairs.where(F.col("w2").isNotNull()).join(stop.withColumnRenamed("w", "w2"), "w2", "left_anti")
+    bi = (_folded(_folded(content, plurals, "w"), plurals, "w2")
+          .groupBy(*PERIOD_KEY, F.col("w").alias("w1"), "w2").agg(F.sum("c").alias("c12")))
     u1 = uni.select(*PERIOD_KEY, F.col("w").alias("w1"), F.col("c").alias("c1"))
     u2 = uni.select(*PERIOD_KEY, F.col("w").alias("w2"), F.col("c").alias("c2"))
     scored = bi.join(u1, [*PERIOD_KEY, "w1"]).join(u2, [*PERIOD_KEY, "w2"]).join(total, PERIOD_KEY)
     scored = scored.withColumn("score", collocation_score(F.col("c1"), F.col("c2"), F.col("c12"), F.col("total")))
-    phrases = scored.where(F.col("score") > F.lit(threshold)).checkpoint(eager=True)
+    phrases = scored.where(F.col("score") > F.lit(threshold)).checkpoint()
     used = (phrases.select(*PERIOD_KEY, F.col("w1").alias("w"), "c12")
             .unionByName(phrases.select(*PERIOD_KEY, F.col("w2").alias("w"), "c12"))
             .groupBy(*PERIOD_KEY, "w").agg(F.sum("c12").alias("used")))
     singles = uni.join(used, [*PERIOD_KEY, "w"], "left").select(
-        *PERIOD_KEY, "w", (F.col("c") - F.coalesce(F.col("used"), F.lit(0))).alias("c"))
-    # Fold plurals into singulars that occur in the same period.
-    sing = singles.select(*PERIOD_KEY, F.col("w").alias("_sing"))
-    plural = F.col("w").endswith("s") & ~F.col("w").endswith("ss")
-    folded = (singles.withColumn("_sing", F.when(plural, F.expr("substring(w, 1, length(w) - 1)")))
-                     .join(sing.withColumn("_has", F.lit(True)), [*PERIOD_KEY, "_sing"], "left")
-                     .withColumn("term", F.when(F.col("_has"), F.col("_sing")).otherwise(F.col("w")))
-                     .groupBy(*PERIOD_KEY, "term").agg(F.sum("c").alias("n"))
-                     .withColumn("kind", F.lit("word")))
+        *PERIOD_KEY, F.col("w").alias("term"), (F.col("c") - F.coalesce(F.col("used"), F.lit(0))).alias("n"),
+        F.lit("word").alias("kind"))
     phrase_terms = phrases.select(*PERIOD_KEY, F.concat_ws(" ", "w1", "w2").alias("term"),
                                   F.col("c12").alias("n"), F.lit("phrase").alias("kind"))
-    terms = folded.unionByName(phrase_terms).where(F.col("n") > 0)
+    terms = singles.unionByName(phrase_terms).where(F.col("n") > 0)
     order = [F.col("n").desc(), F.col("term").asc()]
     if max_words is None:
         ranked = with_group_position(terms, PERIOD_KEY, order, name="term_rank")
