@@ -2,9 +2,10 @@
 
 import difflib
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from threadlens.functions.similarity import gestalt_ratio, history_ratios, pair_ratio
+from threadlens.functions.similarity import gestalt_ratio, gestalt_ratios, history_ratios, pair_ratio
 from threadlens.plans import authors
 
 
@@ -28,6 +29,21 @@ def test_autojunk_starts_at_200_characters():
         assert gestalt_ratio(x, y) == difflib.SequenceMatcher(None, x, y).ratio()
 
 
+def test_many_pairs_match_difflib():
+    draw = np.random.RandomState(4)
+    characters = list("ab é\U0001f600z")
+
+    def made():  # made-up text of few different characters, around the lengths where the measure changes
+        length = draw.choice([0, 1, 3, 20, 199, 200, 201, 254, 255, 256, 300])
+        return "".join(draw.choice(characters[:draw.randint(1, 7)], length))
+
+    pairs = [(made(), made()) for _ in range(1500)] + [("", "")]
+    for autojunk in (True, False):
+        want = [difflib.SequenceMatcher(None, a, b, autojunk=autojunk).ratio() for a, b in pairs]
+        assert gestalt_ratios(pairs, autojunk).tolist() == want
+    assert len(gestalt_ratios([])) == 0
+
+
 def test_udfs_match_direct_computation(spark):
     rows = [("tide", "diet"), ("diet", "tide"), (None, None), ("héllo wörld", "hello world"), ("", "x"),
             ("same text", "same text"), ("a\nb\tc", "a b c")]

@@ -4,58 +4,139 @@
 taking the longest common block (leftmost in ``a``, then in ``b``) and recursing on both
 sides. With ``autojunk`` on and ``len b >= 200``, characters occurring more than
 ``1 + len(b) // 100`` times in ``b`` cannot start a match. Two empty strings score 1.
-The measure is asymmetric. Python's standard ``difflib.SequenceMatcher`` implements
-exactly this, so the Arrow-batched UDFs below call it once per distinct pair in a batch
-(bots repeat texts); Spark does the pairing, grouping and shuffling around them.
+The measure is asymmetric. The Arrow-batched UDFs below compare all distinct pairs of a batch at once (bots repeat
+texts): the longest blocks of many pairs are found together, as array operations. Pairs with a text of more than
+255 characters are compared one by one with ``difflib.SequenceMatcher``, which implements the same measure. Spark does
+the pairing, grouping and shuffling around them.
 """
 
 from __future__ import annotations
 
 import difflib
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, functions as F
 
+LONGEST = 255  # characters; block lengths are counted in bytes
+PAIRS_AT_ONCE = 20_000
+_CELLS = 100_000  # characters of the second texts to compare in one step, so that they stay in the processor's cache
+_NEVER, _NOWHERE = 0, 1  # codes that match nothing: behind a first text's end; behind a second text's or too common
+
 
 def gestalt_ratio(a: str, b: str, autojunk: bool = True) -> float:
     """Similarity of ``a`` to ``b`` in [0, 1]; nulls count as empty text."""
     return difflib.SequenceMatcher(None, a or "", b or "", autojunk=autojunk).ratio()
 
 
+def _coded(texts: list[str], autojunk: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of all texts as small numbers, and the same with those that cannot start a match blanked."""
+    points = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
+    known, codes = np.unique(points, return_inverse=True)
+    codes = (codes + 2).astype(np.min_scalar_type(len(known) + 2))
+    starts, at = codes.copy(), 0
+    for text in texts:
+        if autojunk and len(text) >= 200:
+            own = codes[at:at + len(text)]
+            starts[at:at + len(text)][np.bincount(own)[own] > 1 + len(text) // 100] = _NOWHERE
+        at += len(text)
+    return codes, starts
+
+
+def _longest_blocks(codes, starts, a, n, b, m):
+    """The longest common block of each pair of ranges (``n`` characters from ``a``, ``m`` from ``b``): ends and size."""
+    down, across = np.arange(n.max())[:, None], np.arange(m.max())[:, None]
+    first = np.where(down < n, codes.take(a + down, mode="clip"), _NEVER).astype(codes.dtype)
+    second = np.where(across < m, starts.take(b + across, mode="clip"), _NOWHERE).astype(codes.dtype)
+    run = np.zeros((len(second) + 1, len(a)), np.uint8)  # length of the block that ends at each character of the second
+    size, end_a, end_b = np.zeros(len(a), np.uint8), np.zeros(len(a), np.int64), np.zeros(len(a), np.int64)
+    for i, chars in enumerate(first):
+        run[1:] = (run[:-1] + np.uint8(1)) * (second == chars)
+        longest = run.max(axis=0)
+        better = np.flatnonzero(longest > size)
+        if len(better):
+            size[better], end_a[better] = longest[better], i + 1
+            end_b[better] = run[:, better].argmax(axis=0)
+    size = size.astype(np.int64)
+    # Characters too common to start a match still lengthen one, on both sides.
+    grow = np.arange(len(a))
+    while len(grow := grow[(end_a[grow] > size[grow]) & (end_b[grow] > size[grow])]):
+        before = codes[(a + end_a - size - 1)[grow]] == codes[(b + end_b - size - 1)[grow]]
+        grow = grow[before]
+        size[grow] += 1
+    grow = np.arange(len(a))
+    while len(grow := grow[(end_a[grow] < n[grow]) & (end_b[grow] < m[grow])]):
+        grow = grow[codes[(a + end_a)[grow]] == codes[(b + end_b)[grow]]]
+        for grown in (size, end_a, end_b):
+            grown[grow] += 1
+    return end_a, end_b, size
+
+
+def _matched(pairs: list[tuple[str, str]], autojunk: bool) -> np.ndarray:
+    """Characters in matching blocks of each pair."""
+    texts = list(dict.fromkeys(t for pair in pairs for t in pair))
+    begin = dict(zip(texts, np.cumsum([0, *map(len, texts)]).tolist()))
+    codes, starts = _coded(texts, autojunk)
+    total = np.zeros(len(pairs), np.int64)
+    # Ranges still to compare, by the length of their first part. What is left of a range is always shorter.
+    waiting: list[list[np.ndarray]] = [[] for _ in range(2 * LONGEST.bit_length() + 1)]
+
+    def put(pair, a, n, b, m):
+        filled = (n > 0) & (m > 0)
+        ranges = np.stack([pair, a, n, b, m])[:, filled]
+        level = np.ceil(2 * np.log2(ranges[2])).astype(int)
+        for k in np.unique(level).tolist():
+            waiting[k].append(ranges[:, level == k])
+
+    put(np.arange(len(pairs)), *(np.array(x, np.int64) for x in zip(*((begin[a], len(a), begin[b], len(b)) for a, b in pairs))))
+    for level in reversed(waiting):
+        while level:
+            ranges = np.concatenate(level, axis=1)
+            level.clear()
+            ranges = ranges[:, np.argsort(-ranges[4], kind="stable")]
+            while ranges.shape[1]:
+                some = max(1, _CELLS // int(ranges[4, 0]))
+                (pair, a, n, b, m), ranges = ranges[:, :some], ranges[:, some:]
+                end_a, end_b, size = _longest_blocks(codes, starts, a, n, b, m)
+                np.add.at(total, pair, size)
+                hit = size > 0
+                pair, a, n, b, m, end_a, end_b, size = (x[hit] for x in (pair, a, n, b, m, end_a, end_b, size))
+                put(np.tile(pair, 2), np.append(a, a + end_a), np.append(end_a - size, n - end_a),
+                    np.append(b, b + end_b), np.append(end_b - size, m - end_b))
+    return total
+
+
+def gestalt_ratios(pairs: list[tuple[str, str]], autojunk: bool = True) -> np.ndarray:
+    """``gestalt_ratio`` of every pair of texts."""
+    out = np.ones(len(pairs))
+    short = [i for i, (a, b) in enumerate(pairs) if 0 < len(a) + len(b) and max(len(a), len(b)) <= LONGEST]
+    for k in range(0, len(short), PAIRS_AT_ONCE):
+        some = short[k:k + PAIRS_AT_ONCE]
+        own = [pairs[i] for i in some]
+        out[some] = 2.0 * _matched(own, autojunk) / np.array([len(a) + len(b) for a, b in own])
+    for i, (a, b) in enumerate(pairs):
+        if max(len(a), len(b)) > LONGEST:
+            out[i] = gestalt_ratio(a, b, autojunk)
+    return out
+
+
 def ratio_udf(autojunk: bool = True):
     """Arrow UDF ``(a string, b string) -> double``."""
     def ratios(a: pd.Series, b: pd.Series) -> pd.Series:
-        seen: dict = {}
-        out = []
-        for x, y in zip(a, b):
-            key = (x or "", y or "")
-            r = seen.get(key)
-            if r is None:
-                r = seen[key] = difflib.SequenceMatcher(None, key[0], key[1], autojunk=autojunk).ratio()
-            out.append(r)
-        return pd.Series(out, dtype="float64")
+        place: dict = {}
+        at = [place.setdefault((x or "", y or ""), len(place)) for x, y in zip(a, b)]
+        return pd.Series(gestalt_ratios(list(place), autojunk)[at], dtype="float64")
     return F.pandas_udf(ratios, "double")
 
 
 def ratios_to_history_udf(autojunk: bool = True):
     """Arrow UDF ``(body string, history array<string>) -> array<double>``: one ratio per history body."""
     def ratios(body: pd.Series, history: pd.Series) -> pd.Series:
-        seen: dict = {}
-        out = []
-        for a, hist in zip(body, history):
-            if hist is None:
-                out.append(None)
-                continue
-            a = a or ""
-            row = []
-            for b in hist:
-                key = (a, b or "")
-                r = seen.get(key)
-                if r is None:
-                    r = seen[key] = difflib.SequenceMatcher(None, key[0], key[1], autojunk=autojunk).ratio()
-                row.append(r)
-            out.append(row)
-        return pd.Series(out)
+        place: dict = {}
+        at = [None if hist is None else [place.setdefault((a or "", b or ""), len(place)) for b in hist]
+              for a, hist in zip(body, history)]
+        found = gestalt_ratios(list(place), autojunk)
+        return pd.Series([None if own is None else found[own] if own else [] for own in at], dtype="object")
     return F.pandas_udf(ratios, "array<double>")
 
 
