@@ -15,6 +15,7 @@ from threadlens.sources.tables import Tables, read_table
 from threadlens.streaming.features import current_features
 from threadlens.streaming.ingest import stored_comments
 from threadlens.streaming.mood import daily_mood
+from threadlens.streaming.requests import quarantined_requests, stored_verdicts
 
 
 def _feed(spark, df, folder, parts, order_col):
@@ -56,7 +57,7 @@ def test_request_stream_equals_batch(spark, odd):
     feed = os.path.join(work, "feed")
     os.makedirs(feed)
     run = dict(spark=spark, folder=feed, file_glob=None, lexicon=lex, model_path=model_path,
-               out_dir=os.path.join(work, "out"), checkpoint=os.path.join(work, "ck"), schema=reqs.schema)
+               table_path=os.path.join(work, "table"), checkpoint=os.path.join(work, "ck"), schema=reqs.schema)
     _stage(staged[:1], feed)
     streams.score_request_files(**run, max_files_per_trigger=1)
     _stage(staged[1:3], feed)
@@ -65,13 +66,12 @@ def test_request_stream_equals_batch(spark, odd):
     reqs.limit(25).coalesce(1).write.parquet(os.path.join(work, "staged", "again"))
     _stage([os.path.join(work, "staged", "again"), staged[3]], feed)
     streams.score_request_files(**run)
-    got = spark.read.parquet(os.path.join(work, "out", "verdicts"))
+    got = stored_verdicts(spark, run["table_path"])
     batch = scoring.verdicts(reqs.dropDuplicates(["request_id"]), lex, ML.load(model_path))
     assert got.count() == got.select("request_id").distinct().count() == reqs.select("request_id").distinct().count()
     assert oracle.spark_rows(got) == oracle.spark_rows(batch.select(*scoring.VERDICT_COLUMNS))
-    quarantined = spark.read.parquet(os.path.join(work, "out", "quarantine"))
-    errors = batch.where(F.col("verdict") == ML.VERDICT_ERROR)
-    assert sorted(r.request_id for r in quarantined.collect()) == sorted(r.request_id for r in errors.collect())
+    errors = batch.where(F.col("verdict") == ML.VERDICT_ERROR).select(*scoring.QUARANTINE_COLUMNS)
+    assert oracle.spark_rows(quarantined_requests(spark, run["table_path"])) == oracle.spark_rows(errors)
     assert errors.count() > 0
 
 

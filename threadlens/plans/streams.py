@@ -23,12 +23,12 @@ from threadlens.streaming import requests as RS
 
 
 def score_request_files(spark: SparkSession, folder: str, file_glob: str | None, lexicon: Lexicon,
-                        model_path: str, out_dir: str, checkpoint: str, schema,
-                        max_files_per_trigger: int | None = None) -> dict[str, str]:
-    """Score the request files in ``folder`` not yet seen by ``checkpoint``; append to ``out_dir``."""
+                        model_path: str, table_path: str, checkpoint: str, schema,
+                        max_files_per_trigger: int | None = None) -> str:
+    """Score the request files in ``folder`` not yet seen by ``checkpoint``; append to ``table_path``."""
     stream = parquet_stream(spark, folder, schema, file_glob, max_files_per_trigger)
-    RS.run_until_caught_up(RS.start_scoring(stream, lexicon, ML.load(model_path), out_dir, checkpoint))
-    return {"verdicts": f"{out_dir}/verdicts", "quarantine": f"{out_dir}/quarantine"}
+    RS.run_until_caught_up([RS.start_scoring(stream, lexicon, ML.load(model_path), table_path, checkpoint)])
+    return table_path
 
 
 def request_stream_scoring(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
@@ -38,9 +38,9 @@ def request_stream_scoring(spark: SparkSession, base_dir: str, model_path: str |
     lex = Lexicon.from_table(Tables(spark, base_dir).sentiment_lexicon)
     run = work_path(spark, "request_stream")
     schema = read_table(spark, base_dir, "score_requests").schema
-    paths = score_request_files(spark, base_dir, "score_requests.parquet", lex, model_path, f"{run}/out",
+    table = score_request_files(spark, base_dir, "score_requests.parquet", lex, model_path, f"{run}/table",
                                 f"{run}/checkpoint", schema)
-    return spark.read.parquet(paths["verdicts"])
+    return RS.stored_verdicts(spark, table)
 
 
 def ingest_comment_files(spark: SparkSession, folder: str, file_glob: str | None, table_path: str,
