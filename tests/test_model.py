@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tests.conftest import data_root
 from threadlens.operators import metrics as M
 from threadlens.operators import model as ML
+from threadlens.operators import sampling as S
+from threadlens.plans import labels as LP
 from threadlens.plans import model as MP
 from threadlens.plans import scoring
 from threadlens.sources.tables import Tables
@@ -176,6 +178,28 @@ def test_one_training_run_serves_all_jobs(spark, sf001, monkeypatch):
     assert len(runs) <= 1
 
 
+def test_depth_is_tuned_on_unseen_authors(spark, rows, tmp_path):
+    # Made-up authors with several rows each, one of them with a third of all rows.
+    number = F.abs(F.xxhash64("link_id"))
+    named = rows.withColumn("author", F.when(number % 3 == 0, "busy").otherwise(F.concat(F.lit("u"), number % 40)))
+    paths = MP.tune_depth(named, str(tmp_path), depths=(1, 3), min_rows_per_leaf=20)
+    folds = {r.author: r.fold for r in spark.read.parquet(paths["folds"]).collect()}
+    people = named.select("author", "target", *ML.MODEL_INPUTS).collect()
+    assert folds.keys() == {r.author for r in people} and spark.read.parquet(paths["folds"]).count() == len(folds)
+    scores = {(r.depth, r.fold): r for r in spark.read.parquet(paths["scores"]).collect()}
+    assert scores.keys() == {(d, f) for d in (1, 3) for f in folds.values()}
+    for (_, fold), r in scores.items():
+        assert r.test_rows == sum(folds[p.author] == fold for p in people)
+        assert r.test_authors == sum(f == fold for f in folds.values())
+    mean = {d: sum(r.mcc for (depth, _), r in scores.items() if depth == d) / len(set(folds.values())) for d in (1, 3)}
+    assert {d for (d, _), r in scores.items() if r.chosen} == {3} and mean[3] > mean[1]
+    fold = folds["busy"]
+    dealt = named.withColumn("fold", S.fold_of_author(MP.TUNING_FOLDS, LP.SPLIT_SEED))
+    alone = ML.predict(ML.fit(dealt.where(F.col("fold") != fold), max_depth=3, min_rows_per_leaf=20), dealt.where(F.col("fold") == fold))
+    assert abs(M.mcc(alone).first().mcc - scores[3, fold].mcc) < 1e-12
+    assert ML.tree_of(ML.load(paths["model"])).depth <= 3
+
+
 def test_wide_classifier_labels_every_parsable_row(spark, sf001):
     out = MP.wide_classifier_training(spark, sf001).cache()
     table = Tables(spark, sf001).labelled_comments

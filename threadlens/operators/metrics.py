@@ -57,24 +57,24 @@ def mcc_from_counts(counts: DataFrame) -> DataFrame:
     return sums.select(F.when(den > 0, (F.col("c") * s - F.col("pt")) / den).otherwise(F.lit(0.0)).alias("mcc"))
 
 
-def overall_from_counts(counts: DataFrame, labels=LABELS) -> DataFrame:
-    """One row from (target, status, n): rows, accuracy, MCC and the unweighted mean F1 over ``labels``."""
-    c = counts.select("target", "status", F.col("n").cast("double").alias("n"))
-    per_class = (c.select(F.col("target").alias("k"), F.col("n").alias("t"), F.lit(0.0).alias("p"),
+def overall_from_counts(counts: DataFrame, labels=LABELS, by: tuple[str, ...] = ()) -> DataFrame:
+    """One row (per value of ``by``) from (target, status, n): rows, accuracy, MCC and the unweighted mean F1 over ``labels``."""
+    c = counts.select(*by, "target", "status", F.col("n").cast("double").alias("n"))
+    per_class = (c.select(*by, F.col("target").alias("k"), F.col("n").alias("t"), F.lit(0.0).alias("p"),
                           F.when(F.col("target") == F.col("status"), F.col("n")).otherwise(F.lit(0.0)).alias("ok"))
-                 .unionByName(c.select(F.col("status").alias("k"), F.lit(0.0).alias("t"), F.col("n").alias("p"),
+                 .unionByName(c.select(*by, F.col("status").alias("k"), F.lit(0.0).alias("t"), F.col("n").alias("p"),
                                        F.lit(0.0).alias("ok")))
-                 .groupBy("k").agg(F.sum("t").alias("t"), F.sum("p").alias("p"), F.sum("ok").alias("ok")))
+                 .groupBy(*by, "k").agg(F.sum("t").alias("t"), F.sum("p").alias("p"), F.sum("ok").alias("ok")))
     prec = F.coalesce(F.try_divide(F.col("ok"), F.col("p")), F.lit(0.0))
     rec = F.coalesce(F.try_divide(F.col("ok"), F.col("t")), F.lit(0.0))
     f1 = F.when(prec + rec > 0, 2 * prec * rec / (prec + rec)).otherwise(F.lit(0.0))
     in_labels = F.col("k").isin(*labels)
-    sums = per_class.agg(F.sum("t").alias("s"), F.sum("ok").alias("c"), F.sum(F.col("t") * F.col("p")).alias("pt"),
+    sums = per_class.groupBy(*by).agg(F.sum("t").alias("s"), F.sum("ok").alias("c"), F.sum(F.col("t") * F.col("p")).alias("pt"),
                          F.sum(F.col("p") * F.col("p")).alias("pp"), F.sum(F.col("t") * F.col("t")).alias("tt"),
                          F.sum(F.when(in_labels, f1).otherwise(F.lit(0.0))).alias("f1_sum"))
     s = F.coalesce(F.col("s"), F.lit(0.0))
     den = F.sqrt((s * s - F.col("pp")) * (s * s - F.col("tt")))
-    return sums.select(s.cast("long").alias("rows"),
+    return sums.select(*by, s.cast("long").alias("rows"),
                        F.coalesce(F.try_divide(F.col("c"), s), F.lit(0.0)).alias("accuracy"),
                        F.when(den > 0, (F.col("c") * s - F.col("pt")) / den).otherwise(F.lit(0.0)).alias("mcc"),
                        (F.coalesce(F.col("f1_sum"), F.lit(0.0)) / F.lit(float(len(labels)))).alias("macro_f1"))

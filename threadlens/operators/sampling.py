@@ -77,3 +77,8 @@ def split_by_author(df: DataFrame, test_fraction: float, seed: int, author: str
     """
     u = F.pmod(F.xxhash64(F.lit(seed), F.col(author)), F.lit(1_000_000)) / 1_000_000.0
     return df.withColumn(name, F.when(u < F.lit(test_fraction), "test").otherwise("train"))
+
+
+def fold_of_author(folds: int, seed: int, author: str = "author"):
+    """The fold, from 1 to ``folds``, that all rows of an author belong to."""
+    return (F.pmod(F.xxhash64(F.lit(seed), F.col(author)), F.lit(folds)) + 1).cast("int")

@@ -256,6 +256,46 @@ def model_save_load(spark: SparkSession, base_dir: str) -> DataFrame:
         "author", "link_id", "created_utc", "status")
 
 
+TUNING_DEPTHS = (2, 3, 4, 5, 6)
+TUNING_FOLDS = 5
+
+
+def tune_depth(rows: DataFrame, out_dir: str, depths: tuple[int, ...] = TUNING_DEPTHS, folds: int = TUNING_FOLDS,
+               seed: int = LP.SPLIT_SEED, **tree_params) -> dict[str, str]:
+    """Try tree depths on authors that the tree has not seen; every output is a folder below ``out_dir``.
+
+    Authors are dealt to folds. Each fold is judged by trees fitted on the others. The depth with the best mean
+    MCC is chosen (the smaller on a tie) and its tree fitted on all ``rows``. Writes each author's fold, the scores
+    and that model.
+    """
+    spark = rows.sparkSession
+    dealt = rows.withColumn("fold", S.fold_of_author(folds, seed))
+    dealt = spark.read.parquet(write_table(dealt, f"{out_dir}/rows"))
+    authors = spark.read.parquet(write_table(dealt.select("author", "fold").distinct(), f"{out_dir}/folds"))
+    for fold in range(1, folds + 1):
+        own, others = dealt.where(F.col("fold") == fold), dealt.where(F.col("fold") != fold)
+        if own.isEmpty() or others.isEmpty():
+            continue
+        for depth in depths:
+            judged = ML.predict(ML.fit(others, max_depth=depth, **tree_params), own)
+            counts = judged.groupBy("fold", "target", "status").agg(F.count(F.lit(1)).alias("n"))
+            write_table(counts.withColumn("depth", F.lit(depth)), f"{out_dir}/counts", mode="append")
+    scores = M.overall_from_counts(spark.read.parquet(f"{out_dir}/counts"), by=("depth", "fold")).checkpoint()
+    means = scores.groupBy("depth").agg(F.round(F.avg("mcc"), 12).alias("mean"))
+    chosen = means.orderBy(F.col("mean").desc(), "depth").first().depth
+    sizes = authors.groupBy("fold").agg(F.count(F.lit(1)).alias("test_authors"))
+    table = scores.join(sizes, "fold").select("depth", "fold", F.col("rows").alias("test_rows"), "test_authors", "accuracy", "mcc",
+                                              (F.col("depth") == chosen).alias("chosen"))
+    return {"scores": write_table(table, f"{out_dir}/scores"), "folds": f"{out_dir}/folds",
+            "model": ML.save(ML.fit(dealt, max_depth=chosen, **tree_params), f"{out_dir}/model")}
+
+
+def classifier_depth_tuning(spark: SparkSession, base_dir: str, depths: tuple[int, ...] = TUNING_DEPTHS) -> DataFrame:
+    """How well trees of several depths label the comments of accounts they have not seen, and the depth to use."""
+    rows = spark.read.parquet(classifier(spark, base_dir)["training_rows"])
+    return spark.read.parquet(tune_depth(rows, work_path(spark, "depth_tuning"), depths)["scores"])
+
+
 WIDE_COLUMNS = ["author", "link_id", "created_utc", *ML.WIDE_INPUTS, "target", "split", "status"]
 
 
