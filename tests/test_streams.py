@@ -75,6 +75,20 @@ def test_request_stream_equals_batch(spark, odd):
     assert errors.count() > 0
 
 
+def _in_folders(spark, base, tmp_path, *names):
+    """A copy of the tables ``names`` in which each is a folder of several Parquet files."""
+    for name in names:
+        read_table(spark, base, name).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    return str(tmp_path)
+
+
+def test_ingest_reads_tables_of_several_files(spark, odd, tmp_path):
+    split = _in_folders(spark, odd, tmp_path, "author_comments")
+    want = oracle.spark_rows(authors.comment_dedup(spark, odd).select("author", "link_id", "created_utc"))
+    for base in (odd, split):
+        assert oracle.spark_rows(streams.author_comment_ingest(spark, base).select("author", "link_id", "created_utc")) == want
+
+
 @pytest.mark.parametrize("newest_first", [False, True])
 def test_ingest_in_runs_equals_dedup(spark, odd, newest_first):
     raw = read_table(spark, odd, "author_comments")
