@@ -89,6 +89,12 @@ def test_ingest_reads_tables_of_several_files(spark, odd, tmp_path):
         assert oracle.spark_rows(streams.author_comment_ingest(spark, base).select("author", "link_id", "created_utc")) == want
 
 
+def test_author_features_read_tables_of_several_files(spark, odd, tmp_path):
+    split = _in_folders(spark, odd, tmp_path, "author_comments", "sentiment_lexicon")
+    want = oracle.spark_rows(authors.live_history_features(spark, odd))
+    assert oracle.spark_rows(streams.author_feature_stream(spark, split)) == want
+
+
 @pytest.mark.parametrize("newest_first", [False, True])
 def test_ingest_in_runs_equals_dedup(spark, odd, newest_first):
     raw = read_table(spark, odd, "author_comments")
