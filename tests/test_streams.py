@@ -95,6 +95,13 @@ def test_author_features_read_tables_of_several_files(spark, odd, tmp_path):
     assert oracle.spark_rows(streams.author_feature_stream(spark, split)) == want
 
 
+def test_daily_mood_reads_tables_of_several_files(spark, odd, tmp_path):
+    split = _in_folders(spark, odd, tmp_path, "thread_comments", "archive_posts", "sentiment_lexicon")
+    days = [{(r.community, r.comment_date): (r.comments, r.negative_comments) for r in found.collect()}
+            for found in (streams.community_sentiment_stream(spark, base) for base in (odd, split))]
+    assert days[0] == days[1] and days[0]
+
+
 @pytest.mark.parametrize("newest_first", [False, True])
 def test_ingest_in_runs_equals_dedup(spark, odd, newest_first):
     raw = read_table(spark, odd, "author_comments")
