@@ -102,6 +102,13 @@ def test_daily_mood_reads_tables_of_several_files(spark, odd, tmp_path):
     assert days[0] == days[1] and days[0]
 
 
+def test_request_stream_reads_tables_of_several_files(spark, odd, tmp_path):
+    split = _in_folders(spark, odd, tmp_path, "score_requests", "sentiment_lexicon")
+    model_path = _small_model(spark, odd)
+    want = oracle.spark_rows(scoring.request_scoring_batch(spark, odd, model_path))
+    assert oracle.spark_rows(streams.request_stream_scoring(spark, split, model_path)) == want
+
+
 @pytest.mark.parametrize("newest_first", [False, True])
 def test_ingest_in_runs_equals_dedup(spark, odd, newest_first):
     raw = read_table(spark, odd, "author_comments")
