@@ -3,7 +3,7 @@
 import numpy as np
 
 from threadlens.functions.sentiment import _WHITESPACE
-from threadlens.operators.copies import copied_comments
+from threadlens.operators.copies import copied_comments, part_index, similar_sets
 from threadlens.plans import authors
 
 
@@ -60,6 +60,17 @@ def test_large_group_of_near_copies_stays_whole(spark):
     assert _found(copied_comments(df), rows) == {frozenset(range(1500))}
 
 
+def test_index_of_common_words_holds_numbers_and_finds_every_pair(spark):
+    draw = np.random.RandomState(4)
+    rows = []
+    for i in range(0, 3000, 2):  # made-up sets of few different words, each with a copy that swaps one word
+        own = draw.choice(80, 21, replace=False)
+        rows += [(i, [f"w{k}" for k in own[:20]]), (i + 1, [f"w{k}" for k in own[1:]])]
+    sets = spark.createDataFrame(rows, "set_id long, words array<string>").cache()
+    assert {kind for _, kind in part_index(sets).dtypes} == {"bigint"}
+    assert {(r.a, r.b) for r in similar_sets(sets).collect()} >= {(i, i + 1) for i in range(0, 3000, 2)}
+
+
 def test_stored_comments_match_all_pairs(spark, odd):
     stored = authors.comment_dedup(spark, odd).select("author", "link_id", "created_utc", "body").collect()
     rows = [(r.author, (r.link_id, r.created_utc), r.body) for r in stored]
