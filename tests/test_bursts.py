@@ -2,6 +2,8 @@
 
 import datetime
 
+from pyspark.sql import functions as F
+
 from threadlens.operators.authors import posting_bursts
 
 
@@ -12,3 +14,13 @@ def test_a_pause_of_exactly_the_limit_belongs_to_the_burst(spark):
     df = spark.createDataFrame([*rows[::-1], ("a", "t3_9", None)], "author string, link_id string, created_utc timestamp")
     found = {(r.author, (r.burst_start - start).seconds, (r.burst_end - start).seconds, r.comments, r.posts) for r in posting_bursts(df).collect()}
     assert found == {("a", 0, 3600, 3, 2), ("a", 5401, 5401, 2, 2), ("B", 0, 0, 2, 2)}
+
+
+def test_a_busy_author_is_put_in_order_by_stretches_of_time(spark):
+    start = datetime.datetime(2024, 5, 1)
+    rows = spark.range(20_000).select(F.lit("a").alias("author"), (F.col("id") % 7).cast("string").alias("link_id"),
+                                      F.timestamp_seconds(F.col("id") * 10 + int(start.replace(tzinfo=datetime.UTC).timestamp())).alias("created_utc"))
+    found = posting_bursts(rows)
+    assert [(r.burst_end - r.burst_start, r.comments, r.posts) for r in found.collect()] == [(datetime.timedelta(seconds=199_990), 20_000, 7)]
+    # Session windows merge a burst comment by comment, in time that grows with the square of its length.
+    assert "session_window" not in found._jdf.queryExecution().toString()
