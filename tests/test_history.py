@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.test_sentiment import python_polarity
 from threadlens.functions.sentiment import Lexicon
+from threadlens.operators.history import similarity_pairs
 from threadlens.plans import authors, dump
 from threadlens.sources.tables import Tables
 
@@ -139,3 +140,9 @@ def test_history_orders(spark):
     for order, first in (("body", "t3_2"), ("time", "t3_1"), ("newest_first", "t3_3")):
         got = {r.link_id: r.history_size for r in attach_history(rows, order).collect()}
         assert got[first] == 0 and sorted(got.values()) == [0, 1, 2]
+
+
+def test_texts_are_compared_in_many_tasks(spark, odd):
+    pairs = similarity_pairs(authors.recent(spark, odd))
+    assert pairs.rdd.getNumPartitions() > spark.sparkContext.defaultParallelism
+    assert pairs.count() == authors.history_pairs(spark, odd).count() > 0
