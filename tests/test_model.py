@@ -200,6 +200,22 @@ def test_depth_is_tuned_on_unseen_authors(spark, rows, tmp_path):
     assert ML.tree_of(ML.load(paths["model"])).depth <= 3
 
 
+def test_cut_trees_equal_shallower_ones(rows):
+    deep = ML.fit(rows, max_depth=4, min_rows_per_leaf=20)
+    cut = ML.predict_by_depth(deep, rows.select("link_id", *ML.MODEL_INPUTS), (0, 1, 2, 4)).collect()
+    for depth in (0, 1, 2, 4):
+        alone = ML.predict(ML.fit(rows, max_depth=depth, min_rows_per_leaf=20), rows)
+        assert sorted((r.link_id, r.status) for r in cut if r.depth == depth) == sorted((r.link_id, r.status) for r in alone.collect())
+
+
+def test_each_fold_is_fitted_once(spark, rows, tmp_path, monkeypatch):
+    fitted, fit = [], ML.fit
+    monkeypatch.setattr(ML, "fit", lambda *args, **params: fitted.append(params["max_depth"]) or fit(*args, **params))
+    named = rows.withColumn("author", F.concat(F.lit("u"), F.abs(F.xxhash64("link_id")) % 40))
+    MP.tune_depth(named, str(tmp_path), depths=(1, 3), min_rows_per_leaf=20)
+    assert fitted[:-1] == [3] * MP.TUNING_FOLDS
+
+
 def test_wide_classifier_labels_every_parsable_row(spark, sf001):
     out = MP.wide_classifier_training(spark, sf001).cache()
     table = Tables(spark, sf001).labelled_comments
