@@ -38,8 +38,8 @@ def start_daily_mood(stream: DataFrame, posts: DataFrame, lexicon: Lexicon, tabl
                      available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Keep the daily table at ``table_path`` current with the comments of ``stream``."""
     def revise(totals: DataFrame, batch: int) -> None:
-        # At most one row per community and day: one file a batch.
-        totals.withColumn("revision", F.lit(batch).cast("long")).coalesce(1).write.mode("append").parquet(table_path)
+        # The totals are few, so they are gathered in few files, but only after many tasks have updated the state.
+        totals.withColumn("revision", F.lit(batch).cast("long")).hint("rebalance").write.mode("append").parquet(table_path)
 
     writer = (daily_totals(stream, posts, lexicon).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(revise))
