@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.test_sentiment import python_polarity
 from threadlens.functions.sentiment import Lexicon
-from threadlens.operators.history import similarity_pairs
+from threadlens.operators.history import live_features, similarity_pairs
 from threadlens.plans import authors, dump
 from threadlens.sources.tables import Tables
 
@@ -146,3 +146,10 @@ def test_texts_are_compared_in_many_tasks(spark, odd):
     pairs = similarity_pairs(authors.recent(spark, odd))
     assert pairs.rdd.getNumPartitions() > spark.sparkContext.defaultParallelism
     assert pairs.count() == authors.history_pairs(spark, odd).count() > 0
+
+
+def test_features_deal_comments_once(spark):
+    rows = spark.createDataFrame([], "author string, link_id string, created_utc timestamp, body string, score double, "
+                                     "num_comments double, controversiality double, ups double")
+    plan = live_features(rows, Lexicon({}, {}, set()))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
