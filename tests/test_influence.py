@@ -45,3 +45,11 @@ def test_influence_circles_slowly(spark):
 def test_no_links_no_rows(spark):
     none = spark.createDataFrame([(1, 1, None, "a")], "post_id long, comment_id long, parent_id long, author string")
     assert influence(answer_links(none)).count() == 0
+
+
+def test_few_rounds_are_enough(spark, odd, monkeypatch):
+    links = answer_links(Tables(spark, odd).thread_comments)
+    kept, checkpoint = [], type(links).checkpoint
+    monkeypatch.setattr(type(links), "checkpoint", lambda df, *args: kept.append(df) or checkpoint(df, *args))
+    assert influence(links).count() > 0
+    assert 3 < len(kept) < 30  # one per round and three before them
