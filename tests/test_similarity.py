@@ -5,7 +5,9 @@ import difflib
 import numpy as np
 from pyspark.sql import functions as F
 
-from threadlens.functions.similarity import gestalt_ratio, gestalt_ratios, history_ratios, pair_ratio
+from threadlens.functions import similarity
+from threadlens.functions.similarity import (gestalt_ratio, gestalt_ratios, history_ratios, pair_ratio,
+                                             with_ratios_to_earlier)
 from threadlens.plans import authors
 
 
@@ -56,6 +58,32 @@ def test_udfs_match_direct_computation(spark):
     assert got == [[0.25, 0.0, 1.0], [], None]
 
 
+def test_ratios_to_earlier_texts_of_the_group(spark, monkeypatch):
+    # Made-up texts: several batches and parts of batches per group, repeated, empty and missing ones.
+    monkeypatch.setattr(similarity, "_HELD_PAIRS", 7)
+    texts = ["tide", None, "diet", "", "tide", "edit it", "x" * 300, "a tide", None, "tied"]
+    rows = [(g, n, t, (g + n) % 3 > 0) for g in range(5) for n, t in enumerate(texts[g:] + texts[:g])]
+    df = spark.createDataFrame(rows, "g int, n long, body string, asked boolean").repartition(3, "g")
+    batch = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
+    try:
+        got = {(r.g, r.n): r for r in with_ratios_to_earlier(df, ["g"], "n", wanted="asked").collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+    assert len(got) == len(rows)
+    for g, n, text, asked in rows:
+        earlier = [t for h, m, t, _ in rows if h == g and m < n and t is not None]
+        assert got[g, n].body == text
+        assert got[g, n].ratios == ([gestalt_ratio(text, t) for t in earlier] if asked else [])
+
+
+def test_many_seeds_are_compared_in_parts(monkeypatch):
+    monkeypatch.setattr(similarity, "_SEEDS_AT_ONCE", 500)
+    monkeypatch.setattr(similarity, "_SLOTS", 3)
+    pairs = [("ab" * i + "c" * j, "ba" * j + "abc" * i) for i in range(1, 9) for j in range(1, 9)]
+    assert gestalt_ratios(pairs).tolist() == [difflib.SequenceMatcher(None, a, b).ratio() for a, b in pairs]
+
+
 def test_self_similarity_pairs_match_difflib(spark, sf0001):
     pairs = authors.self_similarity_pairs(spark, sf0001)
     hist = authors._with_history(spark, sf0001)
