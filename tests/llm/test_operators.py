@@ -11,7 +11,7 @@ import pytest
 
 import corpus_pipeline
 from threadlens.llm import (byte_bpe, embedding_dedup, fingerprints, language_id, line_dedup, ngram_join, packing,
-                            range_coder, substring_dedup, token_counts, token_files)
+                            pieces, range_coder, substring_dedup, token_counts, token_files)
 from threadlens.session import work_path
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -177,6 +177,17 @@ def test_token_files_round_trip(spark, docs, nothing):
     assert [r.doc_id for r in rows[1:]] == sorted(r.doc_id for r in rows[1:])
 
 
+def test_words_are_merged_once_whatever_stands_beside_them():
+    encoder, asked = pieces.PieceEncoder(pieces.tokenizer_pieces(BPE)._encode, at_words=True), []
+    encode = encoder._encode
+    encoder._encode = lambda new: asked.extend(new) or encode(new)
+    texts = ["a wordy, wordy. (wordy) wordy!\nwordy", "", "it's 'tis été, × ×, 3rd\xa0 x \u3000 y\n\nz  <|endoftext|>", " wordy"]
+    ids, lengths = encoder.encode_texts(texts)
+    assert sorted(p for p in asked if "wordy" in p) == [" wordy", "wordy"]
+    assert ids.astype("<u4").tobytes() == b"".join(_ids(t, 0)[:-4] for t in texts)
+    assert lengths.tolist() == [len(_ids(t, 0)) // 4 - 1 for t in texts]
+
+
 def test_packing_places_every_token_once(docs, nothing):
     rows = packing.pack_documents(docs.dropDuplicates(["doc_id"]), BPE).collect()
     by_doc, by_sequence = {}, {}

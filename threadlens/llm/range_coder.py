@@ -1,94 +1,48 @@
-"""An adaptive range coder for token ids that codes many independent blocks side by side.
+"""A context-mixing coder for token ids that codes many independent blocks side by side.
 
-Three predictors share the coder's range for each id. The order-2 and order-1 predictors name one id from
-the last two ids and the last id; each gets a share that grows with its run of successes. The order-0
-predictor holds the counts of the block's recent ids. A last share covers ids that are new to the block.
-An id is coded in the share of the highest order that predicts it, so frequent continuations cost a
-fraction of a bit.
+Three predictors share the range for each id. The order-2 and order-1 predictors name one id each: the one that
+last followed the same two ids, or the same id. How much of the range it gets depends on their latest three
+guesses there. The order-0 predictor spreads the rest over the block's ids by how often they occur. An id's
+share is the sum of what all three give it, so frequent continuations cost a fraction of a bit.
 
-Every block starts from an empty model and is coded on its own. All blocks of a call advance one id at a
-time together, so each step is a handful of array operations over the blocks.
+A block's code begins with its ids and their counts; the rest is one number per block, kept in 64 bits and moved
+out by 32 bits at a time (range asymmetric numeral systems, which encode from the last id to the first).
+Every block is coded on its own. An encoder knows all ids and finds a block's predictions at once; a decoder
+advances all blocks of a call one id at a time together, in array operations over the blocks.
 """
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 
 BLOCK_IDS = 8_192
 LANES = 1_280
-ID_BITS = 16
 
+_SLOT_BITS = 13  # a block's ids lie on this many slots; an id is known by its first one
+_SLOTS = 1 << _SLOT_BITS
 _TOTAL_BITS = 24
 _TOTAL = 1 << _TOTAL_BITS
-_ORDER1_BITS, _ORDER2_BITS = 11, 12
-_WINDOW_BITS = 11
-_ID_MASK = (1 << 20) - 1
-_U32, _UNIT = np.uint64(32), np.uint64(_TOTAL_BITS)
-_LOW_WORD, _WORD = np.uint64(0xFFFFFFFF), np.uint64(1 << 32)
-# Share of the range, in 128ths, that a predictor gets after so many net successes.
-_SHARE = np.array([3, 32, 56, 72, 84, 92, 98, 102, 106, 108, 110, 112, 114, 116, 118, 120], np.int32)
-# Net successes after a miss (even positions) and after a hit (odd positions).
-_NEXT = np.array([n for t in range(16) for n in (t >> 1, min(t + 1, 15))], np.int32)
-
-
-def _refresh_steps(length: int) -> dict[int, int]:
-    """When the order-0 counts are rebuilt, and from how many recent ids (as a power of two)."""
-    steps = {1 << k: k for k in range(5, _WINDOW_BITS + 1)}
-    steps |= {t: _WINDOW_BITS for t in range(2 << _WINDOW_BITS, length, 1 << _WINDOW_BITS)}
-    return {t: k for t, k in steps.items() if t < length}
-
-
-class _Model:
-    """Predictions of all lanes for their next id, and what was learnt from the ids so far."""
-
-    def __init__(self, lanes: int):
-        lane = np.arange(lanes, dtype=np.int32)
-        self.base1, self.base2 = lane << _ORDER1_BITS, lane << _ORDER2_BITS
-        self.first = np.zeros(lanes << _ORDER1_BITS, np.int32)
-        self.second = np.zeros(lanes << _ORDER2_BITS, np.int32)
-        self.last = np.zeros(lanes, np.int32)
-        self.mixed = np.zeros(lanes, np.int32)
-        self.bits = -1
-        self.set_news(np.full(lanes, 200, np.int32))
-
-    def set_news(self, step: np.ndarray) -> None:
-        """``step``: the range, in units of a 256th over all ids, that each id new to the block gets."""
-        self.step, self.known = step, _TOTAL - (step << ID_BITS)
-
-    def refresh(self, bits: int, recent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Order-0 counts of each lane's ``recent`` ids: the ids in order, and the first slot and number of
-        slots of each slot's id. Ids seen only once there tell how many new ones to expect."""
-        ids = np.sort(recent, axis=1)
-        n = ids.shape[1]
-        opens = np.ones(ids.shape, bool)
-        opens[:, 1:] = ids[:, 1:] != ids[:, :-1]
-        at = np.flatnonzero(opens)
-        sizes = np.diff(np.append(at, ids.size))
-        once = np.bincount(at[sizes == 1] // n, minlength=len(ids))
-        self.bits = bits
-        self.set_news(np.clip(once * 200 // n, 2, 200).astype(np.int32))
-        return (ids, np.repeat((at % n).astype(np.int32), sizes).reshape(ids.shape),
-                np.repeat(sizes.astype(np.int32), sizes).reshape(ids.shape))
-
-    def predict(self, m: int) -> None:
-        """Shares of the range for the first ``m`` lanes."""
-        mixed = self.last[:m] * 20_011
-        self.at1 = self.base1[:m] + ((mixed >> 5) & ((1 << _ORDER1_BITS) - 1))
-        self.at2 = self.base2[:m] + (((mixed + self.mixed[:m]) >> 7) & ((1 << _ORDER2_BITS) - 1))
-        self.mixed[:m] = mixed >> 3
-        self.cell1, self.cell2 = self.first.take(self.at1), self.second.take(self.at2)
-        self.run1, self.run2 = self.cell1 >> 20, self.cell2 >> 20
-        self.id1, self.id2 = self.cell1 & _ID_MASK, self.cell2 & _ID_MASK
-        known = self.known[:m]
-        self.share2 = known * _SHARE.take(self.run2) >> 7
-        self.share12 = self.share2 + ((known - self.share2) * _SHARE.take(self.run1) >> 7)
-        if self.bits >= 0:
-            self.slot = (known - self.share12) >> self.bits
-
-    def learn(self, ids: np.ndarray, is1: np.ndarray, is2: np.ndarray) -> None:
-        self.first[self.at1] = np.where(self.run1 > 0, self.id1, ids) | (_NEXT.take(self.run1 * 2 + is1) << 20)
-        self.second[self.at2] = np.where(self.run2 > 0, self.id2, ids) | (_NEXT.take(self.run2 * 2 + is2) << 20)
-        self.last[:len(ids)] = ids
+_MIX = 1_029  # spreads the id before the last over the order-2 cells
+_U32, _UNIT, _TOP = np.uint64(32), np.uint64(_TOTAL_BITS), np.uint64(64 - _TOTAL_BITS)
+_WORD = np.uint64(1 << 32)
+# How likely a guess is right after the latest three in its place (1: the last was right, 2: the one before, 4).
+_TRUST = np.array([0.03, 0.35, 0.2, 0.6, 0.15, 0.5, 0.4, 0.93])
+
+
+def _shares() -> tuple[np.ndarray, np.ndarray]:
+    """Shares of orders 1 and 2, and the size of a slot as a power of two, by order 1's latest guesses + 8 * order 2's."""
+    second, first = np.repeat(_TRUST, 8), np.tile(_TRUST, 8)
+    first = (1 - second) * first
+    bits = np.rint(np.log2((1 - first - second) * _TOTAL / _SLOTS)).astype(np.int64)
+    bits = np.minimum(bits, _TOTAL_BITS - _SLOT_BITS)
+    guessed = _TOTAL - (_SLOTS << bits)
+    of_second = (guessed * second / (first + second)).astype(np.int64)
+    return np.array([guessed - of_second, of_second]), bits
+
+
+_SHARES, _SLOT_SIZE = _shares()
 
 
 def _in_lanes(run, items: list, lengths: list[int]) -> list:
@@ -103,7 +57,7 @@ def _in_lanes(run, items: list, lengths: list[int]) -> list:
 
 
 def encode_blocks(blocks: list[np.ndarray]) -> list[bytes]:
-    """Code each block of ids below 65,536; its length is not part of the code."""
+    """Code each block of at most ``BLOCK_IDS`` ids below 65,536; its length is not part of the code."""
     return _in_lanes(_encode, blocks, [len(b) for b in blocks])
 
 
@@ -117,114 +71,136 @@ def _active(lengths: np.ndarray, steps: int) -> list[int]:
     return (len(lengths) - np.searchsorted(lengths[::-1], np.arange(steps), side="right")).tolist()
 
 
+def _first_slots(counts: np.ndarray) -> np.ndarray:
+    """Where each id's slots begin, and the end of the last; every id has at least one."""
+    ends = np.cumsum(np.append(0, counts), dtype=np.int64)
+    return ends * _SLOTS // max(1, int(ends[-1]))
+
+
+def _guesses(cells: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each id of a block the one before it in the same cell (or 0), and which of the three guesses before were right."""
+    order = np.argsort(cells, kind="stable")
+    cells, ids = cells[order], ids[order]
+    same = cells[1:] == cells[:-1]
+    guess, right = np.zeros((2, len(ids)), np.uint16)
+    guess[1:] = ids[:-1] * same
+    past = guess == ids
+    for bit in range(3):
+        past[1:] = past[:-1] & same
+        past[:1] = False
+        right += past * np.uint16(1 << bit)
+    out = np.empty((2, len(ids)), np.uint16)
+    out[0, order], out[1, order] = guess, right
+    return out[0], out[1]
+
+
+def _intervals(ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the share of each id of a block begins in the range, and its size."""
+    before = np.zeros(len(ids) + 2, np.uint16)
+    before[2:] = ids
+    last, older = before[1:-1], before[:-2]
+    id1, right1 = _guesses(last, ids)
+    id2, right2 = _guesses((last + older * np.uint16(_MIX)) & np.uint16(_SLOTS - 1), ids)
+    right = (right1 + right2 * np.uint16(8)).astype(np.intp)
+    share1, share2, bits = (table.astype(np.int32).take(right) for table in (*_SHARES, _SLOT_SIZE))
+    begins = (ids.astype(np.int32) << bits) + (ids > id1) * share1 + (ids > id2) * share2
+    return begins, (counts.astype(np.int32) << bits) + (ids == id1) * share1 + (ids == id2) * share2
+
+
+def _first_slots(counts: np.ndarray) -> np.ndarray:
+    """Where each id's slots begin, and the end of the last; every id has at least one."""
+    ends = np.cumsum(np.append(0, counts), dtype=np.int64)
+    return ends * _SLOTS // max(1, int(ends[-1]))
+
+
 def _encode(blocks: list[np.ndarray], lengths: np.ndarray) -> list[bytes]:
     n, steps = len(blocks), int(lengths.max(initial=0))
-    ids = np.zeros((n, steps), np.uint16)
-    for row, b in zip(ids, blocks):
-        row[:len(b)] = b
-    by_step = np.ascontiguousarray(ids.T)
-    active, refresh = _active(lengths, steps), _refresh_steps(steps)
-    ends = sorted([*refresh, steps])
-    model = _Model(n)
-    low, width = np.zeros(n, np.uint64), np.full(n, 2**64 - 1, np.uint64)
-    words, filled = np.zeros((n, steps + 4), np.uint32), np.zeros(n, np.int64)
-    begins = counts = np.zeros((1 << 5, n), np.int32)
-    since = 0
-    for t in range(steps):
+    begins, sizes = np.zeros((2, n, steps), np.uint32)
+    heads = []
+    slot_of, slots_of = np.zeros((2, 1 << 16), np.uint16)
+    for lane, block in enumerate(blocks):
+        seen = np.bincount(block, minlength=1)
+        known = np.flatnonzero(seen)
+        slots = _first_slots(seen[known])
+        slot_of[known], slots_of[known] = slots[:-1], np.diff(slots)
+        begins[lane, :len(block)], sizes[lane, :len(block)] = _intervals(slot_of[block], slots_of[block])
+        table = np.array([np.diff(known, prepend=0), seen[known]], "<u2")
+        heads.append(zlib.compress(table.view(np.uint8).reshape(-1, 2).T.tobytes()))
+    begins, sizes = np.ascontiguousarray(begins.T), np.ascontiguousarray(sizes.T)
+    active, state = _active(lengths, steps), np.full(n, _WORD)
+    words, filled = np.zeros((n, steps + 2), np.uint32), np.zeros(n, np.int64)
+    for t in range(steps - 1, -1, -1):
         m = active[t]
-        if t in refresh:
-            since, until = t, ends[ends.index(t) + 1]
-            slots = model.refresh(refresh[t], ids[:, t - (1 << refresh[t]):t])
-            found = np.zeros((2, n, until - t), np.int32)
-            where = np.zeros((2, 1 << ID_BITS), np.int32)
-            for lane in range(m):
-                held, coming = slots[0][lane], ids[lane, t:until]
-                where[0, held], where[1, held] = slots[1][lane], slots[2][lane]
-                found[0, lane], found[1, lane] = where[0, coming], where[1, coming]
-                where[1, held] = 0
-            begins, counts = np.ascontiguousarray(found[0].T), np.ascontiguousarray(found[1].T)
-        model.predict(m)
-        x, count = by_step[t, :m].astype(np.int32), counts[t - since, :m]
-        is1, is2 = x == model.id1, x == model.id2
-        if model.bits >= 0:
-            old = count > 0
-            begin = np.where(old, model.share12 + begins[t - since, :m] * model.slot, model.known[:m] + x * model.step[:m])
-            size = np.where(old, count * model.slot, model.step[:m])
-        else:
-            begin, size = model.known[:m] + x * model.step[:m], model.step[:m].copy()
-        at = np.flatnonzero(is1)
-        begin[at] = model.share2[at]
-        size[at] = model.share12[at] - begin[at]
-        at = np.flatnonzero(is2)
-        begin[at] = 0
-        size[at] = model.share2[at]
-        unit = width[:m] >> _UNIT
-        low[:m] += unit * begin.astype(np.uint64)
-        unit *= size.astype(np.uint64)
-        width[:m] = unit
-        full = np.flatnonzero(unit < _WORD)
+        size, now = sizes[t, :m].astype(np.uint64), state[:m]
+        full = np.flatnonzero(now >> _TOP >= size)
         if len(full):
-            value = low[full]
-            words[full, filled[full]] = value >> _U32
-            filled[full] += 1
-            width[full] = np.minimum(unit[full], _WORD - (value & _LOW_WORD)) << _U32
-            low[full] = value << _U32
-        model.learn(x, is1, is2)
+            value, at = now[full], filled[full]
+            words[full, at] = value
+            filled[full] = at + 1
+            now[full] = value >> _U32
+        now += now // size * (np.uint64(_TOTAL) - size)
+        now += begins[t, :m]
     lane = np.arange(n)
-    words[lane, filled], words[lane, filled + 1] = low >> _U32, low & _LOW_WORD
-    return [w[:k + 2].astype("<u4").tobytes() for w, k in zip(words, filled)]
+    words[lane, filled], words[lane, filled + 1] = state, state >> _U32
+    return [head + w[k + 1::-1].astype("<u4").tobytes() for head, w, k in zip(heads, words, filled)]
 
 
 def _decode(codes: list[bytes], lengths: np.ndarray) -> list[np.ndarray]:
     n, steps = len(codes), int(lengths.max(initial=0))
     words = np.zeros((n, max((len(c) for c in codes), default=0) // 4 + 2), np.uint32)
-    for row, c in zip(words, codes):
-        row[:len(c) // 4] = np.frombuffer(c, "<u4")
-    active, refresh = _active(lengths, steps), _refresh_steps(steps)
-    model = _Model(n)
-    low, width = np.zeros(n, np.uint64), np.full(n, 2**64 - 1, np.uint64)
-    ahead = (words[:, 0].astype(np.uint64) << _U32) | words[:, 1]  # the code's distance from low
-    taken = np.full(n, 2)
+    slot_ids = np.zeros((n, _SLOTS), np.uint32)  # the id on each slot, and on how many slots it lies
+    known = []
+    for lane, code in enumerate(codes):
+        head = zlib.decompressobj()
+        table = np.frombuffer(head.decompress(code), np.uint8).reshape(2, -1).T.copy().view("<u2").reshape(2, -1)
+        slots = _first_slots(table[1])
+        known.append((np.cumsum(table[0], dtype=np.uint16), slots[:-1]))
+        wide = np.diff(slots)
+        slot_ids[lane, :slots[-1]] = np.repeat(slots[:-1] | wide << 16, wide)
+        words[lane, :len(head.unused_data) // 4] = np.frombuffer(head.unused_data, "<u4")
+    slot_ids, row = slot_ids.ravel(), np.arange(n) << _SLOT_BITS
+    cells, cell_row = np.zeros(2 * n << _SLOT_BITS, np.uint16), np.array([row, row + (n << _SLOT_BITS)])
+    state = (words[:, 0].astype(np.uint64) << _U32) | words[:, 1]
+    next_word, words = np.arange(n) * words.shape[1] + 2, words.ravel()
     by_step = np.zeros((steps, n), np.uint16)
-    slots, row = None, np.zeros(0, np.int32)
-    for t in range(steps):
-        m = active[t]
-        if t in refresh:
-            bits = refresh[t]
-            recent = np.ascontiguousarray(by_step[t - (1 << bits):t].T)
-            slots, row = tuple(a.ravel() for a in model.refresh(bits, recent)), np.arange(n, dtype=np.int32) << bits
-        model.predict(m)
-        unit = width[:m] >> _UNIT
-        at = np.minimum(ahead[:m] // unit, _TOTAL - 1).astype(np.int32)
-        new = at >= model.known[:m]
-        if slots:
-            slot = (at - model.share12) // model.slot
-            slot = np.minimum(np.maximum(slot, 0), (1 << model.bits) - 1) + row[:m]
-            x, count = slots[0].take(slot).astype(np.int32), slots[2].take(slot)
-            begin, size = model.share12 + slots[1].take(slot) * model.slot, count * model.slot
-        else:
-            x, begin, size = (np.zeros(m, np.int32) for _ in range(3))
-        i = np.flatnonzero(new)
-        x[i] = (at[i] - model.known[i]) // model.step[i]
-        begin[i], size[i] = model.known[i] + x[i] * model.step[i], model.step[i]
-        i = np.flatnonzero(at < model.share12)
-        x[i], begin[i] = model.id1[i], model.share2[i]
-        size[i] = model.share12[i] - begin[i]
-        i = np.flatnonzero(at < model.share2)
-        x[i], begin[i], size[i] = model.id2[i], 0, model.share2[i]
+    context, older = np.zeros((2, n), np.int64), np.zeros(n, np.int64)
+    for t, m in enumerate(_active(lengths, steps)):
+        if m < context.shape[1]:
+            context, older, cell_row, row = context[:, :m], older[:m], cell_row[:, :m], row[:m]
+        where = cell_row + context
+        cell = cells.take(where, mode="clip").astype(np.int64)
+        right, guess = cell >> _SLOT_BITS, cell & (_SLOTS - 1)
+        both = right[0] + (right[1] << 3)
+        share, bits = _SHARES.take(both, axis=1, mode="clip"), _SLOT_SIZE.take(both, mode="clip")
+        # Guessed ids have their extra shares in front of their slots; without those the rest is slots alone.
+        begin = guess << bits
+        begin[1] += (guess[1] > guess[0]) * share[0]
+        now = state[:m]
+        rest = now.view(np.int64) & (_TOTAL - 1)
+        extra = np.empty_like(share)
+        for k in (1, 0):
+            np.minimum(np.maximum(rest - begin[k], 0), share[k], out=extra[k])
+            rest -= extra[k]
+        found = slot_ids.take(row + (rest >> bits), mode="clip").astype(np.int64)
+        x = found & 0xFFFF
+        hit = (guess == x).astype(np.int64)
+        extra *= hit
+        share *= hit
+        size = ((found >> 16) << bits) + share[0] + share[1]
+        now >>= _UNIT
+        now *= size.view(np.uint64)
+        now += (rest - (x << bits) + extra[0] + extra[1]).view(np.uint64)
+        low = np.flatnonzero(now < _WORD)
+        if len(low):
+            at = next_word[low]
+            now[low] = (now[low] << _U32) | words.take(at, mode="clip")
+            next_word[low] = at + 1
         by_step[t, :m] = x
-        done = unit * begin.astype(np.uint64)
-        ahead[:m] -= done
-        low[:m] += done
-        unit *= size.astype(np.uint64)
-        width[:m] = unit
-        full = np.flatnonzero(unit < _WORD)
-        if len(full):
-            value = low[full]
-            width[full] = np.minimum(unit[full], _WORD - (value & _LOW_WORD)) << _U32
-            low[full] = value << _U32
-            ahead[full] = (ahead[full] << _U32) | words[full, taken[full]]
-            taken[full] += 1
-        model.learn(x, x == model.id1, x == model.id2)
-    ids = np.ascontiguousarray(by_step.T)
-    return [r[:k] for r, k in zip(ids, lengths)]
+        cells[where] = (((right << 1) + hit) << _SLOT_BITS) + x  # 16 bits: the oldest of four guesses drops out
+        context = np.array([x, (x + older) & (_SLOTS - 1)])
+        older = x * _MIX
+    out, id_of = [], np.zeros(_SLOTS, np.uint16)
+    for lane, length, (ids, slots) in zip(np.ascontiguousarray(by_step.T), lengths, known):
+        id_of[slots] = ids
+        out.append(id_of[lane[:length]])
+    return out
