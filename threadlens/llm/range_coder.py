@@ -171,7 +171,9 @@ def _decode(codes: list[bytes], lengths: np.ndarray) -> list[np.ndarray]:
         cell = cells.take(where, mode="clip").astype(np.int64)
         right, guess = cell >> _SLOT_BITS, cell & (_SLOTS - 1)
         both = right[0] + (right[1] << 3)
-        share, bits = _SHARES.take(both, axis=1, mode="clip"), _SLOT_SIZE.take(both, mode="clip")
+        share, bits = np.empty_like(guess), _SLOT_SIZE.take(both, mode="clip")
+        _SHARES[0].take(both, mode="clip", out=share[0])
+        _SHARES[1].take(both, mode="clip", out=share[1])
         # Guessed ids have their extra shares in front of their slots; without those the rest is slots alone.
         begin = guess << bits
         begin[1] += (guess[1] > guess[0]) * share[0]
@@ -196,8 +198,10 @@ def _decode(codes: list[bytes], lengths: np.ndarray) -> list[np.ndarray]:
             now[low] = (now[low] << _U32) | words.take(at, mode="clip")
             next_word[low] = at + 1
         by_step[t, :m] = x
-        cells[where] = (((right << 1) + hit) << _SLOT_BITS) + x  # 16 bits: the oldest of four guesses drops out
-        context = np.array([x, (x + older) & (_SLOTS - 1)])
+        learnt = (((right << 1) + hit) << _SLOT_BITS) + x
+        cells[where.ravel()] = learnt.astype(np.uint16).ravel()  # the oldest of four guesses drops out
+        context[0] = x
+        np.bitwise_and(x + older, _SLOTS - 1, out=context[1])
         older = x * _MIX
     out, id_of = [], np.zeros(_SLOTS, np.uint16)
     for lane, length, (ids, slots) in zip(np.ascontiguousarray(by_step.T), lengths, known):
