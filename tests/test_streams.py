@@ -1,5 +1,7 @@
 """Streams: the final sink equals the batch result whatever the batches, restarts and redeliveries."""
 
+import datetime
+import json
 import os
 import tempfile
 
@@ -9,10 +11,12 @@ from pyspark.sql import Window, functions as F
 from tests import oracle
 
 from threadlens.functions.sentiment import Lexicon
+from threadlens.operators import authors as A
 from threadlens.operators import model as ML
+from threadlens.operators.history import live_features
 from threadlens.plans import authors, scoring, streams, text
 from threadlens.sources.tables import Tables, read_table
-from threadlens.streaming.features import current_features
+from threadlens.streaming.features import NewestComments, current_features
 from threadlens.streaming.ingest import stored_comments
 from threadlens.streaming.mood import daily_mood
 from threadlens.streaming.requests import quarantined_requests, stored_verdicts
@@ -176,3 +180,40 @@ def test_author_features_equal_full_rebuild(spark, odd, newest_first):
     want = authors.live_history_features(spark, odd)
     got = current_features(spark, table).withColumn("target", F.lit("normal")).select(*want.columns)
     assert oracle.spark_rows(got) == oracle.spark_rows(want)
+
+
+def test_newest_comments_carry_their_fields_as_one_text():
+    class Held(list):
+        get = list.copy
+
+        def put(self, rows):
+            self[:] = rows
+
+    comments = NewestComments(limit=2)
+    comments._state = Held()
+    early, late, unknown = (json.dumps({"source_file": "f", "score": "NaN", **at}) for at in ({"scraped_us": 5}, {"scraped_us": 7}, {}))
+    rows = [("a", "t3_x", 1, late), ("a", "t3_y", 3, unknown), ("a", "t3_z", 2, unknown), ("a", "t3_z", 2, late), ("a", "t3_z", 2, early)]
+    assert [tuple(r) for r in comments.handleInputRows(("a",), iter(rows), None)] == [("a", "t3_y", 3, unknown), ("a", "t3_z", 2, early)]
+    assert comments._state == [("t3_y", 3, unknown), ("t3_z", 2, early)]
+    assert not [*comments.handleInputRows(("a",), iter(rows), None)]  # repeated rows change nothing
+
+
+def test_author_features_keep_odd_values(spark, odd, tmp_path):
+    raw = read_table(spark, odd, "author_comments")
+    number = {f.name: float(i) for i, f in enumerate(raw.schema) if f.dataType.typeName() == "double"}
+    plain = {"source_file": "f", "link_id": "t3_a", "author": "x", "body": "good", "created_utc": 1.7e9, "scraped_utc": datetime.datetime(2024, 1, 1)}
+    # Made-up comments with texts and numbers that are easily lost on the way.
+    changes = [{}, {"body": None, "score": None}, {"body": "", "ups": float("nan")}, {"body": 'a "b"\n\t\u2028{}, \U0001f600', "score": -0.1},
+               {"author_comment_karma": "NaN", "author_link_karma": "1e300"}, {"link_id": "t3_b", "scraped_utc": None, "num_comments": float("inf")},
+               {"created_utc": None, "controversiality": 1e-17}, {"created_utc": None, "link_id": "t3_c", "author_verified": "true"}]
+    rows = [{**number, **plain, "created_utc": 1.7e9 + i, **change} for i, change in enumerate(changes)]
+    table = spark.createDataFrame([tuple(r.get(c) for c in raw.columns) for r in rows * 2], raw.schema)
+    table.write.parquet(str(tmp_path / "feed"))
+    lexicon = Lexicon.from_table(Tables(spark, odd).sentiment_lexicon)
+    path = streams.author_feature_files(spark, str(tmp_path / "feed"), None, lexicon, str(tmp_path / "table"), str(tmp_path / "ck"), raw.schema)
+    want = live_features(A.latest_comments(A.dedup_comments(A.typed_comments(table))), lexicon)
+    got = current_features(spark, path)
+    columns = [c for c in want.columns if c in got.columns]
+    assert {*authors.LIVE_FEATURE_COLUMNS} - {*columns} == {"target"}
+    assert got.count() == len(changes)
+    assert sorted(map(str, got.select(*columns).collect())) == sorted(map(str, want.select(*columns).collect()))
