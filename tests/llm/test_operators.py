@@ -133,6 +133,37 @@ def test_embeddings_match_all_pairs(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(len(unit), len(rows)))
 
 
+def test_embeddings_count_copies_and_repeated_ids(spark):
+    v, near, w = [1.0, 0.0, 0.0], [1.0, 0.1, 0.0], [0.0, 1.0, 0.0]
+    rows = [(1, v), (1, v), (2, v), (2, [2.0, -0.0, 0.0]), (5, near), (None, v), (7, w), (7, [0.0, 0.1, 1.0]), (8, w), (9, None), (9, w), (10, None)]
+    got = embedding_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {tuple(r) for r in got} == {(1, 8, 1, True), (2, 8, 1, False), (5, 4, 1, False), (7, 2, 7, True), (8, 2, 7, False),
+                                       (9, 2, 7, False), (10, 0, 10, True)} and len(got) == 7
+
+
+def test_vectors_that_share_many_cells_meet_once(spark, monkeypatch):
+    compare = embedding_dedup._comparer
+
+    def watched(cosine):
+        def run(batches):
+            batches = list(batches)
+            assert sum(b.num_rows for b in batches) <= 2
+            return compare(cosine)(iter(batches))
+        return run
+
+    monkeypatch.setattr(embedding_dedup, "_comparer", watched)
+    rows = spark.createDataFrame([(1, [1.0] * 16), (2, [1.0] * 15 + [1.001])], "vec_id long, embedding array<double>").coalesce(1)
+    assert {tuple(r) for r in embedding_dedup.near_duplicates(rows).collect()} == {(1, 1, 1, True), (2, 1, 1, False)}
+
+
+def test_cells_are_compared_whole_across_batches():
+    unit = np.array([0.6, 0.8])
+    cell = int(embedding_dedup.lattice_cells(unit[None]).min())
+    rows = [{"cell": cell, "low": 0, "high": 0, "block": 0, "id": i, "copies": 1, "vector": unit.tobytes()} for i in range(5)]
+    found = [r for batch in embedding_dedup._comparer(0.95)(pa.RecordBatch.from_pylist(rows[i:i + 2]) for i in (0, 2, 4)) for r in batch.to_pylist()]
+    assert found == [{"id": i, "links": 4, "hangs_on": 0} for i in range(5)]
+
+
 def test_cell_links_vectors_of_every_length():
     short, long = np.array([1.0, 0.0]), np.array([0.0, 0.6, 0.8])
     cell = int(embedding_dedup.lattice_cells(long[None]).min())

op1_embedding_near_duplicates: move vectors only into shared cells

Symptom: Linking near-duplicate embeddings took 2,808 CPU seconds and 35 GB of shuffle per GB of embeddings.
Evidence: Every vector was shuffled into all of its 40 cells before cells with a single vector were dropped, and the cells were computed twice. Two thirds of the task time went into the comparison, which read rows one by one and computed the cells anew for each cell with a link.
Fix: Cells are computed once and matched by number; vectors join them afterwards, only where a cell has others, and cells that hold the same vectors are compared once. The comparison works on whole parts of a table, and only vectors that have copies are looked up by their values.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 306 -> 216 s, shuffle 0.57 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.03 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 69 -> 77 MB; at 6 GB of input CPU 1972 -> 951 s, shuffle 25.14 -> 10.89 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 30 -> 13 s, peak JVM execution memory of a task 181 -> 252 MB; with hot keys, at 0.6 GB of input CPU 1000 -> 614 s, shuffle 0.61 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.03 GB, longest task 80 -> 40 s, peak JVM execution memory of a task 70 -> 76 MB.

@@ -3,16 +3,17 @@
 Each table projects unit vectors at random to two groups of eight dimensions and rounds each group to the
 E8 lattice. A vector enters the cell of its nearest lattice points and the cells next to it in the
 direction of its rounding error, so close vectors meet in some cell even when a cell border parts them.
-Vectors of one cell are compared exactly, by matrix products in double precision.
+Vectors of one cell are compared exactly, by matrix products in double precision. Close vectors share many cells,
+often with no others in them; of the cells that hold the same vectors, only one gets to see them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from threadlens.operators.components import components
@@ -22,7 +23,8 @@ TABLES = 10
 CELL_SIZE = 1.7
 COSINE = 0.95
 BLOCK = 2_048
-_ROW = "id bigint, copies bigint, vector binary, cell bigint"
+SLICE = 2_000  # vectors whose cells are computed at once
+_ROW = "embedding array<double>, id bigint, copies bigint, vector binary, cells array<bigint>"
 
 
 def nearest_d8(x: np.ndarray) -> np.ndarray:
@@ -67,27 +69,32 @@ def near_duplicates(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
                         & F.exists("embedding", lambda x: x != 0))
     # Adding zero makes -0.0 and 0.0 one value.
     usable = usable.withColumn("embedding", F.transform("embedding", lambda x: x + F.lit(0.0)))
-    distinct = usable.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")).checkpoint()
-    dealt = distinct.mapInArrow(_cells, _ROW)
-    sizes = dealt.groupBy("cell").agg(F.count("*").alias("size")).where("size > 1").select(
+    distinct = usable.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
+    placed = distinct.mapInArrow(_with_cells, _ROW).withColumn("number", F.monotonically_increasing_id()).checkpoint()
+    dealt = placed.select("number", F.explode("cells").alias("cell"))
+    shared = dealt.groupBy("cell").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("number")).alias("members")).where("size > 1")
+    compared = shared.groupBy("size", "members").agg(F.min("cell").alias("cell")).select(
         "cell", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
-    held = dealt.join(sizes, "cell").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    held = placed.select("number", "id", "copies", "vector").join(dealt.join(compared, "cell"), "number")
+    held = held.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")  # a full cell is compared block by block
     held = held.select("cell", "id", "copies", "vector", "block", other).select(
         "cell", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "id", "copies", "vector")
-    found = held.repartition("cell", "low", "high").sortWithinPartitions("cell", "low", "high", F.octet_length("vector")).mapInArrow(
+    found = held.repartition("cell", "low", "high").sortWithinPartitions("cell", "low", "high", "id").mapInArrow(
         _comparer(cosine), "id bigint, links bigint, hangs_on bigint").checkpoint()
 
+    # A vector that occurs once belongs to the row with its id; only copies are looked up by their values.
+    once = placed.where("copies = 1").select(F.col("id").alias("vec_id"), "id", "copies")
+    copied = usable.join(placed.where("copies > 1").select("embedding", "id", "copies"), "embedding").select("vec_id", "id", "copies")
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     joined = components(found.select(F.col("id").alias("a"), F.col("hangs_on").alias("b"))).withColumnRenamed("id", "id_")
-    groups = distinct.join(counts, "id", "left").join(joined, F.col("id") == F.col("id_"), "left").select(
-        "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+    linked = once.union(copied).join(counts, "id", "left").join(joined, F.col("id") == F.col("id_"), "left").select(
+        "vec_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component_id", "id").alias("component_id"))
-    linked = usable.join(groups, "embedding").groupBy("vec_id").agg(
-        F.sum("n_links").alias("n_links"), F.min("component_id").alias("component_id"))
-    return rows.select("vec_id").distinct().join(linked, "vec_id", "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"),
-        (F.coalesce("component_id", "vec_id") == F.col("vec_id")).alias("kept"))
+    unlinked = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.lit(None).cast("long").alias("component_id"))
+    every = linked.union(unlinked).groupBy("vec_id").agg(F.sum("n_links").alias("n_links"), F.min("component_id").alias("component_id"))
+    return every.select("vec_id", "n_links", F.coalesce("component_id", "vec_id").alias("component_id"),
+                        (F.coalesce("component_id", "vec_id") == F.col("vec_id")).alias("kept"))
 
 
 def _units(vectors: np.ndarray) -> np.ndarray:
@@ -95,71 +102,99 @@ def _units(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.sqrt((scaled * scaled).sum(axis=1, keepdims=True))
 
 
-def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for i in range(0, batch.num_rows, 2_000):
-            rows = sorted(batch.slice(i, 2_000).to_pylist(), key=lambda r: len(r["embedding"]))
-            for _, group in groupby(rows, key=lambda r: len(r["embedding"])):
-                group = list(group)
-                units = _units(np.array([r["embedding"] for r in group]))
+        lengths = pc.list_value_length(batch.column("embedding")).to_numpy()
+        for length in np.unique(lengths).tolist():
+            same = batch.filter(pa.array(lengths == length))
+            for i in range(0, same.num_rows, SLICE):
+                rows = same.slice(i, SLICE)
+                units = _units(rows.column("embedding").flatten().to_numpy().reshape(rows.num_rows, length))
                 cells = lattice_cells(units)
-                per = cells.shape[1]
-                raw = [u.tobytes() for u in units]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.repeat([r["id"] for r in group], per)), pa.array(np.repeat([r["copies"] for r in group], per)),
-                    pa.array([u for u in raw for _ in range(per)], pa.binary()), pa.array(cells.ravel())],
-                    names=["id", "copies", "vector", "cell"])
+                ends = pa.array(np.arange(len(cells) + 1, dtype=np.int32) * cells.shape[1])
+                yield pa.RecordBatch.from_arrays(
+                    [*rows.columns, pa.array([u.tobytes() for u in units], pa.binary()), pa.ListArray.from_arrays(ends, cells.ravel())],
+                    names=[*rows.schema.names, "vector", "cells"])
 
 
 def _comparer(cosine: float):
-    """Links of each cell's vectors, which come sorted by length; only equal lengths are compared.
+    """Links of each cell's vectors, which come sorted by id; only equal lengths are compared.
 
     A pair that meets in several cells counts in the smallest of them; each vector then hangs on the smallest
     one that it reaches inside the cell, which keeps components whole.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (r for batch in batches for i in range(0, batch.num_rows, 1_000) for r in batch.slice(i, 1_000).to_pylist())
-        out: list[tuple[int, int, int]] = []
-        for (cell, low, high, _), group in groupby(rows, key=lambda r: (r["cell"], r["low"], r["high"], len(r["vector"]))):
-            group = sorted(group, key=lambda r: r["id"])
-            if len(group) < 2:
-                continue
-            units = np.frombuffer(b"".join(r["vector"] for r in group), np.float64).reshape(len(group), -1)
-            near = units @ units.T >= cosine
-            if low != high:
-                block = np.array([r["block"] for r in group])
-                near &= block[:, None] != block
-            a, b = np.nonzero(np.triu(near, 1))
-            if not len(a):
-                continue
-            cells = lattice_cells(units)
-            first = np.concatenate([_smallest_common(cells[a[i:i + 20_000]], cells[b[i:i + 20_000]]) for i in range(0, len(a), 20_000)])
-            a, b = a[first == cell], b[first == cell]
-            copies = np.array([r["copies"] for r in group])
-            links = np.bincount(a, copies[b], len(group)) + np.bincount(b, copies[a], len(group))
-            root = np.arange(len(group))
-            while True:
-                before = root.copy()
-                np.minimum.at(root, a, root[b])
-                np.minimum.at(root, b, root[a])
-                root = root[root]
-                if (root == before).all():
-                    break
-            ids = [r["id"] for r in group]
-            out.extend((ids[i], int(links[i]), ids[root[i]]) for i in np.flatnonzero(links).tolist())
-            if len(out) > 20_000:
-                yield _links(out)
-                out = []
-        yield _links(out)
+        for rows in _whole_cells(batches):
+            lengths = pc.binary_length(rows.column("vector")).to_numpy()
+            for length in np.unique(lengths).tolist():
+                yield from _links(rows.filter(pa.array(lengths == length)), cosine)
     return run
 
 
+def _cell_begins(rows: pa.Table) -> np.ndarray:
+    """Where the rows of each cell, or of two blocks of a full one, begin."""
+    changes = [np.diff(rows.column(c).to_numpy()) != 0 for c in ("cell", "low", "high")]
+    return np.append(0, np.flatnonzero(np.any(changes, axis=0)) + 1)
+
+
+def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows in parts that end where a cell ends."""
+    waiting = None
+    for batch in batches:
+        for i in range(0, batch.num_rows, 1_000):
+            part = pa.Table.from_batches([batch.slice(i, 1_000)])
+            rows = pa.concat_tables([waiting, part]) if waiting else part
+            last = int(_cell_begins(rows)[-1])
+            if last:
+                yield rows.slice(0, last)
+            waiting = rows.slice(last)
+    if waiting:
+        yield waiting
+
+
+def _links(rows: pa.Table, cosine: float) -> Iterator[pa.RecordBatch]:
+    """The links within each cell of ``rows``, whose vectors are equally long."""
+    cell, low, high, block, ids, copies = (rows.column(c).to_numpy() for c in ("cell", "low", "high", "block", "id", "copies"))
+    units = np.frombuffer(b"".join(rows.column("vector").to_pylist()), np.float64).reshape(len(ids), -1)
+    begins = _cell_begins(rows)
+    pairs: list[np.ndarray] = []
+    for begin, end in zip(begins.tolist(), [*begins[1:].tolist(), len(ids)]):
+        if end - begin > 1:
+            near = units[begin:end] @ units[begin:end].T >= cosine
+            if low[begin] != high[begin]:
+                near &= block[begin:end, None] != block[begin:end]
+            np.fill_diagonal(near, False)
+            if near.any():  # most cells hold no link
+                pairs.append(np.argwhere(np.triu(near)) + begin)
+    a, b = np.concatenate([np.zeros((0, 2), np.int64), *pairs]).T
+    if not len(a):
+        return
+    linked = np.zeros(len(ids), bool)
+    linked[a] = linked[b] = True
+    cells = np.zeros((len(ids), 4 * TABLES), np.int64)
+    for some in np.split(np.flatnonzero(linked), range(SLICE, linked.sum(), SLICE)):
+        cells[some] = lattice_cells(units[some])
+    first = np.concatenate([_smallest_common(cells[a[i:i + 20_000]], cells[b[i:i + 20_000]]) for i in range(0, len(a), 20_000)])
+    counted = first == cell[a]
+    a, b = a[counted], b[counted]
+    links = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
+    root = np.arange(len(ids))
+    while True:
+        before = root.copy()
+        np.minimum.at(root, a, root[b])
+        np.minimum.at(root, b, root[a])
+        root = root[root]
+        if (root == before).all():
+            break
+    found = np.flatnonzero(links)
+    yield pa.RecordBatch.from_arrays([pa.array(ids[found]), pa.array(links[found].astype(np.int64)), pa.array(ids[root[found]])],
+                                     names=["id", "links", "hangs_on"])
+
+
 def _smallest_common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The smallest cell that both rows of cells share; cells lie in groups of four, one group per table."""
     a, b = (x.reshape(len(x), -1, 4) for x in (a, b))
-    same = (a[:, :, :, None] == b[:, :, None, :]).any(axis=3)
-    return np.where(same, a, np.iinfo(np.int64).max).min(axis=(1, 2))
-
-
-def _links(rows: list[tuple[int, int, int]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.int64()) for k in range(3)], names=["id", "links", "hangs_on"])
+    same = a == b
+    for turn in (1, 2, 3):
+        same |= a == np.roll(b, turn, axis=2)
+    return np.where(same, a, np.iinfo(np.int64).max).reshape(len(a), -1).min(axis=1)
