@@ -24,3 +24,17 @@ def test_a_busy_author_is_put_in_order_by_stretches_of_time(spark):
     assert [(r.burst_end - r.burst_start, r.comments, r.posts) for r in found.collect()] == [(datetime.timedelta(seconds=199_990), 20_000, 7)]
     # Session windows merge a burst comment by comment, in time that grows with the square of its length.
     assert "session_window" not in found._jdf.queryExecution().toString()
+
+
+def test_missing_names_and_posts(spark):
+    start = datetime.datetime(2024, 5, 1, 12, 25)
+    # Made-up comments at the edges of half hours.
+    rows = [("a", None, 0), ("a", "t3_1", 9), ("a", "t3_1", 9), ("a", "t3_2", 38), ("a", "t3_3", 69), ("b", None, 0), ("b", None, 4),
+            (None, "t3_1", 0), (None, "t3_1", 1), ("", "t3_1", 0), ("", "t3_1", 30), ("c", "t3_1", 0), ("c", "t3_1", 31)]
+    df = spark.createDataFrame([(who, link, start + datetime.timedelta(minutes=m)) for who, link, m in rows],
+                               "author string, link_id string, created_utc timestamp")
+    found = posting_bursts(df)
+    assert {(r.author, (r.burst_end - r.burst_start).seconds // 60, r.comments, r.posts) for r in found.collect()} == {
+        ("a", 38, 4, 2), ("b", 4, 2, 0), ("", 30, 2, 1)}
+    # The posts' names join the bursts once; bursts and their posts are not put together by another join.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join Inner") == 1

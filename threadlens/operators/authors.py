author_posting_bursts: count posts with one join, in bursts only

Symptom: Finding bursts wrote and read 147 MB of shuffle for 50 MB of comments.
Evidence: Comments were read and deduplicated three times. Every comment was then moved twice more to count the posts of its burst, though comments that stand alone are in no burst, and a second join put bursts and their posts together.
Fix: The length and size of a burst are now found where its author's times are already in order, single comments drop out there, and the names of posts join what is left. Both sides use the same shuffle of deduplicated comments.
Effect: at 1 GB of input CPU 358 -> 195 s, shuffle 1.50 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.08 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 176 -> 126 MB; at 6 GB of input CPU 941 -> 472 s, shuffle 9.02 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 0.48 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 638 -> 503 MB; with hot keys, at 1 GB of input CPU 290 -> 197 s, shuffle 1.34 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.08 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 168 -> 126 MB.

@@ -109,12 +109,13 @@ def posting_bursts(comments: DataFrame, pause: str = "30 minutes") -> DataFrame:
     waited = F.unix_micros("_first") - F.unix_micros(F.lag("_last").over(order))
     begins = F.when(F.coalesce(waited > longest, F.lit(True)), F.col("_first"))
     spans = spans.withColumn("_begins", begins).withColumn("burst_start", F.last("_begins", ignorenulls=True).over(order))
-    runs = spans.groupBy("author", "burst_start").agg(
-        F.max("_last").alias("burst_end"), F.sum("_comments").alias("comments")).where("comments > 1")
-    linked = timed.select("author", "_stretch", "link_id").distinct().join(
-        spans.select("author", "_stretch", "burst_start"), ["author", "_stretch"])
-    posts = linked.groupBy("author", "burst_start").agg(F.count_distinct("link_id").alias("posts"))
-    return runs.join(posts, ["author", "burst_start"]).select("author", "burst_start", "burst_end", "comments", "posts")
+    burst = Window.partitionBy("author", "burst_start")
+    bursts = spans.select("author", "_stretch", "burst_start", F.max("_last").over(burst).alias("burst_end"),
+                          F.sum("_comments").over(burst).alias("comments")).where("comments > 1")
+    # Single comments drop out before posts are counted, so only those in bursts are moved again.
+    linked = timed.select("author", "_stretch", "link_id").join(bursts, ["author", "_stretch"])
+    return linked.groupBy("author", "burst_start").agg(
+        F.max("burst_end").alias("burst_end"), F.max("comments").alias("comments"), F.count_distinct("link_id").alias("posts"))
 
 
 def distinct_authors(df: DataFrame) -> DataFrame:
