@@ -3,6 +3,7 @@
 import datetime
 import json
 import os
+import re
 import tempfile
 
 import pytest
@@ -217,3 +218,21 @@ def test_author_features_keep_odd_values(spark, odd, tmp_path):
     assert {*authors.LIVE_FEATURE_COLUMNS} - {*columns} == {"target"}
     assert got.count() == len(changes)
     assert sorted(map(str, got.select(*columns).collect())) == sorted(map(str, want.select(*columns).collect()))
+
+
+def test_current_features_move_rows_once(spark, tmp_path):
+    rows = [("a", "t3_1", 1, 0), ("a", "t3_2", 2, 0), ("a", "t3_2", 2, 3), ("a", "t3_2", 2, 3), ("a", None, None, 3), ("b", "t3_1", 1, 0), ("b", "t3_1", 1, 0)]
+    table = spark.createDataFrame([(*r[:2], r[2] and datetime.datetime(2024, 1, r[2]), r[3]) for r in rows],
+                                  "author string, link_id string, created_utc timestamp, revision long")
+    table.write.parquet(str(tmp_path / "table"))
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        found = current_features(spark, str(tmp_path / "table"))
+        assert sorted((r.author, r.link_id or "") for r in found.collect()) == [("a", ""), ("a", "t3_2"), ("b", "t3_1")]
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange hashpartitioning(author" in plan
+        assert not re.search(r"Exchange hashpartitioning\([^)]*created_utc", plan)
+    finally:
+        spark.conf.set(limit, before)

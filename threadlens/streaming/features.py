@@ -105,4 +105,5 @@ def current_features(spark: SparkSession, table_path: str) -> DataFrame:
     """The feature table as it stands: the last revision of each author's rows."""
     rows = spark.read.parquet(table_path)
     last = rows.groupBy("author").agg(F.max("revision").alias("revision"))
-    return rows.join(last, ["author", "revision"]).dropDuplicates(COMMENT_KEY).drop("revision")
+    # With the revision in the key, repeated rows are found where the join has put them.
+    return rows.join(last, ["author", "revision"]).dropDuplicates([*COMMENT_KEY, "revision"]).drop("revision")
