@@ -75,7 +75,9 @@ def near_duplicates(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     shared = dealt.groupBy("cell").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("number")).alias("members")).where("size > 1")
     compared = shared.groupBy("size", "members").agg(F.min("cell").alias("cell")).select(
         "cell", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
-    held = placed.select("number", "id", "copies", "vector").join(dealt.join(compared, "cell"), "number")
+    # Spark takes the cells for far fewer rows than they are. Merge joins keep it from sending them all to every executor.
+    places = dealt.join(compared.hint("merge"), "cell")
+    held = placed.select("number", "id", "copies", "vector").join(places.hint("merge"), "number")
     held = held.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")  # a full cell is compared block by block
     held = held.select("cell", "id", "copies", "vector", "block", other).select(
